@@ -89,37 +89,46 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = M
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
-def list_items(g: DataFrame, heads: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def list_items(g: DataFrame, heads: DataFrame, max_rounds: int = MAX_ROUNDS, terms: bool = False) -> DataFrame:
     """Unroll RDF lists into (head, pos, item) rows, all lists at once.
 
     Cell k gives the text of its smallest rdf:first object; the next cell is
     its smallest rdf:rest object. A list stops at rdf:nil, at a cell with no
     rdf:first, or after a cell with no rdf:rest. A list that comes back to an
-    earlier cell raises.
+    earlier cell raises. With `terms`, the item's full term is kept as
+    item_o, item_kind, item_dt and item_lang.
     """
+    first = F.when(
+        F.col("p") == V.RDF_FIRST,
+        F.struct(term_text().alias("text"), F.col("o").alias("o"), F.col("o_kind").alias("kind"),
+                 F.col("o_dt").alias("dt"), F.col("o_lang").alias("lang")),
+    )
     cells = cut_lineage(
         g.where(F.col("p").isin(V.RDF_FIRST, V.RDF_REST))
         .groupBy(F.col("s").alias("cell"))
         .agg(
-            F.min(F.when(F.col("p") == V.RDF_FIRST, term_text())).alias("item"),
+            F.min(first).alias("it"),
             F.min(F.when((F.col("p") == V.RDF_REST) & (F.col("o_kind") != "literal"), F.col("o"))).alias("nxt"),
-            F.max((F.col("p") == V.RDF_FIRST).cast("int")).alias("has_first"),
         )
-        .where(F.col("has_first") == 1)
-        .drop("has_first")
+        .where(F.col("it").isNotNull())
     )
     frontier = cut_lineage(heads.select(F.col("head"), F.col("head").alias("cell"), F.lit(0).alias("pos")).distinct())
     visited = [frontier.select("head", "cell")]
     out = []
     for _ in range(max_rounds):
         step = cut_lineage(frontier.where(F.col("cell") != V.RDF_NIL).join(cells, "cell"))
-        out.append(step.select("head", "pos", "item"))
+        out.append(step.select("head", "pos", "it"))
         frontier = cut_lineage(
             step.where(F.col("nxt").isNotNull() & (F.col("nxt") != V.RDF_NIL))
             .select("head", F.col("nxt").alias("cell"), (F.col("pos") + 1).alias("pos"))
         )
         if frontier.isEmpty():
-            return _union_all(out).select("head", F.col("pos").cast("int").alias("pos"), "item")
+            res = _union_all(out)
+            cols = [F.col("head"), F.col("pos").cast("int").alias("pos"), F.col("it.text").alias("item")]
+            if terms:
+                cols += [F.col("it.o").alias("item_o"), F.col("it.kind").alias("item_kind"),
+                         F.col("it.dt").alias("item_dt"), F.col("it.lang").alias("item_lang")]
+            return res.select(*cols)
         if not frontier.join(_union_all(visited), ["head", "cell"], "left_semi").isEmpty():
             raise ValueError("an RDF list returns to an earlier cell")
         visited.append(frontier.select("head", "cell"))

@@ -58,9 +58,9 @@ def iso_date(c) -> Column:
     """ISO date text from YYYY-MM-DD, DD.MM.YYYY or 'YYYY-MM-DD 00:00:00.000'; else null."""
     t = col_(c)
     parsed = F.coalesce(
-        F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(t, F.lit("yyyy-MM-dd"))),
-        F.when(t.rlike(r"^\d{2}\.\d{2}\.\d{4}\z"), F.try_to_date(t, F.lit("dd.MM.yyyy"))),
-        F.when(t.rlike(r"^\d{4}-\d{2}-\d{2} 00:00:00\.000\z"), F.try_to_date(F.substring(t, 1, 10), F.lit("yyyy-MM-dd"))),
+        F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(t, "yyyy-MM-dd")),
+        F.when(t.rlike(r"^\d{2}\.\d{2}\.\d{4}\z"), F.try_to_date(t, "dd.MM.yyyy")),
+        F.when(t.rlike(r"^\d{4}-\d{2}-\d{2} 00:00:00\.000\z"), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")),
     )
     return F.date_format(parsed, "yyyy-MM-dd")
 
