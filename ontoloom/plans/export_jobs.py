@@ -149,6 +149,20 @@ def export_field_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+EXPORT_FIELD_COUNT_AUDIT_SQL = """
+WITH l AS (
+  SELECT file_name, line_no,
+         CASE WHEN right(line, 1) = chr(13) THEN left(line, length(line) - 1) ELSE line END AS t,
+         CASE WHEN file_name LIKE 'products\\_%' ESCAPE '\\' THEN 16
+              WHEN file_name LIKE 'codes\\_%' ESCAPE '\\' THEN 9 END AS expected
+  FROM export_lines
+)
+SELECT file_name, line_no, CAST(length(t) - length(replace(t, ';', '')) + 1 AS INTEGER) AS n_fields
+FROM l
+WHERE expected IS NOT NULL AND length(t) - length(replace(t, ';', '')) + 1 <> expected
+"""
+
+
 def export_row_quarantine(spark: SparkSession, data_dir: str, good_path: str | None = None,
                           rejected_path: str | None = None) -> DataFrame:
     """Reject reason per product data line (null when good).
@@ -189,6 +203,27 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+DELIVERY_AUDIT_SQL = """
+WITH f AS (
+  SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE line_no > 1) AS n_data,
+         max(delivery_id) AS l_delivery
+  FROM export_lines GROUP BY file_name
+), j AS (
+  SELECT coalesce(m.file_name, f.file_name) AS file_name,
+         coalesce(m.delivery_id, f.l_delivery) AS delivery_id,
+         m.file_name IS NOT NULL AS listed,
+         coalesce(f.n_lines > 0, false) AS delivered,
+         f.n_data AS n_rows
+  FROM delivery_manifest m FULL OUTER JOIN f ON m.file_name = f.file_name
+), o AS (
+  SELECT *, delivered AND coalesce(n_rows > 0, false) AS ok FROM j
+)
+SELECT file_name, delivery_id, listed, delivered, n_rows, ok,
+       bool_and(ok) OVER (PARTITION BY delivery_id) AS batch_ok
+FROM o
+"""
+
+
 def require_deliveries_ok(audit: DataFrame) -> None:
     """Fail the delivery run when any delivery's batch failed, naming missing files."""
     bad = audit.where(~F.col("batch_ok")).select("delivery_id", "file_name", "delivered", "n_rows")

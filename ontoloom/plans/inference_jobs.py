@@ -71,6 +71,29 @@ def type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.infer_types(merged_graph(spark, data_dir))
 
 
+TYPE_INFERENCE_SQL = """
+WITH RECURSIVE g AS (
+  SELECT DISTINCT s, p, o, o_kind, o_dt, o_lang FROM (
+    SELECT s, p, o, o_kind, o_dt, o_lang FROM ontology_triples
+    UNION ALL SELECT s, p, o, o_kind, o_dt, o_lang FROM release_triples)
+), edges AS (
+  SELECT DISTINCT s AS a, o AS b FROM g
+  WHERE p = 'http://www.w3.org/2000/01/rdf-schema#subClassOf' AND o_kind <> 'literal'
+), clo(a, b) AS (
+  SELECT a, b FROM edges
+  UNION
+  SELECT clo.a, edges.b FROM clo JOIN edges ON clo.b = edges.a
+), inf AS (
+  SELECT DISTINCT g.s, g.p, clo.b AS o,
+         CASE WHEN clo.b LIKE '\\_:%' ESCAPE '\\' THEN 'bnode' ELSE 'iri' END AS o_kind,
+         '' AS o_dt, '' AS o_lang
+  FROM g JOIN clo ON g.o = clo.a
+  WHERE g.p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' AND g.o_kind <> 'literal'
+)
+SELECT * FROM inf EXCEPT SELECT * FROM g
+"""
+
+
 def inverse_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inverse facts of declared owl:inverseOf axioms, stated direction only."""
     return inference.infer_inverse(merged_graph(spark, data_dir))

@@ -24,6 +24,13 @@ def triple_pattern_match(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
 
 
+TRIPLE_PATTERN_MATCH_SQL = """
+SELECT DISTINCT s AS x, o AS h, o_kind AS h_kind FROM (
+  SELECT s, p, o, o_kind FROM ontology_triples UNION ALL SELECT s, p, o, o_kind FROM release_triples)
+WHERE p = 'https://ppp.example.org/permissionHolder'
+"""
+
+
 def pattern_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain product - ingredient node - substance - substance names."""
     g = merged_graph(spark, data_dir)
@@ -74,6 +81,18 @@ def has_triple_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.has_triple(sol, restr, sol["b"] == restr["r"]).distinct()
 
 
+HAS_TRIPLE_FILTER_SQL = """
+WITH g AS (
+  SELECT DISTINCT s, p, o, o_kind FROM (
+    SELECT s, p, o, o_kind FROM ontology_triples UNION ALL SELECT s, p, o, o_kind FROM release_triples)
+)
+SELECT DISTINCT a.s AS c, a.o AS b FROM g a
+WHERE a.p = 'http://www.w3.org/2000/01/rdf-schema#subClassOf' AND a.o_kind = 'bnode'
+  AND EXISTS (SELECT 1 FROM g r WHERE r.s = a.o AND r.p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type'
+              AND r.o = 'http://www.w3.org/2002/07/owl#Restriction' AND r.o_kind = 'iri')
+"""
+
+
 def solution_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes tagged exactly `mul` whose text has the hazard statement form."""
     k = _kb(spark, data_dir)
@@ -101,6 +120,16 @@ def project_solutions(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.join_patterns(items, codes, names).select("item", "code")
 
 
+PROJECT_SOLUTIONS_SQL = """
+WITH k AS (SELECT DISTINCT s, p, o, o_kind, o_dt, o_lang FROM kb_statements)
+SELECT i.s AS item, c.o AS code
+FROM k i JOIN k c ON c.s = i.s JOIN k n ON n.s = i.s
+WHERE i.p = 'http://kb.example.org/prop/direct/P31' AND i.o = 'http://kb.example.org/entity/Q28360'
+  AND i.o_kind <> 'literal'
+  AND c.p = 'http://kb.example.org/prop/direct/P1813' AND n.p = 'http://kb.example.org/prop/direct/P1448'
+"""
+
+
 def construct_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and identifier templates filled for precautionary items; invalid subjects skipped."""
     k = _kb(spark, data_dir)

@@ -29,6 +29,16 @@ def iri_mint(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.select("id", mint_iri(V.PRODUCT, "id").alias("iri"))
 
 
+# White space that the product key is stripped of (the str.isspace() set).
+_SQL_WS = r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+IRI_MINT_SQL = f"""
+SELECT DISTINCT id,
+       'https://ppp.example.org/product/' || regexp_replace(id, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g') AS iri
+FROM register_records
+"""
+
+
 def case_variant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of distinct ids that differ only in ASCII letter case."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -41,6 +51,14 @@ def case_variant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+CASE_VARIANT_IDS_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM register_records)
+SELECT translate(id, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS id_folded,
+       count(*) AS n_ids, list_sort(list(id)) AS ids
+FROM ids GROUP BY 1 HAVING count(*) >= 2
+"""
+
+
 def delivery_upsert(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """Current-state product table: exports merged in export order into a stored state.
 
@@ -55,6 +73,21 @@ def delivery_upsert(spark: SparkSession, data_dir: str, state_path: str | None =
     return R.current_state(records)
 
 
+DELIVERY_UPSERT_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY id
+    ORDER BY changed_at DESC, export_ts DESC, name DESC NULLS LAST, w_nbr DESC NULLS LAST, record_kind DESC NULLS LAST
+  ) AS rn
+  FROM register_records
+), v AS (
+  SELECT id, count(*) AS versions FROM (SELECT DISTINCT id, changed_at, export_ts FROM register_records) GROUP BY id
+)
+SELECT r.id, record_kind, w_nbr, name, changed_at, export_ts, v.versions
+FROM r JOIN v ON r.id = v.id WHERE rn = 1
+"""
+
+
 def delivery_stream_upsert(spark: SparkSession, data_dir: str, state_path: str | None = None,
                            checkpoint_path: str | None = None) -> DataFrame:
     """Current-state product table kept up to date from a stream of register files.
