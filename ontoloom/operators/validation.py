@@ -225,7 +225,7 @@ def validate(g: DataFrame, shapes: DataFrame, types: DataFrame | None = None,
 
     # Count-based components share one aggregate per (focus, property shape).
     counts = vals.groupBy("shape", "ps", "path", "message", "focus").agg(
-        F.count_distinct(F.struct("value", "kind", "dt", "lang")).alias("n"))
+        F.count_distinct(F.when(F.col("value").isNotNull(), F.struct("value", "kind", "dt", "lang"))).alias("n"))
     cnt = counts.join(ct.where(F.col("component").isin("minCount", "maxCount")).select("shape", "ps", "component", "param_o"),
                       ["shape", "ps"])
     lim = F.col("param_o").try_cast("long")

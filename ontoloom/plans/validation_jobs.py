@@ -53,8 +53,8 @@ def _count_check(g, types, specs, keep) -> DataFrame:
     out = None
     for shape, classes, path, limit in specs:
         vals = _values(g, types, classes, path)
-        n = vals.groupBy("focus").agg(
-            F.count_distinct(F.struct("value", "value_kind", "value_dt", "value_lang")).alias("n_values"))
+        term = F.when(F.col("value").isNotNull(), F.struct("value", "value_kind", "value_dt", "value_lang"))
+        n = vals.groupBy("focus").agg(F.count_distinct(term).alias("n_values"))
         part = n.where(keep(F.col("n_values"), limit)).select(
             F.lit(shape).alias("shape"), "focus", F.lit(path).alias("path"), F.col("n_values").cast("long"))
         out = part if out is None else out.unionByName(part)
@@ -122,7 +122,7 @@ def node_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("o_kind").alias("k"))
     sub_stats = nodes.join(sub_vals, "node", "left").join(
         subs.withColumn("is_sub", F.lit(True)), "sub", "left").groupBy("node").agg(
-        F.count_distinct("t").alias("n_sub"),
+        F.count_distinct(F.when(F.col("sub").isNotNull(), F.col("t"))).alias("n_sub"),
         F.max(F.when(F.col("k") != "literal", F.coalesce("is_sub", F.lit(False))).otherwise(F.lit(False))).alias("sub_ok"))
     shares = g.where(F.col("p") == V.PPP + "share").select(F.col("s").alias("node")).distinct().withColumn("has_share", F.lit(True))
     good = sub_stats.join(shares, "node", "left").where(
