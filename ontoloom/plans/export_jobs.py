@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ..functions import vocab as V
-from ..functions.terms import TRIPLE_COLUMNS, mint_iri, null_tokens, strip_text
+from ..functions.terms import TRIPLE_COLUMNS, iri_safe, mint_iri, null_tokens, strip_text
 from ..operators.mapping import emit, lang_triple, product_graph, triple, typed_triple
 from ..session import scratch_path
 from ..sources import export as X
@@ -76,8 +76,8 @@ def default_product_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def required_fields_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that have a product id and a name, tested on the raw fields."""
     lines = X.data_lines(_lines(spark, data_dir)).where(F.col("n_fields") == 16)
-    kept = lines.where(null_tokens(F.col("fields")[0]).isNotNull() & null_tokens(F.col("fields")[8]).isNotNull())
-    return kept.select("file_name", "line_no", F.col("fields")[0].alias("product_id"), F.col("fields")[8].alias("product_name"))
+    kept = lines.where(null_tokens(F.get(F.col("fields"), 0)).isNotNull() & null_tokens(F.get(F.col("fields"), 8)).isNotNull())
+    return kept.select("file_name", "line_no", F.get(F.col("fields"), 0).alias("product_id"), F.get(F.col("fields"), 8).alias("product_name"))
 
 
 def null_token_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,6 +281,34 @@ def field_mapping_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return emit(p, structs).distinct()
 
 
+CODE_LINK_PREDICATES = {
+    "CodeR": V.PPP + "hasHazardStatement",
+    "CodeS": V.PPP + "hasPrecautionaryStatement",
+}
+
+
+def product_code_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hazard and precautionary statement links from the latest delivery's code files.
+
+    Code lines with 9 quote-aware fields, a product id and a code of type
+    CodeR (hazard statement) or CodeS (precautionary statement) link the
+    product to the statement `ghs:` + stripped code. Codes that cannot form
+    an IRI are left out.
+    """
+    lines = X.data_lines(X.latest_delivery(_lines(spark, data_dir), X.CODE_FILE), X.CODE_FILE)
+    lines = lines.where(F.col("n_fields") == len(V.CODE_EXPORT_COLUMNS))
+    cols = {name: null_tokens(F.get(F.col("fields"), i)) for i, name in enumerate(V.CODE_EXPORT_COLUMNS)}
+    pred = F.create_map(*[x for kv in CODE_LINK_PREDICATES.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
+    code = strip_text(cols["CODE"])
+    links = lines.select(
+        mint_iri(V.PRODUCT, cols["NK_PRODUCT"]).alias("s"),
+        F.try_element_at(pred, cols["CODE_TYPE"]).alias("p"),
+        F.concat(F.lit(V.GHS), code).alias("o"),
+        code.alias("code"),
+    ).where(F.col("s").isNotNull() & F.col("p").isNotNull() & (F.col("code") != "") & iri_safe("code"))
+    return links.select("s", "p", "o", F.lit("iri").alias("o_kind"), F.lit("").alias("o_dt"), F.lit("").alias("o_lang")).distinct()
+
+
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The first triples of the new product graph in code-point order, numbered from 0."""
     g = export_to_product_graph(spark, data_dir)

@@ -88,7 +88,7 @@ def product_columns(lines: DataFrame, tokens: bool = True) -> DataFrame:
     """Named string columns of 16-field product lines, null tokens applied."""
     cols = []
     for i, name in enumerate(V.PRODUCT_EXPORT_COLUMNS):
-        v = F.col("fields")[i]
+        v = F.get(F.col("fields"), i)
         cols.append((null_tokens(v) if tokens else v).cast("string").alias(name))
     return lines.where(F.col("n_fields") == len(V.PRODUCT_EXPORT_COLUMNS)).select("*", *cols)
 
@@ -100,8 +100,8 @@ def quarantine_rows(lines: DataFrame) -> DataFrame:
     (null tokens, tested on the raw field, so a blank name is good).
     """
     n = len(V.PRODUCT_EXPORT_COLUMNS)
-    nid = null_tokens(F.col("fields")[0])
-    nname = null_tokens(F.col("fields")[8])
+    nid = null_tokens(F.get(F.col("fields"), 0))
+    nname = null_tokens(F.get(F.col("fields"), 8))
     reason = (
         F.when(F.col("n_fields") != n, F.lit("field_count"))
         .when(nid.isNull(), F.lit("missing_id"))

@@ -182,3 +182,27 @@ def test_release_triples_have_no_untyped_literals(spark):
     con = duckdb.connect()
     n = con.execute(f"SELECT count(*) FROM '{d}/release_triples.parquet' WHERE o_kind='literal' AND o_dt=''").fetchone()[0]
     assert n == triples(spark, d, "release_triples").where("o_kind='literal' AND o_dt=''").count()
+
+
+def test_product_code_links_match_a_python_reading(spark):
+    d = data_dir("odd")
+    con = duckdb.connect()
+    lines = con.execute(f"SELECT file_name, line_no, line, delivery_id FROM '{d}/export_lines.parquet'").fetchall()
+    latest = max(x[3] for x in lines if x[0].startswith("codes_") and x[0].endswith(".csv"))
+    nulls = set(V.NULL_TOKENS)
+    pred = {"CodeR": V.PPP + "hasHazardStatement", "CodeS": V.PPP + "hasPrecautionaryStatement"}
+    expected = set()
+    for f, n, line, dlv in lines:
+        if not (f.startswith("codes_") and f.endswith(".csv")) or n <= 1 or dlv != latest:
+            continue
+        flds = _python_fields(line)
+        if len(flds) != 9:
+            continue
+        pid, ctype, code = (None if flds[i] in nulls else flds[i] for i in (0, 2, 4))
+        if pid is None or ctype not in pred or code is None:
+            continue
+        code = code.strip()
+        if code == "" or re.search(r'[\s<>"{}|^`\\]', code):
+            continue
+        expected.add((V.PRODUCT + pid.strip(), pred[ctype], V.GHS + code, "iri", "", ""))
+    assert set(rows(export_jobs.product_code_links(spark, d))) == expected
