@@ -20,14 +20,6 @@ WINNER_KEYS = ["changed_at", "export_ts", "name", "w_nbr"]
 CHANGE_KEYS = ["changed_at", "export_ts"]
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def winning_keys(records: DataFrame, keys: list[str] = WINNER_KEYS) -> DataFrame:
     """(id, *keys) of the winning version per id: max of the ordered key struct.
 
@@ -38,12 +30,17 @@ def winning_keys(records: DataFrame, keys: list[str] = WINNER_KEYS) -> DataFrame
     return best.select("id", *[F.col("_k")[k].alias(k) for k in keys])
 
 
-def current_records(records: DataFrame, keys: list[str] = WINNER_KEYS) -> DataFrame:
+def current_records(records: DataFrame, keys: list[str] = WINNER_KEYS, columns: list[str] | None = None) -> DataFrame:
     """All rows of the winning version per id (several when tied rows differ).
 
-    Exact repeated rows count once. The join back is on the id and the
-    version keys, so rows of a hot id spread over its versions.
+    Only `columns` (all when None) are carried, so the join back and the
+    de-duplication of exact repeats do not move the whole nested record.
+    The join is on the id and the version keys, so rows of a hot id spread
+    over its versions.
     """
+    if columns is not None:
+        keep = ["id"] + [k for k in keys if k not in columns] + [c for c in columns if c != "id"]
+        records = records.select(*keep)
     win = winning_keys(records, keys).withColumnRenamed("id", "_id")
     for k in keys:
         win = win.withColumnRenamed(k, f"_w_{k}")

@@ -20,6 +20,7 @@ from ..functions import vocab as V
 from ..functions.terms import anchored, lang_matches
 from .closure import list_items, transitive_closure
 from .inference import instance_types
+from ..session import cut_lineage
 from .sizing import broadcast_if_small
 
 SH_PROPERTY = V.SH + "property"
@@ -202,7 +203,8 @@ def validate(g: DataFrame, shapes: DataFrame, types: DataFrame | None = None,
     """
     if depth == 0:
         check_acyclic(shapes)
-    types = instance_types(g) if types is None else types
+    # Types and values feed several components: materialise each once.
+    types = cut_lineage(instance_types(g)) if types is None else types
     lists = shape_lists(shapes)
     ct = broadcast_if_small(constraint_rows(shapes, lists))
     if focus is None:
@@ -216,7 +218,7 @@ def validate(g: DataFrame, shapes: DataFrame, types: DataFrame | None = None,
         F.col("o_kind").alias("kind"), F.col("o_dt").alias("dt"), F.col("o_lang").alias("lang"),
     )
     fp = focus.join(pshapes, "shape")
-    vals = fp.join(gv, ["focus", "path"], "left")
+    vals = cut_lineage(fp.join(gv, ["focus", "path"], "left"))
 
     per_value = vals.where(F.col("value").isNotNull()).join(
         ct.where(F.col("component").isin("datatype", "pattern", "minExclusive", "class", "minLength", "node", "in", "languageIn"))

@@ -108,7 +108,7 @@ def delivery_stream_upsert(spark: SparkSession, data_dir: str, state_path: str |
 
 def holder_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current products per permission holder key, with the holder's stripped name."""
-    cur = R.current_records(_records(spark, data_dir))
+    cur = R.current_records(_records(spark, data_dir), columns=["permission_holder_keys"])
     keys = cur.select("id", F.explode("permission_holder_keys").alias("holder_key")).where(
         F.col("holder_key").isNotNull()
     ).distinct()
@@ -161,7 +161,7 @@ def _ingredient_tree(cur: DataFrame) -> DataFrame:
 
 def ingredient_tree_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank-node trees of ingredients and quantities for the latest version of each id."""
-    return _ingredient_tree(R.current_records(_records(spark, data_dir), R.CHANGE_KEYS))
+    return _ingredient_tree(R.current_records(_records(spark, data_dir), R.CHANGE_KEYS, ["ingredients"]))
 
 
 def register_xml_flatten(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -195,7 +195,7 @@ def register_xml_flatten(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def ingredient_share_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ingredient shares of current records that are not numbers above zero."""
-    cur = R.current_records(_records(spark, data_dir), R.CHANGE_KEYS)
+    cur = R.current_records(_records(spark, data_dir), R.CHANGE_KEYS, ["ingredients"])
     ing = R.ingredients(cur)
     rows = None
     for field, unit, _ in R.UNITS:
@@ -250,7 +250,7 @@ def code_label_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indication_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Culture and pest pairs per indication of current products, with German names."""
-    cur = R.current_records(_records(spark, data_dir))
+    cur = R.current_records(_records(spark, data_dir), columns=["indications"])
     ind = R.indications(cur)
     cult = ind.select(
         "id", "indication_pos",
@@ -272,7 +272,7 @@ def indication_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substance_product_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current products per substance key, and how many hold it as an active ingredient."""
-    cur = R.current_records(_records(spark, data_dir))
+    cur = R.current_records(_records(spark, data_dir), columns=["ingredients"])
     subs = R.ingredient_substances(cur).where(F.col("substance_key").isNotNull()).select(
         "id", "substance_key", (F.col("substance_type") == "ACTIVE_INGREDIENT").alias("active")
     )
