@@ -155,3 +155,49 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     subjects = g.select(F.col("s").alias("target")).distinct()
     missing = refs.join(subjects, "target", "left_anti")
     return missing.groupBy("predicate", "target").agg(F.count_distinct("s").alias("n_subjects"))
+
+
+# Reference SQL (DuckDB) for the catalogue and report jobs.
+_SQL_WS = r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_SQL_TEXT = f"CASE WHEN o_kind = 'literal' THEN regexp_replace(o, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g') ELSE o END"
+
+SELECT_CLASSES_SQL = """
+SELECT DISTINCT s AS class_iri FROM ontology_triples
+WHERE p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' AND o = 'http://www.w3.org/2002/07/owl#Class'
+  AND s NOT LIKE '\\_:%' ESCAPE '\\' AND starts_with(s, 'https://ws-model.example.org/def/')
+"""
+
+DISTINCT_SEE_ALSO_SQL = f"""
+WITH c AS ({SELECT_CLASSES_SQL}),
+l AS (
+  SELECT s, string_agg(DISTINCT t, chr(10) || '---' || chr(10) ORDER BY t) AS see_also
+  FROM (SELECT s, {_SQL_TEXT} AS t FROM ontology_triples WHERE p = 'http://www.w3.org/2000/01/rdf-schema#seeAlso')
+  GROUP BY s
+)
+SELECT c.class_iri, coalesce(l.see_also, '') AS see_also FROM c LEFT JOIN l ON l.s = c.class_iri
+"""
+
+TERM_DISPLAY_TEXT_SQL = f"""
+SELECT DISTINCT o, o_kind, o_dt, o_lang, {_SQL_TEXT} AS text FROM ontology_triples
+"""
+
+ORDER_ROWS_SQL = """
+WITH ids AS (
+  SELECT DISTINCT s, o AS code FROM ontology_triples
+  WHERE graph = 'https://ppp.example.org/graph/ghs' AND p = 'http://schema.org/identifier'
+)
+SELECT row_number() OVER (ORDER BY code, s) - 1 AS pos, s, code FROM ids
+"""
+
+DANGLING_REFERENCES_SQL = """
+WITH g AS (
+  SELECT DISTINCT s, p, o, o_kind FROM (
+    SELECT s, p, o, o_kind FROM ontology_triples UNION ALL SELECT s, p, o, o_kind FROM release_triples)
+)
+SELECT p AS predicate, o AS target, count(DISTINCT s) AS n_subjects FROM g
+WHERE o_kind = 'iri' AND p IN ('https://ppp.example.org/ghs/hasPart', 'https://ppp.example.org/hasHazardStatement',
+      'https://ppp.example.org/hasPrecautionaryStatement', 'https://ppp.example.org/substance',
+      'https://ppp.example.org/permissionHolder')
+  AND o NOT IN (SELECT s FROM g)
+GROUP BY p, o
+"""

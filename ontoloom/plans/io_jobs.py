@@ -61,6 +61,12 @@ def canonical_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return global_rank(g, TRIPLE_COLUMNS).select(*TRIPLE_COLUMNS, "pos")
 
 
+CANONICAL_ORDER_SQL = """
+WITH g AS (SELECT DISTINCT s, p, o, o_kind, o_dt, o_lang FROM release_triples)
+SELECT s, p, o, o_kind, o_dt, o_lang, row_number() OVER (ORDER BY s, p, o, o_kind, o_dt, o_lang) - 1 AS pos FROM g
+"""
+
+
 def blank_node_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each blank node with the smallest label of its linked group."""
     return rdf_text.blank_node_groups(merged_graph(spark, data_dir))

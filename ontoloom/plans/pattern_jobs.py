@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from ..functions import vocab as V
 from ..functions.terms import TRIPLE_COLUMNS, anchored, iri_safe, triple
 from ..operators import inference, patterns, vocabulary as G
+from ..session import cut_lineage
+from ..sources import rdf_text
 from ..sources.tables import merged_graph, triples
 
 
@@ -101,6 +103,13 @@ def solution_filter(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("s").alias("item"), F.col("o").alias("code")).distinct()
 
 
+SOLUTION_FILTER_SQL = """
+SELECT DISTINCT s AS item, o AS code FROM kb_statements
+WHERE p = 'http://kb.example.org/prop/direct/P1813' AND o_kind = 'literal' AND o_lang = 'mul'
+  AND regexp_matches(o, '^(EUH|H)\\d{3}[A-Za-z]{0,3}([+].+)?$')
+"""
+
+
 def bind_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code text and the vocabulary IRI minted from it, unbound when not a valid IRI."""
     k = _kb(spark, data_dir)
@@ -111,6 +120,14 @@ def bind_value(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
 
 
+BIND_VALUE_SQL = """
+SELECT DISTINCT s AS item, o AS code,
+       CASE WHEN regexp_matches(o, '[\\s<>"{}|^`\\\\]') THEN NULL ELSE 'https://ppp.example.org/ghs/' || o END AS subject
+FROM kb_statements
+WHERE p = 'http://kb.example.org/prop/direct/P1813' AND o_kind = 'literal' AND o_lang = 'mul'
+"""
+
+
 def project_solutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hazard items and codes, once per official name (a bag, duplicates kept)."""
     k = _kb(spark, data_dir)
@@ -160,8 +177,24 @@ def combined_codes_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.split_combined_codes(G.extract_hazard_statements(k).unionByName(G.extract_precautions(k)))
 
 
-def hazard_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pictograms, statements and precautions with combined codes cleaned."""
+def hazard_vocabulary(spark: SparkSession, data_dir: str, output_path: str | None = None,
+                      turtle_path: str | None = None) -> DataFrame:
+    """Pictograms, statements and precautions with combined codes cleaned.
+
+    With `output_path` the vocabulary is written as the hazard named graph
+    (a `graph` column plus the triple columns). With `turtle_path` it is also
+    exported as Turtle and read back; a read-back that differs raises.
+    """
     k = _kb(spark, data_dir)
     statements = G.split_combined_codes(G.extract_hazard_statements(k).unionByName(G.extract_precautions(k)))
-    return G.extract_pictograms(k).unionByName(statements).select(*TRIPLE_COLUMNS).distinct()
+    vocab = G.extract_pictograms(k).unionByName(statements).select(*TRIPLE_COLUMNS).distinct()
+    if output_path or turtle_path:
+        vocab = cut_lineage(vocab)
+    if output_path:
+        vocab.select(F.lit(V.GRAPH_GHS).alias("graph"), *TRIPLE_COLUMNS).write.mode("overwrite").parquet(output_path)
+    if turtle_path:
+        rdf_text.write_turtle(vocab, turtle_path)
+        back = rdf_text.read_turtle(spark, turtle_path)
+        if not (back.exceptAll(vocab).isEmpty() and vocab.exceptAll(back).isEmpty()):
+            raise ValueError("the hazard vocabulary's Turtle export does not read back to the same graph")
+    return vocab

@@ -192,3 +192,78 @@ def constraint_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per constraint parameter of the stored shapes."""
     rows = VAL.constraint_rows(shapes_graph(spark, data_dir))
     return rows.select("shape", "targets", "path", "component", "parameter", "message")
+
+
+# Reference SQL (DuckDB) over the stored tables: the merged graph, the
+# subclass closure and every instance's types, shared by the checks below.
+MERGED_TYPES_SQL = """
+WITH RECURSIVE g AS (
+  SELECT DISTINCT s, p, o, o_kind, o_dt, o_lang FROM (
+    SELECT s, p, o, o_kind, o_dt, o_lang FROM ontology_triples
+    UNION ALL SELECT s, p, o, o_kind, o_dt, o_lang FROM release_triples)
+), edges AS (
+  SELECT DISTINCT s AS a, o AS b FROM g
+  WHERE p = 'http://www.w3.org/2000/01/rdf-schema#subClassOf' AND o_kind <> 'literal'
+), clo(a, b) AS (
+  SELECT a, b FROM edges UNION SELECT clo.a, edges.b FROM clo JOIN edges ON clo.b = edges.a
+), typed AS (
+  SELECT DISTINCT s AS x, o AS c FROM g
+  WHERE p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' AND o_kind <> 'literal'
+), types AS (
+  SELECT x, c FROM typed UNION SELECT typed.x, clo.b FROM typed JOIN clo ON typed.c = clo.a
+)"""
+
+PRODUCT_ADMISSION_VALUES_SQL = MERGED_TYPES_SQL + """
+, focus AS (SELECT DISTINCT x AS focus FROM types WHERE c = 'https://ppp.example.org/Product')
+SELECT DISTINCT f.focus, g.o AS value, g.o_kind AS value_kind, g.o_dt AS value_dt, g.o_lang AS value_lang
+FROM focus f LEFT JOIN g ON g.s = f.focus AND g.p = 'https://ppp.example.org/federalAdmissionNumber'
+"""
+
+SHAPE_TARGETS_SQL = MERGED_TYPES_SQL + """
+, tgt AS (
+  SELECT DISTINCT s AS shape, o AS c FROM ontology_triples
+  WHERE graph = 'https://ppp.example.org/graph/shapes' AND p = 'http://www.w3.org/ns/shacl#targetClass'
+)
+SELECT DISTINCT tgt.shape, types.x AS focus FROM tgt JOIN types ON types.c = tgt.c
+"""
+
+ADMISSION_DATATYPE_FAILURES_SQL = MERGED_TYPES_SQL + """
+, focus AS (SELECT DISTINCT x AS focus FROM types WHERE c = 'https://ppp.example.org/Product')
+SELECT DISTINCT f.focus, g.o AS value, g.o_kind AS value_kind, g.o_dt AS value_dt, g.o_lang AS value_lang
+FROM focus f JOIN g ON g.s = f.focus AND g.p = 'https://ppp.example.org/federalAdmissionNumber'
+WHERE NOT (g.o_kind = 'literal' AND g.o_dt = 'http://www.w3.org/2001/XMLSchema#string' AND g.o_lang = '')
+"""
+
+ADMISSION_PATTERN_FAILURES_SQL = MERGED_TYPES_SQL + """
+, focus AS (SELECT DISTINCT x AS focus FROM types WHERE c = 'https://ppp.example.org/Product')
+SELECT DISTINCT f.focus, g.o AS value, g.o_kind AS value_kind
+FROM focus f JOIN g ON g.s = f.focus AND g.p = 'https://ppp.example.org/federalAdmissionNumber'
+WHERE g.o_kind = 'bnode' OR NOT regexp_matches(g.o, '^[A-Z]-[0-9]{4}(-[0-9]{1,2})?$')
+"""
+
+UNIT_LIST_FAILURES_SQL = MERGED_TYPES_SQL + """
+, focus AS (SELECT DISTINCT x AS focus FROM types WHERE c = 'http://schema.org/QuantitativeValue')
+SELECT DISTINCT f.focus, g.o AS value, g.o_kind AS value_kind
+FROM focus f JOIN g ON g.s = f.focus AND g.p = 'http://schema.org/unitCode'
+WHERE NOT (g.o_kind = 'iri' AND g.o IN ('http://qudt.org/vocab/unit/PERCENT', 'http://qudt.org/vocab/unit/GM-PER-L'))
+"""
+
+EMPTY_PRODUCT_NAMES_SQL = MERGED_TYPES_SQL + """
+, focus AS (SELECT DISTINCT x AS focus FROM types WHERE c = 'https://ppp.example.org/Product')
+SELECT DISTINCT f.focus, g.o AS value, g.o_kind AS value_kind
+FROM focus f JOIN g ON g.s = f.focus AND g.p = 'http://schema.org/name'
+WHERE g.o_kind = 'bnode' OR length(g.o) < 1
+"""
+
+MIN_COUNT_FAILURES_SQL = MERGED_TYPES_SQL + """
+, spec(shape, c, path) AS (VALUES
+  ('https://ppp.example.org/shapes/3', 'https://ppp.example.org/Product', 'https://ppp.example.org/federalAdmissionNumber'),
+  ('https://ppp.example.org/shapes/3', 'https://ppp.example.org/Product', 'https://ppp.example.org/ingredient'),
+  ('https://ppp.example.org/shapes/5', 'http://schema.org/QuantitativeValue', 'http://schema.org/unitCode'))
+, focus AS (SELECT DISTINCT spec.shape, spec.path, types.x AS focus FROM spec JOIN types ON types.c = spec.c)
+SELECT f.shape, f.focus, f.path,
+       count(DISTINCT CASE WHEN g.o IS NOT NULL THEN (g.o, g.o_kind, g.o_dt, g.o_lang) END) AS n_values
+FROM focus f LEFT JOIN g ON g.s = f.focus AND g.p = f.path
+GROUP BY f.shape, f.focus, f.path
+HAVING count(DISTINCT CASE WHEN g.o IS NOT NULL THEN (g.o, g.o_kind, g.o_dt, g.o_lang) END) < 1
+"""

@@ -4,7 +4,16 @@ import duckdb
 import pytest
 from conftest import data_dir, rows
 
-from ontoloom.plans import export_jobs, inference_jobs, pattern_jobs, register_jobs
+from ontoloom.plans import (
+    catalogue_jobs,
+    export_jobs,
+    inference_jobs,
+    io_jobs,
+    pattern_jobs,
+    register_jobs,
+    release_jobs,
+    validation_jobs,
+)
 
 CASES = [
     (inference_jobs.class_instance_counts, inference_jobs.CLASS_INSTANCE_COUNTS_SQL),
@@ -21,6 +30,15 @@ CASES = [
     (pattern_jobs.triple_pattern_match, pattern_jobs.TRIPLE_PATTERN_MATCH_SQL),
     (pattern_jobs.has_triple_filter, pattern_jobs.HAS_TRIPLE_FILTER_SQL),
     (pattern_jobs.project_solutions, pattern_jobs.PROJECT_SOLUTIONS_SQL),
+    (pattern_jobs.solution_filter, pattern_jobs.SOLUTION_FILTER_SQL),
+    (pattern_jobs.bind_value, pattern_jobs.BIND_VALUE_SQL),
+    (catalogue_jobs.select_classes, catalogue_jobs.SELECT_CLASSES_SQL),
+    (catalogue_jobs.distinct_join, catalogue_jobs.DISTINCT_SEE_ALSO_SQL),
+    (catalogue_jobs.term_display_text, catalogue_jobs.TERM_DISPLAY_TEXT_SQL),
+    (catalogue_jobs.order_rows, catalogue_jobs.ORDER_ROWS_SQL),
+    (catalogue_jobs.dangling_references, catalogue_jobs.DANGLING_REFERENCES_SQL),
+    (io_jobs.canonical_order, io_jobs.CANONICAL_ORDER_SQL),
+    (release_jobs.shapes_merge, release_jobs.SHAPES_MERGE_SQL),
 ]
 
 TABLES = ["ontology_triples", "release_triples", "kb_statements", "export_lines", "delivery_manifest",
@@ -50,3 +68,22 @@ def test_query_matches_sql(spark, scale, query, sql):
     got = [tuple(_norm(v) for v in r) for r in rows(query(spark, folder))]
     exp = sorted(tuple(_norm(v) for v in r) for r in _duck(folder).execute(sql).fetchall())
     assert got == exp
+
+
+VALIDATION_CASES = [
+    (validation_jobs.property_values, validation_jobs.PRODUCT_ADMISSION_VALUES_SQL),
+    (validation_jobs.shape_targets, validation_jobs.SHAPE_TARGETS_SQL),
+    (validation_jobs.datatype_check, validation_jobs.ADMISSION_DATATYPE_FAILURES_SQL),
+    (validation_jobs.admission_number_check, validation_jobs.ADMISSION_PATTERN_FAILURES_SQL),
+    (validation_jobs.in_list_check, validation_jobs.UNIT_LIST_FAILURES_SQL),
+    (validation_jobs.min_length_check, validation_jobs.EMPTY_PRODUCT_NAMES_SQL),
+    (validation_jobs.min_count_check, validation_jobs.MIN_COUNT_FAILURES_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", VALIDATION_CASES, ids=[c[0].__name__ for c in VALIDATION_CASES])
+def test_check_matches_sql(spark, query, sql):
+    folder = data_dir("sf0.01")
+    got = rows(query(spark, folder))
+    exp = sorted(tuple(r) for r in _duck(folder).execute(sql).fetchall())
+    assert got == exp
