@@ -67,8 +67,10 @@ def transitive_closure(edges: DataFrame, src: str = "start", dst: str = "end",
 def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Label each node with the smallest node of its component (direction ignored).
 
-    Min-label propagation: every round each node takes the smallest label of
-    itself and its neighbours; it stops when no label changes.
+    Each round every node takes the smallest label among itself and its
+    neighbours, then jumps to its label's label (pointer jumping), so long
+    chains converge in a number of rounds that grows with the logarithm of
+    their length rather than with it. It stops when no label changes.
     """
     n = nodes.select(F.col("node")).distinct()
     edges = links.select(F.col("a"), F.col("b"))
@@ -80,8 +82,10 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = M
     labels = cut_lineage(n.withColumn("grp", F.col("node")))
     for _ in range(max_rounds):
         via = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "grp")
+        step = labels.unionByName(via).groupBy("node").agg(F.min("grp").alias("grp"))
+        hop = step.select(F.col("node").alias("grp"), F.col("grp").alias("grp2"))
         new = cut_lineage(
-            labels.unionByName(via).groupBy("node").agg(F.min("grp").alias("grp"))
+            step.join(hop, "grp", "left").select("node", F.least("grp", F.coalesce("grp2", "grp")).alias("grp"))
         )
         if new.join(labels, ["node", "grp"], "left_anti").isEmpty():
             return new

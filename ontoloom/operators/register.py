@@ -41,13 +41,15 @@ def current_records(records: DataFrame, keys: list[str] = WINNER_KEYS, columns:
     if columns is not None:
         keep = ["id"] + [k for k in keys if k not in columns] + [c for c in columns if c != "id"]
         records = records.select(*keep)
+    # Exact copies collapse map-side before any row is shuffled to the join.
+    records = records.dropDuplicates()
     win = winning_keys(records, keys).withColumnRenamed("id", "_id")
     for k in keys:
         win = win.withColumnRenamed(k, f"_w_{k}")
     cond = records["id"] == win["_id"]
     for k in keys:
         cond = cond & records[k].eqNullSafe(win[f"_w_{k}"])
-    return records.join(win, cond, "left_semi").dropDuplicates()
+    return records.join(win, cond, "left_semi")
 
 
 def current_state(records: DataFrame) -> DataFrame:

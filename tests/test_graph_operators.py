@@ -146,3 +146,43 @@ def test_global_rank_matches_sorted_order(spark):
     expected = {k: i for i, (k, _) in enumerate(sorted(data))}
     assert all(expected[k] == pos for k, pos in got)
     assert sorted(p for _, p in got) == list(range(1000))
+
+
+def test_connected_components_long_chain(spark):
+    n = 200
+    nodes = spark.createDataFrame([(f"_:n{i:04d}",) for i in range(n)], "node string")
+    links = spark.createDataFrame([(f"_:n{i + 1:04d}", f"_:n{i:04d}") for i in range(n - 1)], "a string, b string")
+    got = closure.connected_components(nodes, links)
+    assert got.where("grp <> '_:n0000'").count() == 0 and got.count() == n
+
+
+def test_blank_node_groups_match_union_find(spark):
+    from conftest import data_dir
+
+    from ontoloom.plans import io_jobs
+    from ontoloom.sources.tables import merged_graph
+    g = merged_graph(spark, data_dir("sf0.01"))
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent.setdefault(parent[x], parent[x])
+            x = parent[x]
+        return x
+
+    for r in g.where("s LIKE '\\\\_:%' OR o_kind = 'bnode'").collect():
+        s_b = r.s.startswith("_:")
+        o_b = r.o_kind == "bnode"
+        if s_b:
+            find(r.s)
+        if o_b:
+            find(r.o)
+        if s_b and o_b:
+            a, b = find(r.s), find(r.o)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    members = {}
+    for x in list(parent):
+        members.setdefault(find(x), []).append(x)
+    expected = sorted((x, min(group)) for group in members.values() for x in group)
+    assert rows(io_jobs.blank_node_groups(spark, data_dir("sf0.01"))) == expected
