@@ -201,3 +201,53 @@ WHERE o_kind = 'iri' AND p IN ('https://ppp.example.org/ghs/hasPart', 'https://p
   AND o NOT IN (SELECT s FROM g)
 GROUP BY p, o
 """
+
+_SEP = "chr(10) || '---' || chr(10)"
+
+LANGUAGE_PIVOT_SQL = f"""
+WITH l AS (
+  SELECT DISTINCT s, o, o_kind, o_dt, o_lang FROM ontology_triples WHERE p = 'http://www.w3.org/2000/01/rdf-schema#label'
+), v AS (SELECT s, o_kind, lower(o_lang) AS lg, {_SQL_TEXT} AS t FROM l)
+SELECT s,
+  coalesce(string_agg(DISTINCT t, {_SEP} ORDER BY t) FILTER (WHERE o_kind = 'literal' AND lg = 'de' AND t <> ''), '') AS label_de,
+  coalesce(string_agg(DISTINCT t, {_SEP} ORDER BY t) FILTER (WHERE o_kind = 'literal' AND lg = 'en' AND t <> ''), '') AS label_en,
+  coalesce(string_agg(DISTINCT t, {_SEP} ORDER BY t) FILTER (WHERE o_kind = 'literal' AND lg = 'fr' AND t <> ''), '') AS label_fr,
+  coalesce(string_agg(DISTINCT t, {_SEP} ORDER BY t) FILTER (WHERE o_kind = 'literal' AND lg = 'it' AND t <> ''), '') AS label_it,
+  coalesce(string_agg(DISTINCT t, {_SEP} ORDER BY t) FILTER (WHERE o_kind = 'literal' AND lg = '' AND t <> ''), '') AS label_nolang
+FROM v GROUP BY s
+"""
+
+FIRST_VALUE_SQL = f"""
+WITH g AS (SELECT DISTINCT s, p, o, o_kind, o_dt, o_lang FROM ontology_triples),
+nodes AS (SELECT DISTINCT s AS node FROM g WHERE p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type'
+          AND o = 'http://www.w3.org/2002/07/owl#Restriction'),
+preds(predicate) AS (VALUES ('http://www.w3.org/2002/07/owl#onProperty'), ('http://www.w3.org/2002/07/owl#cardinality'),
+  ('http://www.w3.org/2002/07/owl#minCardinality'), ('http://www.w3.org/2002/07/owl#maxCardinality'),
+  ('http://www.w3.org/2002/07/owl#allValuesFrom'), ('http://www.w3.org/2002/07/owl#someValuesFrom')),
+v AS (SELECT s, p, {_SQL_TEXT} AS t FROM g)
+SELECT n.node, preds.predicate, min(v.t) AS value
+FROM nodes n CROSS JOIN preds LEFT JOIN v ON v.s = n.node AND v.p = preds.predicate
+GROUP BY n.node, preds.predicate
+"""
+
+PRODUCT_HAZARD_LABELS_SQL = f"""
+WITH links AS (
+  SELECT DISTINCT s AS product, o AS statement FROM release_triples WHERE p = 'https://ppp.example.org/hasHazardStatement'
+), ghs AS (
+  SELECT DISTINCT s, p, o, o_kind, o_dt, o_lang FROM ontology_triples WHERE graph = 'https://ppp.example.org/graph/ghs'
+), codes AS (
+  SELECT s, min(o) AS code FROM ghs WHERE p = 'http://schema.org/identifier' GROUP BY s
+), n AS (
+  SELECT s, lower(o_lang) AS lg, {_SQL_TEXT} AS t FROM ghs WHERE p = 'http://schema.org/name' AND o_kind = 'literal'
+), names AS (
+  SELECT s,
+    string_agg(DISTINCT t, {_SEP} ORDER BY t) FILTER (WHERE lg = 'de') AS de,
+    string_agg(DISTINCT t, {_SEP} ORDER BY t) FILTER (WHERE lg = 'en') AS en,
+    string_agg(DISTINCT t, {_SEP} ORDER BY t) FILTER (WHERE lg = 'fr') AS fr,
+    string_agg(DISTINCT t, {_SEP} ORDER BY t) FILTER (WHERE lg = 'it') AS it
+  FROM n GROUP BY s
+)
+SELECT l.product, l.statement, codes.code, coalesce(names.de, '') AS name_de, coalesce(names.en, '') AS name_en,
+       coalesce(names.fr, '') AS name_fr, coalesce(names.it, '') AS name_it
+FROM links l LEFT JOIN codes ON codes.s = l.statement LEFT JOIN names ON names.s = l.statement
+"""

@@ -221,3 +221,62 @@ def rule_sequence(spark: SparkSession, data_dir: str, output_path: str | None =
     if output_path:
         final.write.mode("overwrite").parquet(output_path)
     return graphs.rule_stats_frame(spark, stats)
+
+
+_GRAPH_SQL = """
+  SELECT DISTINCT s, p, o, o_kind, o_dt, o_lang FROM (
+    SELECT s, p, o, o_kind, o_dt, o_lang FROM ontology_triples
+    UNION ALL SELECT s, p, o, o_kind, o_dt, o_lang FROM release_triples)"""
+
+SUBPROPERTY_INFERENCE_SQL = f"""
+WITH RECURSIVE g AS ({_GRAPH_SQL}
+), edges AS (
+  SELECT DISTINCT s AS a, o AS b FROM g
+  WHERE p = 'http://www.w3.org/2000/01/rdf-schema#subPropertyOf' AND o_kind <> 'literal'
+), clo(a, b) AS (
+  SELECT a, b FROM edges UNION SELECT clo.a, edges.b FROM clo JOIN edges ON clo.b = edges.a
+), inf AS (
+  SELECT DISTINCT g.s, clo.b AS p, g.o, g.o_kind, g.o_dt, g.o_lang FROM g JOIN clo ON g.p = clo.a
+)
+SELECT * FROM inf EXCEPT SELECT * FROM g
+"""
+
+DELETE_INSERT_UPDATE_SQL = f"""
+WITH g AS ({_GRAPH_SQL}
+), old AS (
+  SELECT * FROM g WHERE p IN ('http://www.w3.org/2000/01/rdf-schema#label', 'http://www.w3.org/2000/01/rdf-schema#comment')
+), new AS (
+  SELECT s, CASE WHEN p = 'http://www.w3.org/2000/01/rdf-schema#label' THEN 'http://schema.org/name'
+                 ELSE 'http://schema.org/description' END AS p, o, o_kind, o_dt, o_lang FROM old
+)
+(SELECT * FROM g EXCEPT SELECT * FROM old) UNION SELECT * FROM new
+"""
+
+ANNOTATION_REWRITE_SQL = f"""
+WITH g AS ({_GRAPH_SQL}
+), names AS (SELECT * FROM g WHERE p = 'http://schema.org/name'
+), descs AS (SELECT * FROM g WHERE p = 'http://schema.org/description'
+), moved AS (
+  SELECT * FROM descs WHERE s IN (SELECT s FROM names) OR NOT EXISTS (SELECT 1 FROM names)
+), del AS (SELECT * FROM names UNION SELECT * FROM moved
+), ins AS (
+  SELECT s, CASE WHEN p = 'http://schema.org/name' THEN 'http://www.w3.org/2000/01/rdf-schema#label'
+                 ELSE 'http://www.w3.org/2000/01/rdf-schema#comment' END AS p, o, o_kind, o_dt, o_lang FROM del
+)
+SELECT *, 'deleted' AS change FROM (SELECT * FROM del EXCEPT SELECT * FROM ins)
+UNION ALL
+SELECT *, 'inserted' FROM (SELECT * FROM ins EXCEPT SELECT * FROM g)
+"""
+
+INSERT_NEW_TRIPLES_SQL = f"""
+WITH g AS ({_GRAPH_SQL}
+), ax AS (
+  SELECT DISTINCT s AS prop, o AS inv FROM g WHERE p = 'http://www.w3.org/2002/07/owl#inverseOf' AND o_kind <> 'literal'
+), cand AS (
+  SELECT DISTINCT g.o AS s, ax.inv AS p, g.s AS o,
+         CASE WHEN g.s LIKE '\\_:%' ESCAPE '\\' THEN 'bnode' ELSE 'iri' END AS o_kind, '' AS o_dt, '' AS o_lang
+  FROM g JOIN ax ON g.p = ax.prop WHERE g.o_kind <> 'literal'
+), added AS (SELECT * FROM cand EXCEPT SELECT * FROM g)
+SELECT (SELECT count(*) FROM g) AS n_before, (SELECT count(*) FROM cand) AS n_candidates,
+       (SELECT count(*) FROM added) AS n_added, (SELECT count(*) FROM g) + (SELECT count(*) FROM added) AS n_after
+"""

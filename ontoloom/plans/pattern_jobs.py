@@ -59,8 +59,9 @@ def optional_match(spark: SparkSession, data_dir: str) -> DataFrame:
         "s", F.col("o").alias("description"), F.col("o_lang").alias("description_lang"))
     if names.isEmpty():
         return descs.select("s", F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("name_lang"),
-                            "description", "description_lang")
-    return patterns.optional_match(names, descs, ["s"]).select("s", "name", "name_lang", "description", "description_lang")
+                            "description", "description_lang").distinct()
+    return patterns.optional_match(names, descs, ["s"]).select(
+        "s", "name", "name_lang", "description", "description_lang").distinct()
 
 
 def not_exists_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,3 +199,40 @@ def hazard_vocabulary(spark: SparkSession, data_dir: str, output_path: str | Non
         if not (back.exceptAll(vocab).isEmpty() and vocab.exceptAll(back).isEmpty()):
             raise ValueError("the hazard vocabulary's Turtle export does not read back to the same graph")
     return vocab
+
+
+# Reference SQL (DuckDB) for the pattern jobs over the merged graph.
+_MERGED_SQL = """
+WITH g AS (
+  SELECT DISTINCT s, p, o, o_kind, o_dt, o_lang FROM (
+    SELECT s, p, o, o_kind, o_dt, o_lang FROM ontology_triples
+    UNION ALL SELECT s, p, o, o_kind, o_dt, o_lang FROM release_triples)
+), ax AS (
+  SELECT DISTINCT s AS prop, o AS inv FROM g WHERE p = 'http://www.w3.org/2002/07/owl#inverseOf' AND o_kind <> 'literal'
+), sol AS (
+  SELECT g.s, ax.prop, g.o, g.o_kind, ax.inv FROM g JOIN ax ON g.p = ax.prop
+)"""
+
+PREDICATE_VARIABLE_JOIN_SQL = _MERGED_SQL + """
+SELECT DISTINCT s, prop, o, o_kind, inv FROM sol
+"""
+
+NOT_EXISTS_FILTER_SQL = _MERGED_SQL + """
+SELECT DISTINCT s, prop, o, o_kind, inv FROM sol
+WHERE o_kind = 'literal' OR NOT EXISTS (
+  SELECT 1 FROM g b WHERE b.s = sol.o AND b.p = sol.inv AND b.o = sol.s AND b.o_kind <> 'literal')
+"""
+
+PATTERN_JOIN_SQL = _MERGED_SQL + """
+SELECT DISTINCT a.s AS product, a.o AS ingredient, b.o AS substance, c.o AS name, c.o_lang AS name_lang
+FROM g a JOIN g b ON b.s = a.o JOIN g c ON c.s = b.o
+WHERE a.p = 'https://ppp.example.org/ingredient' AND a.o_kind <> 'literal'
+  AND b.p = 'https://ppp.example.org/substance' AND b.o_kind <> 'literal'
+  AND c.p = 'http://schema.org/name'
+"""
+
+OPTIONAL_MATCH_SQL = _MERGED_SQL + """
+, n AS (SELECT DISTINCT s, o AS name, o_lang AS name_lang FROM g WHERE p = 'http://schema.org/name')
+, d AS (SELECT DISTINCT s, o AS description, o_lang AS description_lang FROM g WHERE p = 'http://schema.org/description')
+SELECT DISTINCT n.s, n.name, n.name_lang, d.description, d.description_lang FROM n LEFT JOIN d ON d.s = n.s
+"""

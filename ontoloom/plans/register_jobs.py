@@ -344,3 +344,109 @@ def register_graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in (holder_links, tree, ind_t, ind_links, comp_t, code_t):
         out = out.unionByName(part)
     return out.select(*TRIPLE_COLUMNS).distinct()
+
+
+# Reference SQL (DuckDB): current records keep every row tied on the winning version.
+_CURRENT_SQL = """
+cur AS (
+  SELECT * FROM register_records
+  QUALIFY rank() OVER (PARTITION BY id ORDER BY changed_at DESC, export_ts DESC,
+                       name DESC NULLS LAST, w_nbr DESC NULLS LAST) = 1
+)"""
+
+_LATEST_CODES_SQL = """
+codes AS (
+  SELECT * FROM code_lists
+  QUALIFY row_number() OVER (PARTITION BY meta_name, primary_key ORDER BY changed_at DESC) = 1
+)"""
+
+_STRIP = f"'^{_SQL_WS}+|{_SQL_WS}+$'"
+
+HOLDER_PRODUCT_COUNTS_SQL = f"""
+WITH {_CURRENT_SQL},
+k AS (SELECT DISTINCT id, holder_key FROM (SELECT id, unnest(permission_holder_keys) AS holder_key FROM cur)
+      WHERE holder_key IS NOT NULL)
+SELECT k.holder_key, regexp_replace(h.name, {_STRIP}, '', 'g') AS name, count(*) AS n_products
+FROM k LEFT JOIN permission_holders h ON h.primary_key = k.holder_key
+GROUP BY k.holder_key, h.name
+"""
+
+SUBSTANCE_PRODUCT_INDEX_SQL = f"""
+WITH {_CURRENT_SQL}, {_LATEST_CODES_SQL},
+ing AS (SELECT id, unnest(ingredients) AS ing FROM cur),
+sk AS (SELECT id, ing.substance_type AS st, unnest(ing.substance_keys) AS k FROM ing),
+d AS (SELECT primary_key, lower(x.language) AS lg, regexp_replace(x.value, {_STRIP}, '', 'g') AS v
+      FROM (SELECT primary_key, unnest(descriptions) AS x FROM codes WHERE meta_name = 'Substance')),
+names AS (SELECT primary_key, min(v) AS name_de FROM d WHERE lg = 'de' AND v <> '' GROUP BY primary_key),
+iupac AS (SELECT primary_key, max(iupac_name) AS iupac_name FROM codes WHERE meta_name = 'Substance' GROUP BY primary_key)
+SELECT sk.k AS substance_key, count(DISTINCT sk.id) AS n_products,
+       count(DISTINCT CASE WHEN sk.st = 'ACTIVE_INGREDIENT' THEN sk.id END) AS n_active,
+       names.name_de, iupac.iupac_name
+FROM sk LEFT JOIN names ON names.primary_key = sk.k LEFT JOIN iupac ON iupac.primary_key = sk.k
+WHERE sk.k IS NOT NULL
+GROUP BY sk.k, names.name_de, iupac.iupac_name
+"""
+
+CODE_LABEL_PIVOT_SQL = f"""
+WITH {_LATEST_CODES_SQL},
+d AS (SELECT meta_name, primary_key, lower(x.language) AS lg, regexp_replace(x.value, {_STRIP}, '', 'g') AS v,
+             x.code AS code
+      FROM (SELECT meta_name, primary_key, unnest(descriptions) AS x FROM codes)),
+a AS (
+  SELECT meta_name, primary_key, min(code) AS code,
+    string_agg(DISTINCT v, chr(10) || '---' || chr(10) ORDER BY v) FILTER (WHERE lg = 'de' AND v <> '') AS de,
+    string_agg(DISTINCT v, chr(10) || '---' || chr(10) ORDER BY v) FILTER (WHERE lg = 'fr' AND v <> '') AS fr,
+    string_agg(DISTINCT v, chr(10) || '---' || chr(10) ORDER BY v) FILTER (WHERE lg = 'it' AND v <> '') AS it,
+    string_agg(DISTINCT v, chr(10) || '---' || chr(10) ORDER BY v) FILTER (WHERE lg = 'en' AND v <> '') AS en
+  FROM d GROUP BY meta_name, primary_key
+)
+SELECT c.meta_name, c.primary_key, a.code, coalesce(a.de, '') AS label_de, coalesce(a.fr, '') AS label_fr,
+       coalesce(a.it, '') AS label_it, coalesce(a.en, '') AS label_en,
+       CAST(len(list_distinct(c.parent_keys)) AS INTEGER) AS n_parents
+FROM codes c LEFT JOIN a ON a.meta_name = c.meta_name AND a.primary_key = c.primary_key
+"""
+
+TYPED_LITERAL_TRIPLES_SQL = f"""
+WITH r AS (
+  SELECT 'https://ppp.example.org/product/' || regexp_replace(id, {_STRIP}, '', 'g') AS s, *,
+         regexp_replace(w_nbr, {_STRIP}, '', 'g') AS w
+  FROM register_records
+), dates AS (
+  SELECT s, p, CASE
+      WHEN regexp_matches(t, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN strftime(try_strptime(t, '%Y-%m-%d'), '%Y-%m-%d')
+      WHEN regexp_matches(t, '^[0-9]{{2}}[.][0-9]{{2}}[.][0-9]{{4}}$') THEN strftime(try_strptime(t, '%d.%m.%Y'), '%Y-%m-%d')
+      WHEN regexp_matches(t, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} 00:00:00[.]000$')
+        THEN strftime(try_strptime(substr(t, 1, 10), '%Y-%m-%d'), '%Y-%m-%d')
+    END AS o
+  FROM (SELECT s, 'https://ppp.example.org/exhaustionDeadline' AS p, exhaustion_deadline AS t FROM r
+        UNION ALL SELECT s, 'https://ppp.example.org/soldOutDeadline', soldout_deadline FROM r)
+)
+SELECT s, 'https://ppp.example.org/federalAdmissionNumber' AS p, w AS o, 'literal' AS o_kind,
+       'http://www.w3.org/2001/XMLSchema#string' AS o_dt, '' AS o_lang FROM r WHERE w IS NOT NULL AND w <> ''
+UNION
+SELECT s, p, o, 'literal', 'http://www.w3.org/2001/XMLSchema#date', '' FROM dates WHERE o IS NOT NULL
+UNION
+SELECT s, 'https://ppp.example.org/isSalePermission', CAST(is_sale_permission AS VARCHAR), 'literal',
+       'http://www.w3.org/2001/XMLSchema#boolean', '' FROM r WHERE is_sale_permission IS NOT NULL
+UNION
+SELECT s, 'https://ppp.example.org/permissionHolder', 'https://ppp.example.org/company/' || k, 'iri', '', ''
+FROM (SELECT s, unnest(permission_holder_keys) AS k FROM r) WHERE k IS NOT NULL
+"""
+
+INGREDIENT_SHARE_CHECK_SQL = f"""
+WITH cur AS (
+  SELECT * FROM register_records
+  QUALIFY rank() OVER (PARTITION BY id ORDER BY changed_at DESC, export_ts DESC) = 1
+), ing AS (
+  SELECT id, CAST(generate_subscripts(ingredients, 1) - 1 AS INTEGER) AS ingredient_pos,
+         unnest(ingredients) AS ing FROM cur
+), q AS (
+  SELECT id, ingredient_pos, 'percent' AS unit, ing.in_percent AS raw FROM ing
+  UNION ALL SELECT id, ingredient_pos, 'g/l', ing.in_gramm_per_litre FROM ing
+), t AS (SELECT *, regexp_replace(raw, {_STRIP}, '', 'g') AS v FROM q WHERE raw IS NOT NULL)
+SELECT DISTINCT id, ingredient_pos, unit, raw,
+  CASE WHEN NOT regexp_matches(v, '^-?[0-9]+([.][0-9]+)?$') THEN 'not_a_number'
+       WHEN TRY_CAST(v AS DOUBLE) <= 0 THEN 'not_positive' END AS reason
+FROM t
+WHERE NOT regexp_matches(v, '^-?[0-9]+([.][0-9]+)?$') OR TRY_CAST(v AS DOUBLE) <= 0
+"""

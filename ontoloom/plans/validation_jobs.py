@@ -267,3 +267,58 @@ FROM focus f LEFT JOIN g ON g.s = f.focus AND g.p = f.path
 GROUP BY f.shape, f.focus, f.path
 HAVING count(DISTINCT CASE WHEN g.o IS NOT NULL THEN (g.o, g.o_kind, g.o_dt, g.o_lang) END) < 1
 """
+
+MAX_COUNT_FAILURES_SQL = MERGED_TYPES_SQL + """
+, spec(shape, c, path, lim) AS (VALUES
+  ('https://ppp.example.org/shapes/2', 'http://www.w3.org/2002/07/owl#Class', 'http://www.w3.org/2000/01/rdf-schema#label', 0),
+  ('https://ppp.example.org/shapes/2', 'http://www.w3.org/2002/07/owl#ObjectProperty', 'http://www.w3.org/2000/01/rdf-schema#label', 0),
+  ('https://ppp.example.org/shapes/2', 'http://www.w3.org/2002/07/owl#DatatypeProperty', 'http://www.w3.org/2000/01/rdf-schema#label', 0),
+  ('https://ppp.example.org/shapes/2', 'http://www.w3.org/2002/07/owl#Class', 'http://www.w3.org/2000/01/rdf-schema#comment', 0),
+  ('https://ppp.example.org/shapes/2', 'http://www.w3.org/2002/07/owl#ObjectProperty', 'http://www.w3.org/2000/01/rdf-schema#comment', 0),
+  ('https://ppp.example.org/shapes/2', 'http://www.w3.org/2002/07/owl#DatatypeProperty', 'http://www.w3.org/2000/01/rdf-schema#comment', 0),
+  ('https://ppp.example.org/shapes/3', 'https://ppp.example.org/Product', 'https://ppp.example.org/federalAdmissionNumber', 1),
+  ('https://ppp.example.org/shapes/5', 'http://schema.org/QuantitativeValue', 'http://schema.org/unitCode', 1))
+, focus AS (SELECT DISTINCT spec.shape, spec.path, spec.lim, types.x AS focus FROM spec JOIN types ON types.c = spec.c)
+SELECT f.shape, f.focus, f.path, count(DISTINCT (g.o, g.o_kind, g.o_dt, g.o_lang)) AS n_values
+FROM focus f JOIN g ON g.s = f.focus AND g.p = f.path
+GROUP BY f.shape, f.focus, f.path, f.lim
+HAVING count(DISTINCT (g.o, g.o_kind, g.o_dt, g.o_lang)) > f.lim
+"""
+
+_DOCUMENTED_FOCUS_SQL = """
+, focus AS (SELECT DISTINCT x AS focus FROM types WHERE c IN ('http://www.w3.org/2002/07/owl#Class',
+            'http://www.w3.org/2002/07/owl#ObjectProperty', 'http://www.w3.org/2002/07/owl#DatatypeProperty'))"""
+
+UNIQUE_LANG_FAILURES_SQL = MERGED_TYPES_SQL + _DOCUMENTED_FOCUS_SQL + """
+SELECT f.focus, g.p AS path, lower(g.o_lang) AS tag, count(DISTINCT (g.o, g.o_kind, g.o_dt, g.o_lang)) AS n_values
+FROM focus f JOIN g ON g.s = f.focus AND g.p IN ('http://schema.org/name', 'http://schema.org/description')
+WHERE g.o_kind = 'literal' AND g.o_lang <> ''
+GROUP BY f.focus, g.p, lower(g.o_lang)
+HAVING count(DISTINCT (g.o, g.o_kind, g.o_dt, g.o_lang)) >= 2
+"""
+
+ENGLISH_NAME_FAILURES_SQL = MERGED_TYPES_SQL + _DOCUMENTED_FOCUS_SQL + """
+, v AS (
+  SELECT f.focus, g.o, g.o_kind, g.o_dt, g.o_lang,
+         g.o_kind = 'literal' AND g.o_lang <> '' AND (lower(g.o_lang) = 'en' OR starts_with(lower(g.o_lang), 'en-')) AS conf
+  FROM focus f LEFT JOIN g ON g.s = f.focus AND g.p = 'http://schema.org/name'
+)
+SELECT focus, count(DISTINCT CASE WHEN conf THEN (o, o_kind, o_dt, o_lang) END) AS n_conforming,
+       count(DISTINCT CASE WHEN o IS NOT NULL THEN (o, o_kind, o_dt, o_lang) END) AS n_names
+FROM v GROUP BY focus
+HAVING count(DISTINCT CASE WHEN conf THEN (o, o_kind, o_dt, o_lang) END) < 1
+"""
+
+NAME_LANGUAGE_RANGE_SQL = MERGED_TYPES_SQL + _DOCUMENTED_FOCUS_SQL + """
+SELECT DISTINCT f.focus, g.o AS value, g.o_lang AS tag,
+       g.o_kind = 'literal' AND g.o_lang <> '' AND (lower(g.o_lang) = 'en' OR starts_with(lower(g.o_lang), 'en-')) AS in_range
+FROM focus f JOIN g ON g.s = f.focus AND g.p = 'http://schema.org/name'
+"""
+
+SUBSTANCE_CLASS_FAILURES_SQL = MERGED_TYPES_SQL + """
+, focus AS (SELECT DISTINCT o AS focus FROM g WHERE p = 'https://ppp.example.org/ingredient' AND o_kind <> 'literal')
+, subs AS (SELECT DISTINCT x FROM types WHERE c = 'https://ppp.example.org/Substance')
+SELECT DISTINCT f.focus, g.o AS value, g.o_kind AS value_kind
+FROM focus f JOIN g ON g.s = f.focus AND g.p = 'https://ppp.example.org/substance'
+WHERE NOT (g.o_kind <> 'literal' AND g.o IN (SELECT x FROM subs))
+"""

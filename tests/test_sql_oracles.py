@@ -87,3 +87,36 @@ def test_check_matches_sql(spark, query, sql):
     got = rows(query(spark, folder))
     exp = sorted(tuple(r) for r in _duck(folder).execute(sql).fetchall())
     assert got == exp
+
+
+MORE_CASES = [
+    (register_jobs.holder_product_counts, register_jobs.HOLDER_PRODUCT_COUNTS_SQL),
+    (register_jobs.substance_product_index, register_jobs.SUBSTANCE_PRODUCT_INDEX_SQL),
+    (register_jobs.code_label_pivot, register_jobs.CODE_LABEL_PIVOT_SQL),
+    (register_jobs.typed_literal_triples, register_jobs.TYPED_LITERAL_TRIPLES_SQL),
+    (register_jobs.ingredient_share_check, register_jobs.INGREDIENT_SHARE_CHECK_SQL),
+    (validation_jobs.max_count_check, validation_jobs.MAX_COUNT_FAILURES_SQL),
+    (validation_jobs.unique_lang_check, validation_jobs.UNIQUE_LANG_FAILURES_SQL),
+    (validation_jobs.qualified_min_check, validation_jobs.ENGLISH_NAME_FAILURES_SQL),
+    (validation_jobs.language_in_check, validation_jobs.NAME_LANGUAGE_RANGE_SQL),
+    (validation_jobs.class_check, validation_jobs.SUBSTANCE_CLASS_FAILURES_SQL),
+    (catalogue_jobs.language_pivot, catalogue_jobs.LANGUAGE_PIVOT_SQL),
+    (catalogue_jobs.first_value, catalogue_jobs.FIRST_VALUE_SQL),
+    (catalogue_jobs.product_hazard_labels, catalogue_jobs.PRODUCT_HAZARD_LABELS_SQL),
+    (pattern_jobs.predicate_variable_join, pattern_jobs.PREDICATE_VARIABLE_JOIN_SQL),
+    (pattern_jobs.not_exists_filter, pattern_jobs.NOT_EXISTS_FILTER_SQL),
+    (pattern_jobs.pattern_join, pattern_jobs.PATTERN_JOIN_SQL),
+    (pattern_jobs.optional_match, pattern_jobs.OPTIONAL_MATCH_SQL),
+    (inference_jobs.subproperty_inference, inference_jobs.SUBPROPERTY_INFERENCE_SQL),
+    (inference_jobs.delete_insert_update, inference_jobs.DELETE_INSERT_UPDATE_SQL),
+    (inference_jobs.annotation_rewrite, inference_jobs.ANNOTATION_REWRITE_SQL),
+    (inference_jobs.insert_new_triples, inference_jobs.INSERT_NEW_TRIPLES_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+def test_more_queries_match_sql(spark, query, sql):
+    folder = data_dir("odd")
+    got = [tuple(_norm(v) for v in r) for r in rows(query(spark, folder))]
+    exp = sorted(tuple(_norm(v) for v in r) for r in _duck(folder).execute(sql).fetchall())
+    assert got == exp
