@@ -31,17 +31,47 @@ def transitive_closure(edges: DataFrame, src: str = "start", dst: str = "end",
                        with_depth: bool = False, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Distinct (start, end) pairs joined by one or more edges.
 
-    Semi-naive evaluation: each round extends only the pairs found in the
-    previous round by one edge and keeps those not seen before, so a pair is
-    first found at its shortest distance (`depth` when `with_depth`). Cycles
-    end because known pairs are removed. A node reaches itself only through
-    a cycle.
+    Without depths, pairs are combined with pairs (semi-naive path doubling:
+    new pairs join the known pairs on either side), so a chain of length d
+    needs about log2(d) rounds. With `with_depth`, each round extends the
+    last round's pairs by one edge (breadth-first), so a pair is first found
+    at its shortest distance. Either way only pairs not seen before go on to
+    the next round, cycles end, and a node reaches itself only through a
+    cycle.
     """
     e = cut_lineage(
         edges.select(F.col(src).alias("start"), F.col(dst).alias("end"))
         .where(F.col("start").isNotNull() & F.col("end").isNotNull())
         .distinct()
     )
+    if with_depth:
+        out = _closure_by_steps(e, max_rounds)
+    else:
+        out = _closure_by_doubling(e, max_rounds)
+    out = out.select(F.col("start").alias(src), F.col("end").alias(dst), *(["depth"] if with_depth else []))
+    return out
+
+
+def _closure_by_doubling(e: DataFrame, max_rounds: int) -> DataFrame:
+    found = [e]
+    frontier = e
+    for _ in range(max_rounds):
+        known = _union_all(found)
+        right = known.select(F.col("start").alias("mid"), F.col("end").alias("far"))
+        left = known.select(F.col("start").alias("near"), F.col("end").alias("mid"))
+        fwd = frontier.join(right, frontier["end"] == right["mid"]).select("start", F.col("far").alias("end"))
+        back = left.join(frontier, left["mid"] == frontier["start"]).select(F.col("near").alias("start"), "end")
+        new = cut_lineage(fwd.unionByName(back).distinct().join(known, ["start", "end"], "left_anti"))
+        if new.isEmpty():
+            return known
+        found.append(new)
+        frontier = new
+        if len(found) % 16 == 0:
+            found = [cut_lineage(_union_all(found))]
+    raise RuntimeError(f"transitive closure did not converge in {max_rounds} rounds")
+
+
+def _closure_by_steps(e: DataFrame, max_rounds: int) -> DataFrame:
     step_edges = broadcast_if_small(e.select(F.col("start").alias("via"), F.col("end").alias("next")))
     frontier = e.withColumn("depth", F.lit(1))
     found = [frontier]
@@ -54,9 +84,7 @@ def transitive_closure(edges: DataFrame, src: str = "start", dst: str = "end",
         )
         new = cut_lineage(cand.join(known, ["start", "end"], "left_anti").withColumn("depth", F.lit(rnd)))
         if new.isEmpty():
-            out = _union_all(found)
-            out = out.select(F.col("start").alias(src), F.col("end").alias(dst), "depth")
-            return out if with_depth else out.drop("depth")
+            return _union_all(found)
         found.append(new)
         frontier = new
         if len(found) % 16 == 0:

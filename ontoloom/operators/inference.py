@@ -53,6 +53,17 @@ def instance_types(g: DataFrame, closure: DataFrame | None = None) -> DataFrame:
     return typed.unionByName(up).distinct()
 
 
+def stated_types(g: DataFrame) -> DataFrame:
+    """Distinct (x, cls) of the rdf:type triples as stated.
+
+    For a graph that the subclass rule has already been applied to, these are
+    all of its instance types, so no closure has to be computed again.
+    """
+    return g.where((F.col("p") == V.RDF_TYPE) & (F.col("o_kind") != "literal")).select(
+        F.col("s").alias("x"), F.col("o").alias("cls")
+    ).distinct()
+
+
 def infer_types(g: DataFrame, closure: DataFrame | None = None) -> DataFrame:
     """rdf:type triples for every ancestor class that are not yet in the graph."""
     closure = subclass_closure(g) if closure is None else closure

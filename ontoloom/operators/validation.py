@@ -206,7 +206,7 @@ def validate(g: DataFrame, shapes: DataFrame, types: DataFrame | None = None,
     # Types and values feed several components: materialise each once.
     types = cut_lineage(instance_types(g)) if types is None else types
     lists = shape_lists(shapes)
-    ct = broadcast_if_small(constraint_rows(shapes, lists))
+    ct = broadcast_if_small(cut_lineage(constraint_rows(shapes, lists)))
     if focus is None:
         tgt = broadcast_if_small(shapes.where(F.col("p") == SH_TARGETCLASS).select(
             F.col("s").alias("shape"), F.col("o").alias("cls")))
