@@ -236,3 +236,50 @@ OPTIONAL_MATCH_SQL = _MERGED_SQL + """
 , d AS (SELECT DISTINCT s, o AS description, o_lang AS description_lang FROM g WHERE p = 'http://schema.org/description')
 SELECT DISTINCT n.s, n.name, n.name_lang, d.description, d.description_lang FROM n LEFT JOIN d ON d.s = n.s
 """
+
+# Reference SQL (DuckDB) for the hazard vocabulary extraction.
+_KB_SQL = r"""
+WITH k AS (SELECT DISTINCT s, p, o, o_kind, o_dt, o_lang FROM kb_statements),
+codes AS (
+  SELECT s AS item, o AS code FROM k
+  WHERE p = 'http://kb.example.org/prop/direct/P1813' AND o_kind = 'literal' AND o_lang = 'mul'
+    AND NOT regexp_matches(o, '[\s<>"{}|^`\\]')
+),
+names AS (
+  SELECT s AS item, o, o_kind, o_dt, o_lang FROM k
+  WHERE p = 'http://kb.example.org/prop/direct/P1448' AND o_kind = 'literal' AND o_lang IN ('de', 'en', 'fr', 'it')
+)"""
+
+
+def _statements_sql(item_class: str, pattern: str, out_class: str) -> str:
+    return _KB_SQL + f"""
+, subj AS (
+  SELECT DISTINCT c.item, c.code, 'https://ppp.example.org/ghs/' || c.code AS S FROM codes c
+  WHERE regexp_matches(c.code, '{pattern}')
+    AND c.item IN (SELECT s FROM k WHERE p = 'http://kb.example.org/prop/direct/P31' AND o = '{item_class}' AND o_kind <> 'literal')
+    AND c.item IN (SELECT item FROM names)
+)
+SELECT S AS s, 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' AS p, '{out_class}' AS o, 'iri' AS o_kind, '' AS o_dt, '' AS o_lang FROM subj
+UNION SELECT S, 'http://schema.org/identifier', code, 'literal', 'http://www.w3.org/2001/XMLSchema#string', '' FROM subj
+UNION SELECT subj.S, 'http://schema.org/name', n.o, n.o_kind, n.o_dt, n.o_lang FROM subj JOIN names n ON n.item = subj.item
+"""
+
+
+HAZARD_STATEMENTS_SQL = _statements_sql(
+    G.HAZARD_ITEM, r"^(EUH|H)\d{3}[A-Za-z]{0,3}([+].+)?$", V.GHS + "HazardStatement")
+PRECAUTIONS_SQL = _statements_sql(G.PRECAUTION_ITEM, r"^P\d{3}([+].+)?$", V.GHS + "PrecautionaryStatement")
+
+HAZARD_PICTOGRAMS_SQL = _KB_SQL + """
+, images AS (SELECT s AS item, o, o_kind, o_dt, o_lang FROM k WHERE p = 'http://kb.example.org/prop/direct/P2910')
+, subj AS (
+  SELECT DISTINCT c.item, c.code, 'https://ppp.example.org/ghs/' || c.code AS S FROM codes c
+  WHERE c.item IN (SELECT s FROM k WHERE p = 'http://kb.example.org/prop/direct/P31'
+                   AND o = 'http://kb.example.org/entity/Q19360817' AND o_kind <> 'literal')
+    AND c.item IN (SELECT item FROM names) AND c.item IN (SELECT item FROM images)
+)
+SELECT S AS s, 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' AS p, 'https://ppp.example.org/ghs/HazardPictogram' AS o,
+       'iri' AS o_kind, '' AS o_dt, '' AS o_lang FROM subj
+UNION SELECT S, 'http://schema.org/identifier', code, 'literal', 'http://www.w3.org/2001/XMLSchema#string', '' FROM subj
+UNION SELECT subj.S, 'http://schema.org/name', n.o, n.o_kind, n.o_dt, n.o_lang FROM subj JOIN names n ON n.item = subj.item
+UNION SELECT subj.S, 'http://schema.org/image', i.o, i.o_kind, i.o_dt, i.o_lang FROM subj JOIN images i ON i.item = subj.item
+"""

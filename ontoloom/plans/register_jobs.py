@@ -450,3 +450,38 @@ SELECT DISTINCT id, ingredient_pos, unit, raw,
 FROM t
 WHERE NOT regexp_matches(v, '^-?[0-9]+([.][0-9]+)?$') OR TRY_CAST(v AS DOUBLE) <= 0
 """
+
+CODE_HIERARCHY_CLOSURE_SQL = f"""
+WITH RECURSIVE {_LATEST_CODES_SQL},
+edges AS (
+  SELECT DISTINCT meta_name, primary_key AS a, parent AS b
+  FROM (SELECT meta_name, primary_key, unnest(parent_keys) AS parent FROM codes) WHERE parent IS NOT NULL
+),
+bound AS (SELECT count(*) + 1 AS n FROM edges),
+walk(meta_name, a, b, depth) AS (
+  SELECT meta_name, a, b, 1 FROM edges
+  UNION
+  SELECT w.meta_name, w.a, e.b, w.depth + 1 FROM walk w JOIN edges e ON e.meta_name = w.meta_name AND e.a = w.b
+  WHERE w.depth < (SELECT n FROM bound)
+)
+SELECT meta_name, a AS primary_key, b AS ancestor_key, CAST(min(depth) AS INTEGER) AS depth
+FROM walk GROUP BY meta_name, a, b
+"""
+
+REGISTER_INGREDIENT_TABLE_SQL = """
+WITH ing AS (
+  SELECT id, export_ts, changed_at, CAST(generate_subscripts(ingredients, 1) - 1 AS INTEGER) AS ingredient_pos,
+         unnest(ingredients) AS ing
+  FROM register_records
+), keyed AS (
+  SELECT id, export_ts, changed_at, ingredient_pos, ing.substance_type AS substance_type,
+         CASE WHEN len(ing.substance_keys) = 0 OR ing.substance_keys IS NULL THEN [NULL] ELSE ing.substance_keys END AS ks,
+         CASE WHEN len(ing.substance_keys) = 0 OR ing.substance_keys IS NULL THEN [NULL] ELSE
+              range(0, len(ing.substance_keys)) END AS ps,
+         ing.in_percent AS in_percent, ing.in_gramm_per_litre AS in_gramm_per_litre
+  FROM ing
+)
+SELECT id, export_ts, changed_at, ingredient_pos, substance_type,
+       CAST(unnest(ps) AS INTEGER) AS substance_pos, unnest(ks) AS substance_key, in_percent, in_gramm_per_litre
+FROM keyed
+"""

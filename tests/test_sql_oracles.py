@@ -120,3 +120,22 @@ def test_more_queries_match_sql(spark, query, sql):
     got = [tuple(_norm(v) for v in r) for r in rows(query(spark, folder))]
     exp = sorted(tuple(_norm(v) for v in r) for r in _duck(folder).execute(sql).fetchall())
     assert got == exp
+
+
+LAST_CASES = [
+    (pattern_jobs.hazard_statements_extract, pattern_jobs.HAZARD_STATEMENTS_SQL),
+    (pattern_jobs.precautions_extract, pattern_jobs.PRECAUTIONS_SQL),
+    (pattern_jobs.hazard_pictograms_extract, pattern_jobs.HAZARD_PICTOGRAMS_SQL),
+    (register_jobs.code_hierarchy_closure, register_jobs.CODE_HIERARCHY_CLOSURE_SQL),
+    (register_jobs.register_xml_flatten, register_jobs.REGISTER_INGREDIENT_TABLE_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", LAST_CASES, ids=[c[0].__name__ for c in LAST_CASES])
+def test_extraction_and_register_tables_match_sql(spark, query, sql):
+    folder = data_dir("odd")
+    got = [tuple(_norm(v) for v in r) for r in rows(query(spark, folder))]
+    exp = sorted((tuple(_norm(v) for v in r) for r in _duck(folder).execute(sql).fetchall()),
+                 key=lambda t: tuple((x is None, x) for x in t))
+    got = sorted(got, key=lambda t: tuple((x is None, x) for x in t))
+    assert got == exp
