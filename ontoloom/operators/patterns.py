@@ -42,11 +42,17 @@ def match(g: DataFrame, s=None, p=None, o=None, *, s_var: str | None = None, o_v
 
 
 def join_patterns(*sols: DataFrame) -> DataFrame:
-    """Inner join of solutions on their shared variables; duplicates are kept."""
+    """Inner join of solutions on their shared variables; duplicates are kept.
+
+    Patterns that share no variable would need a cross product; they are
+    refused, and should be joined through a connecting pattern instead.
+    """
     out = sols[0]
     for s in sols[1:]:
         shared = [c for c in out.columns if c in s.columns]
-        out = out.join(s, shared, "inner") if shared else out.crossJoin(s)
+        if not shared:
+            raise ValueError("patterns share no variable; refusing a cross product")
+        out = out.join(s, shared, "inner")
     return out
 
 

@@ -80,7 +80,7 @@ def class_catalogue(spark: SparkSession, data_dir: str, csv_path: str | None = N
     g = _onto(spark, data_dir, [V.GRAPH_WORKSHOP])
     cat = C.class_catalogue(g, V.WORKSHOP_DEF)
     if csv_path:
-        csv_sink(cat.coalesce(1), csv_path)
+        csv_sink(cat, csv_path)
     return cat
 
 

@@ -157,12 +157,15 @@ def insert_new_triples(spark: SparkSession, data_dir: str, output_path: str | No
     new_g, added = graphs.insert_triples(g, candidates)
     if output_path:
         new_g.write.mode("overwrite").parquet(output_path)
-    before = g.agg(F.count(F.lit(1)).alias("n_before"))
-    n_cand = candidates.agg(F.count(F.lit(1)).alias("n_candidates"))
-    n_added = added.agg(F.count(F.lit(1)).alias("n_added"))
-    return before.crossJoin(n_cand).crossJoin(n_added).select(
-        "n_before", "n_candidates", "n_added", (F.col("n_before") + F.col("n_added")).alias("n_after")
+    # One aggregate over tagged rows gives all three counts.
+    tagged = (
+        g.select(F.lit(1).alias("k"))
+        .unionByName(candidates.select(F.lit(2).alias("k")))
+        .unionByName(added.select(F.lit(3).alias("k")))
     )
+    counts = tagged.agg(*[F.count(F.when(F.col("k") == i, 1)).alias(n)
+                          for i, n in ((1, "n_before"), (2, "n_candidates"), (3, "n_added"))])
+    return counts.select("n_before", "n_candidates", "n_added", (F.col("n_before") + F.col("n_added")).alias("n_after"))
 
 
 def graph_union(spark: SparkSession, data_dir: str) -> DataFrame:

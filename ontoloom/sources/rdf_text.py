@@ -186,9 +186,8 @@ def write_turtle(g: DataFrame, path: str, rows_per_file: int = 500_000) -> int:
         .otherwise(F.lit(" ."))
     )
     data = keyed.select("file", F.lit(1).alias("section"), *ordk, F.lit(None).cast("string").alias("hv"))
-    header = spark.createDataFrame(
-        [(i, line) for i, line in enumerate(prefix_header())], "idx int, hv string"
-    ).crossJoin(spark.range(n_files).select(F.col("id").cast("int").alias("file"))).select(
+    lines = F.array(*[F.struct(F.lit(i).alias("idx"), F.lit(line).alias("hv")) for i, line in enumerate(prefix_header())])
+    header = spark.range(n_files).select(F.col("id").cast("int").alias("file"), F.inline(lines)).select(
         "file", F.lit(0).alias("section"), F.format_string("%06d", "idx").alias("s"),
         *[F.lit("").alias(c) for c in ordk[1:]], "hv")
     # One shuffle: header and data rows of a file meet in the same task.
