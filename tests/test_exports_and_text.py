@@ -206,3 +206,26 @@ def test_product_code_links_match_a_python_reading(spark):
             continue
         expected.add((V.PRODUCT + pid.strip(), pred[ctype], V.GHS + code, "iri", "", ""))
     assert set(rows(export_jobs.product_code_links(spark, d))) == expected
+
+
+def test_register_xml_records_and_child_tables(spark, tmp_out):
+    from ontoloom.sources import register_xml as RX
+    # A small register export made up for the test.
+    xml = """<Register>
+<Product id="P1"><name> Alpha </name><wNbr>W-0001</wNbr>
+  <Ingredient><substance>5001</substance><inPercent>1,5</inPercent></Ingredient>
+  <Ingredient><substance>5002</substance><inPercent>0</inPercent></Ingredient>
+</Product>
+<Product id="p1"><name>Beta</name><wNbr>007</wNbr></Product>
+</Register>
+"""
+    import os
+    os.makedirs(tmp_out + "/xml", exist_ok=True)
+    with open(tmp_out + "/xml/export.xml", "w", encoding="utf-8") as fh:
+        fh.write(xml)
+    recs = RX.read_register_xml(spark, tmp_out + "/xml", "Product")
+    assert sorted(r["_id"] for r in recs.select("_id").collect()) == ["P1", "p1"]
+    assert "_id" in RX.scalar_columns(recs) and "Ingredient" not in RX.scalar_columns(recs)
+    ing = RX.child_table(recs, ["_id"], "Ingredient", "ingredient_pos")
+    got = rows(ing.select("_id", "ingredient_pos", F.col("substance").cast("string"), F.col("inPercent").cast("string")))
+    assert got == [("P1", 0, "5001", "1,5"), ("P1", 1, "5002", "0")]
