@@ -12,6 +12,7 @@ from ..functions.terms import TRIPLE_COLUMNS, join_distinct, mint_iri, strip_tex
 from ..operators import register as R
 from ..operators.closure import transitive_closure
 from ..operators.mapping import blank_node, decimal_literal, emit, iso_date, lang_triple, link_triple, triple, typed_triple
+from ..session import cut_lineage
 from ..sources.tables import read_table
 
 
@@ -300,7 +301,8 @@ def register_graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
     companies and multilingual code labels.
     """
     records = _records(spark, data_dir)
-    cur = R.current_records(records)
+    # Current versions feed five mappings: select them once.
+    cur = cut_lineage(R.current_records(records))
     s = mint_iri(V.PRODUCT, "id")
     w = strip_text("w_nbr")
     name = strip_text("name")

@@ -316,8 +316,15 @@ def _parse_batches(batches: Iterator[pd.DataFrame], lower_tags: bool = True) ->
 
 
 def parse_documents(docs: DataFrame, lower_tags: bool = True) -> DataFrame:
-    """Decode a (path, content) table: one status row per document (s null) and its triples."""
-    return docs.select("path", "content").mapInPandas(partial(_parse_batches, lower_tags=lower_tags), PARSE_SCHEMA)
+    """Decode a (path, content) table: one status row per document (s null) and its triples.
+
+    Decoding is CPU-bound, so documents are spread over at least as many
+    tasks as the cluster has cores before they are decoded.
+    """
+    docs = docs.select("path", "content")
+    spread = max(docs.rdd.getNumPartitions(), docs.sparkSession.sparkContext.defaultParallelism)
+    docs = docs.repartition(spread, "path")
+    return docs.mapInPandas(partial(_parse_batches, lower_tags=lower_tags), PARSE_SCHEMA)
 
 
 def syntax_audit(parsed: DataFrame) -> DataFrame:
