@@ -63,15 +63,14 @@ FROM ids GROUP BY 1 HAVING count(*) >= 2
 def delivery_upsert(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """Current-state product table: exports merged in export order into a stored state.
 
-    With `state_path` the merge is incremental and resumable (see
-    `streaming.upsert.upsert_exports`); otherwise the same state is computed
-    in one pass.
+    The merge is incremental and resumable (see
+    `streaming.upsert.upsert_exports`); without `state_path` a new folder
+    below the checkpoint folder holds the state. `operators.register.current_state`
+    computes the same table in one pass.
     """
-    records = _records(spark, data_dir)
-    if state_path:
-        from ..streaming.upsert import upsert_exports
-        return upsert_exports(records, state_path)
-    return R.current_state(records)
+    from ..session import scratch_path
+    from ..streaming.upsert import upsert_exports
+    return upsert_exports(_records(spark, data_dir), state_path or scratch_path(spark, "register-upsert"))
 
 
 DELIVERY_UPSERT_SQL = """

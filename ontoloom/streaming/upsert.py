@@ -105,28 +105,46 @@ def state_table(spark: SparkSession, state_path: str) -> DataFrame:
     )
 
 
-def upsert_exports(records: DataFrame, state_path: str) -> DataFrame:
-    """Merge each export (one export_ts) into the stored state, in export order.
+def _marker_names(spark: SparkSession, state_path: str, prefix: str) -> list[str]:
+    fs, root = _fs(spark, state_path)
+    if not fs.exists(root):
+        return []
+    return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(root) if st.getPath().getName().startswith(prefix)]
 
-    Exports already merged, recorded in the state folder, are skipped, so a
-    rerun after a stop resumes with the next export.
+
+def _touch(spark: SparkSession, state_path: str, name: str) -> None:
+    fs, _ = _fs(spark, state_path)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(state_path, name)), True).close()
+
+
+def upsert_exports(records: DataFrame, state_path: str, one_by_one: bool = False) -> DataFrame:
+    """Merge the exports (one export_ts each) not yet merged into the stored state.
+
+    After a version is committed, a marker named after each merged export's
+    timestamp is written; exports with a marker are skipped, so a rerun after
+    a stop resumes with the exports still missing and rerunning a merged
+    export changes nothing. Because the merge is a max and a set union, the
+    pending exports can be merged in one step (the default) or one at a time
+    in export order (`one_by_one`) with the same result.
     """
     spark = records.sparkSession
-    done_path = os.path.join(state_path, "_exports")
-    done = set()
-    if _committed_versions(spark, state_path):
-        try:
-            done = {r[0] for r in spark.read.parquet(done_path).collect()}
-        except Exception:
-            done = set()
+    done = set(_marker_names(spark, state_path, "_export_"))
     # One timestamp per export: a short, bounded list.
     exports = [r[0] for r in records.select("export_ts").distinct().orderBy("export_ts").collect()]
-    for ts in exports:
-        if ts in done:
-            continue
-        merge_rows(spark, state_path, records.where(F.col("export_ts") == F.lit(ts)))
-        done.add(ts)
-        spark.createDataFrame([(t,) for t in sorted(done)], "export_ts timestamp").write.mode("overwrite").parquet(done_path)
+
+    def key(ts):
+        return ts.strftime("%Y%m%dT%H%M%S%f") if ts is not None else "null"
+
+    pending = [ts for ts in exports if key(ts) not in done]
+    steps = [[ts] for ts in pending] if one_by_one else ([pending] if pending else [])
+    for group in steps:
+        stamps = [ts for ts in group if ts is not None]
+        cond = F.col("export_ts").isin(stamps) if stamps else F.lit(False)
+        if any(ts is None for ts in group):
+            cond = cond | F.col("export_ts").isNull()
+        merge_rows(spark, state_path, records.where(cond))
+        for ts in group:
+            _touch(spark, state_path, f"_export_{key(ts)}")
     return state_table(spark, state_path)
 
 

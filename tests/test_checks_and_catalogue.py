@@ -127,8 +127,13 @@ def test_upsert_batch_incremental_and_rerun_agree(spark, tmp_out):
     records = read_table(spark, data_dir("odd"), "register_records")
     batch = rows(current_state(records))
     state = tmp_out + "/state"
+    assert rows(upsert_exports(records, state, one_by_one=True)) == batch
     assert rows(upsert_exports(records, state)) == batch
-    assert rows(upsert_exports(records, state)) == batch
+    # Half the exports first, then the rest: the same table.
+    first = sorted(r[0] for r in records.select("export_ts").distinct().collect())[:3]
+    state2 = tmp_out + "/state2"
+    upsert_exports(records.where(records.export_ts.isin(first)), state2)
+    assert rows(upsert_exports(records, state2)) == batch
 
 
 def test_upsert_matches_reference_sql_on_odd(spark):
