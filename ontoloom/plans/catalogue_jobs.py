@@ -251,3 +251,28 @@ SELECT l.product, l.statement, codes.code, coalesce(names.de, '') AS name_de, co
        coalesce(names.fr, '') AS name_fr, coalesce(names.it, '') AS name_it
 FROM links l LEFT JOIN codes ON codes.s = l.statement LEFT JOIN names ON names.s = l.statement
 """
+
+LIST_ITEMS_SQL = f"""
+WITH RECURSIVE g AS (SELECT DISTINCT s, p, o, o_kind, o_dt, o_lang FROM ontology_triples),
+heads AS (
+  SELECT DISTINCT o AS head FROM g WHERE o_kind <> 'literal' AND p IN (
+    'http://www.w3.org/2002/07/owl#unionOf', 'http://www.w3.org/2002/07/owl#intersectionOf',
+    'http://www.w3.org/2002/07/owl#oneOf', 'http://www.w3.org/ns/shacl#in', 'http://www.w3.org/ns/shacl#languageIn')
+),
+cells AS (
+  SELECT s AS cell,
+         min({_SQL_TEXT}) FILTER (WHERE p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#first') AS item,
+         min(o) FILTER (WHERE p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#rest' AND o_kind <> 'literal') AS nxt
+  FROM g WHERE p IN ('http://www.w3.org/1999/02/22-rdf-syntax-ns#first', 'http://www.w3.org/1999/02/22-rdf-syntax-ns#rest')
+  GROUP BY s
+  HAVING count(*) FILTER (WHERE p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#first') > 0
+),
+walk(head, pos, cell) AS (
+  SELECT head, 0, head FROM heads
+  UNION ALL
+  SELECT w.head, w.pos + 1, c.nxt FROM walk w JOIN cells c ON c.cell = w.cell
+  WHERE c.nxt IS NOT NULL AND c.nxt <> 'http://www.w3.org/1999/02/22-rdf-syntax-ns#nil'
+    AND w.pos < (SELECT count(*) FROM cells)
+)
+SELECT w.head, CAST(w.pos AS INTEGER) AS pos, c.item FROM walk w JOIN cells c ON c.cell = w.cell
+"""

@@ -152,3 +152,17 @@ def test_instance_types_plan_has_no_cartesian_product_and_pushes_predicate(spark
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PushedFilters" in plan and "rdf-syntax-ns#type" in plan
+
+
+def test_catalogue_cells_agree_with_the_split_and_pivot_jobs(spark):
+    from ontoloom.plans import catalogue_jobs
+    d = data_dir("sf0.01")
+    cat = {r.class_iri: r for r in catalogue_jobs.class_catalogue(spark, d).collect()}
+    split = catalogue_jobs.named_anonymous_split(spark, d).where(F.col("predicate") == V.RDFS_SUBCLASSOF)
+    for r in split.collect():
+        assert (cat[r.class_iri].subClassOf_named, cat[r.class_iri].subClassOf_anonymous) == (r.named, r.anonymous)
+    pivot = {r.s: r for r in catalogue_jobs.language_pivot(spark, d).collect()}
+    for iri, row in cat.items():
+        if iri in pivot:
+            assert row.label_de == pivot[iri].label_de and row.label_nolang == pivot[iri].label_nolang
+    assert list(cat) == sorted(cat)

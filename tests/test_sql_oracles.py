@@ -128,6 +128,7 @@ LAST_CASES = [
     (pattern_jobs.hazard_pictograms_extract, pattern_jobs.HAZARD_PICTOGRAMS_SQL),
     (register_jobs.code_hierarchy_closure, register_jobs.CODE_HIERARCHY_CLOSURE_SQL),
     (register_jobs.register_xml_flatten, register_jobs.REGISTER_INGREDIENT_TABLE_SQL),
+    (catalogue_jobs.list_items, catalogue_jobs.LIST_ITEMS_SQL),
 ]
 
 
