@@ -45,11 +45,11 @@ def export_to_product_graph(spark: SparkSession, data_dir: str, output_path: str
     lines = X.quarantine_rows(X.data_lines(X.latest_delivery(_lines(spark, data_dir))))
     if rejected_path:
         lines.where(F.col("reason") == "field_count").select("file_name", "line_no", "line", "reason") \
-            .write.mode("overwrite").parquet(rejected_path)
+            .write.mode("errorifexists").parquet(rejected_path)
     products = _typed_products(X.product_columns(lines.where(F.col("n_fields") == 16)))
     g = product_graph(products)
     if output_path:
-        g.write.mode("overwrite").parquet(output_path)
+        g.write.mode("errorifexists").parquet(output_path)
     return g
 
 
@@ -173,10 +173,10 @@ def export_row_quarantine(spark: SparkSession, data_dir: str, good_path: str | N
     q = X.quarantine_rows(X.data_lines(_lines(spark, data_dir)))
     if good_path:
         X.product_columns(q.where(F.col("reason").isNull())).drop("fields", "text", "n_fields", "reason") \
-            .write.mode("overwrite").parquet(good_path)
+            .write.mode("errorifexists").parquet(good_path)
     if rejected_path:
         q.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason") \
-            .write.mode("overwrite").parquet(rejected_path)
+            .write.mode("errorifexists").parquet(rejected_path)
     return q.select("file_name", "line_no", "reason")
 
 

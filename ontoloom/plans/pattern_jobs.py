@@ -192,7 +192,7 @@ def hazard_vocabulary(spark: SparkSession, data_dir: str, output_path: str | Non
     if output_path or turtle_path:
         vocab = cut_lineage(vocab)
     if output_path:
-        vocab.select(F.lit(V.GRAPH_GHS).alias("graph"), *TRIPLE_COLUMNS).write.mode("overwrite").parquet(output_path)
+        vocab.select(F.lit(V.GRAPH_GHS).alias("graph"), *TRIPLE_COLUMNS).write.mode("errorifexists").parquet(output_path)
     if turtle_path:
         rdf_text.write_turtle(vocab, turtle_path)
         back = rdf_text.read_turtle(spark, turtle_path)

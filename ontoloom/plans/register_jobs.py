@@ -175,21 +175,21 @@ def register_xml_flatten(spark: SparkSession, data_dir: str, output_dir: str | N
     ingredient = R.ingredient_substances(r)
     if output_dir:
         scalar = [c for c, t in r.dtypes if not t.startswith(("array", "struct"))]
-        r.select(*scalar).write.mode("overwrite").parquet(os.path.join(output_dir, "product"))
-        ingredient.write.mode("overwrite").parquet(os.path.join(output_dir, "ingredient"))
+        r.select(*scalar).write.mode("errorifexists").parquet(os.path.join(output_dir, "product"))
+        ingredient.write.mode("errorifexists").parquet(os.path.join(output_dir, "ingredient"))
         ind = R.indications(r)
         ind.select("id", "export_ts", "changed_at", "indication_pos", "ind.dosage_from", "ind.dosage_to",
                    "ind.waiting_period", "ind.expenditure_form", "ind.expenditure_to", "ind.measure_key",
                    "ind.time_measure_key", "ind.application_area_keys") \
-            .write.mode("overwrite").parquet(os.path.join(output_dir, "indication"))
+            .write.mode("errorifexists").parquet(os.path.join(output_dir, "indication"))
         for child in ("culture", "pest"):
             ind.select("id", "export_ts", "changed_at", "indication_pos",
                        F.posexplode(f"ind.{child}").alias(f"{child}_pos", "c")) \
                 .select("id", "export_ts", "changed_at", "indication_pos", f"{child}_pos", "c.*") \
-                .write.mode("overwrite").parquet(os.path.join(output_dir, child))
+                .write.mode("errorifexists").parquet(os.path.join(output_dir, child))
         ind.select("id", "export_ts", "changed_at", "indication_pos",
                    F.posexplode("ind.obligation_keys").alias("obligation_pos", "obligation_key")) \
-            .write.mode("overwrite").parquet(os.path.join(output_dir, "obligation"))
+            .write.mode("errorifexists").parquet(os.path.join(output_dir, "obligation"))
     return ingredient
 
 

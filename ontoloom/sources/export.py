@@ -142,7 +142,7 @@ def csv_scan(spark: SparkSession, path: str, sep: str = ",", schema: T.StructTyp
     return reader.csv(path)
 
 
-def csv_sink(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
+def csv_sink(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Write UTF-8 CSV with a header and `,` separator; nulls as empty fields, spaces kept."""
     w = (
         df.write.mode(mode).option("header", True).option("sep", ",").option("quote", '"')

@@ -70,7 +70,7 @@ def ntriples_lines(g: DataFrame) -> DataFrame:
     return g.select(line.alias("value"))
 
 
-def write_ntriples(g: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_ntriples(g: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One triple per line, standard escapes, uncompressed (splittable) text files."""
     ntriples_lines(g).write.mode(mode).text(path)
 
@@ -194,7 +194,7 @@ def write_turtle(g: DataFrame, path: str, rows_per_file: int = 500_000) -> int:
     rows = data.unionByName(header).repartition(n_files, "file")
     value = F.when(F.col("section") == 0, F.col("hv")).otherwise(F.concat(head, tail))
     out = rows.select("file", "section", *ordk, value.alias("value")).sortWithinPartitions("file", "section", *ordk)
-    out.select("file", "value").write.mode("overwrite").partitionBy("file").text(path)
+    out.select("file", "value").write.mode("errorifexists").partitionBy("file").text(path)
     return n_files
 
 

@@ -8,14 +8,16 @@ max and versions are a set, merging is idempotent and order-independent:
 replaying an export or a micro-batch after a stop neither loses nor
 doubles versions.
 
-A version is committed by writing a marker file after both tables are
-complete, so a run that stops half-way leaves the previous version as the
-current one.
+A version is written to a new attempt folder and committed by a marker
+file naming that attempt after both tables are complete, so a run that stops
+half-way leaves the previous version as the current one, and nothing is
+ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +34,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
-def _committed_versions(spark: SparkSession, state_path: str) -> list[int]:
+def _commits(spark: SparkSession, state_path: str) -> list[tuple[int, str]]:
+    """(version, attempt folder) of every commit marker, in version order."""
     fs, root = _fs(spark, state_path)
     if not fs.exists(root):
         return []
@@ -40,31 +43,33 @@ def _committed_versions(spark: SparkSession, state_path: str) -> list[int]:
     for st in fs.listStatus(root):
         name = st.getPath().getName()
         if name.startswith("_commit_"):
-            out.append(int(name[len("_commit_"):]))
+            version, attempt = name[len("_commit_"):].split("_", 1)
+            out.append((int(version), attempt))
     return sorted(out)
 
 
-def _commit(spark: SparkSession, state_path: str, version: int) -> None:
+def _committed_versions(spark: SparkSession, state_path: str) -> list[int]:
+    return sorted({v for v, _ in _commits(spark, state_path)})
+
+
+def _commit(spark: SparkSession, state_path: str, version: int, attempt: str) -> None:
     fs, _ = _fs(spark, state_path)
     jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(state_path, f"_commit_{version}"))
+    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(state_path, f"_commit_{version:09d}_{attempt}"))
     fs.create(marker, True).close()
 
 
-def _version_dir(state_path: str, version: int) -> str:
-    return os.path.join(state_path, f"v{version:09d}")
-
-
 def read_state(spark: SparkSession, state_path: str, below: int | None = None) -> tuple[DataFrame | None, DataFrame | None, int]:
     """(winners, versions, version number) of the latest committed state, or Nones.
 
-    With `below`, the latest committed version smaller than it.
+    With `below`, the latest committed version smaller than it. Replays of a
+    version commit equal states, so any of its attempts may be read.
     """
-    versions = [v for v in _committed_versions(spark, state_path) if below is None or v < below]
-    if not versions:
+    commits = [(v, a) for v, a in _commits(spark, state_path) if below is None or v < below]
+    if not commits:
         return None, None, -1
-    v = versions[-1]
-    d = _version_dir(state_path, v)
+    v, attempt = commits[-1]
+    d = os.path.join(state_path, attempt)
     return spark.read.parquet(os.path.join(d, "winners")), spark.read.parquet(os.path.join(d, "versions")), v
 
 
@@ -87,10 +92,11 @@ def merge_rows(spark: SparkSession, state_path: str, rows: DataFrame, version: i
     new_w = cand.groupBy("id").agg(F.max("w").alias("w"))
     new_v = pairs.distinct()
     target = (last + 1) if version is None else version
-    d = _version_dir(state_path, target)
-    new_w.write.mode("overwrite").parquet(os.path.join(d, "winners"))
-    new_v.write.mode("overwrite").parquet(os.path.join(d, "versions"))
-    _commit(spark, state_path, target)
+    attempt = f"v{target:09d}-{uuid.uuid4().hex}"
+    d = os.path.join(state_path, attempt)
+    new_w.write.parquet(os.path.join(d, "winners"))
+    new_v.write.parquet(os.path.join(d, "versions"))
+    _commit(spark, state_path, target, attempt)
     return target
 
 

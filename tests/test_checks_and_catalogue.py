@@ -166,3 +166,18 @@ def test_catalogue_cells_agree_with_the_split_and_pivot_jobs(spark):
         if iri in pivot:
             assert row.label_de == pivot[iri].label_de and row.label_nolang == pivot[iri].label_nolang
     assert list(cat) == sorted(cat)
+
+
+def test_publishing_replaces_one_graph_and_keeps_the_others(spark, tmp_out):
+    from conftest import triples_df
+
+    from ontoloom.sources import graph_store
+    store = tmp_out + "/store"
+    t = ("a", V.PPP + "p", "b", "iri", "", "")
+    quads = spark.createDataFrame([("g1",) + t, ("g2",) + t], "graph string, s string, p string, o string, "
+                                  "o_kind string, o_dt string, o_lang string")
+    assert sorted(graph_store.import_quads(quads, store)) == ["g1", "g2"]
+    release_jobs.publish_graph(triples_df(spark, []), store, "g1")
+    assert rows(graph_store.read_store(spark, store)) == [("g2",) + t]
+    release_jobs.publish_graph(triples_df(spark, [t, t]), store, "g1")
+    assert rows(graph_store.read_store(spark, store)) == [("g1",) + t, ("g2",) + t]
