@@ -181,3 +181,12 @@ def test_publishing_replaces_one_graph_and_keeps_the_others(spark, tmp_out):
     assert rows(graph_store.read_store(spark, store)) == [("g2",) + t]
     release_jobs.publish_graph(triples_df(spark, [t, t]), store, "g1")
     assert rows(graph_store.read_store(spark, store)) == [("g1",) + t, ("g2",) + t]
+
+
+def test_graph_publish_replace_matches_the_frame_replacement(spark):
+    from ontoloom.plans import export_jobs
+    from ontoloom.sources.tables import quads
+    d = data_dir("odd")
+    store = quads(spark, d, "ontology_triples").unionByName(quads(spark, d, "release_triples"))
+    expected = rows(release_jobs.replace_named_graph(store, export_jobs.export_to_product_graph(spark, d), V.GRAPH_PRODUCTS))
+    assert rows(release_jobs.graph_publish_replace(spark, d)) == expected
