@@ -144,3 +144,58 @@ def join_distinct(c) -> Column:
     return F.coalesce(
         F.array_join(F.array_sort(F.collect_set(c)), V.CELL_SEPARATOR), F.lit("")
     )
+
+
+# ---------------------------------------------------------------------------
+# Terms bound to variables: struct<value, kind, dt, lang>, null when unbound.
+
+
+def term(o="o", kind="o_kind", dt="o_dt", lang="o_lang") -> Column:
+    """A bound term from flat object columns."""
+    return F.struct(col_(o).alias("value"), col_(kind).alias("kind"), col_(dt).alias("dt"), col_(lang).alias("lang"))
+
+
+def term_str(t) -> Column:
+    """STR: the lexical form or IRI text without tag; null for blank nodes and unbound terms."""
+    t = col_(t)
+    return F.when(t["kind"] != "bnode", t["value"])
+
+
+def term_lang(t) -> Column:
+    """LANG: the tag of a literal ('' when untagged); null for non-literals."""
+    t = col_(t)
+    return F.when(t["kind"] == "literal", t["lang"])
+
+
+def term_concat(*parts) -> Column:
+    """CONCAT of the string forms; null (unbound) when any part is."""
+    return F.concat(*[term_str(p) if isinstance(p, str) else p for p in parts])
+
+
+def term_iri(c) -> Column:
+    """IRI(text): an IRI term, kept verbatim (a `+` stays); unbound when the text is not a valid IRI."""
+    c = col_(c)
+    return F.when(c.isNotNull() & iri_safe(c), F.struct(c.alias("value"), F.lit("iri").alias("kind"),
+                                                        F.lit("").alias("dt"), F.lit("").alias("lang")))
+
+
+def term_typed(c, dt: str) -> Column:
+    """STRDT(text, datatype): a typed literal; unbound when the text is."""
+    c = col_(c)
+    return F.when(c.isNotNull(), F.struct(c.alias("value"), F.lit("literal").alias("kind"),
+                                          F.lit(dt).alias("dt"), F.lit("").alias("lang")))
+
+
+def term_regex(t, pattern: str) -> Column:
+    """REGEX: case-sensitive search on the string form, `$` the very end; null (an error) for blank nodes."""
+    return term_str(t).rlike(anchored(pattern))
+
+
+def term_bound(t) -> Column:
+    """BOUND."""
+    return col_(t).isNotNull()
+
+
+def term_kind(t) -> Column:
+    """iri, bnode or literal; null when unbound."""
+    return col_(t)["kind"]

@@ -76,3 +76,18 @@ def decimal_literal(c) -> tuple[Column, Column]:
 def blank_node(*parts: Column) -> Column:
     """A stable blank-node label derived from its parent key and path."""
     return F.concat(F.lit("_:n"), F.substring(F.sha2(F.concat_ws("\u0001", *parts), 256), 1, 32))
+
+
+def mapped_graph(df: DataFrame, subject: Column, cls: str | None, mapping: list[tuple[str, str, str | None]]) -> DataFrame:
+    """Triples from field-mapping rows (field, property, language tag or None).
+
+    Each row maps one column to one property: with a tag the stripped value
+    becomes a language-tagged literal, without one an xsd:string literal; a
+    field may appear in several rows (one per language). `cls`, when given,
+    types every subject. Null values emit nothing; the result is distinct.
+    """
+    structs = [triple(subject, V.RDF_TYPE, F.lit(cls))] if cls else []
+    for field, prop, lang in mapping:
+        value = F.when(F.col(field).isNotNull(), strip_text(field))
+        structs.append(lang_triple(subject, prop, value, lang) if lang else typed_triple(subject, prop, value, V.XSD_STRING))
+    return emit(df.where(subject.isNotNull()), structs).distinct()

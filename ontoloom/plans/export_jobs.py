@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from ..functions import vocab as V
 from ..functions.terms import TRIPLE_COLUMNS, iri_safe, mint_iri, null_tokens, strip_text
-from ..operators.mapping import emit, lang_triple, product_graph, triple, typed_triple
+from ..operators.mapping import emit, lang_triple, mapped_graph, product_graph, triple
 from ..session import scratch_path
 from ..sources import export as X
 from ..sources.tables import read_table
@@ -263,22 +263,20 @@ def delivery_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def field_mapping_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+# Field-mapping rows of the product export: (field, property, language tag).
+FIELD_MAPPING = [
+    ("ID", V.SCHEMA_IDENTIFIER, None),
+    ("NAME", V.SCHEMA_NAME, "de"),
+    ("NAME", V.SCHEMA_NAME, "fr"),
+    ("NAME", V.SCHEMA_NAME, "it"),
+    ("NAME", V.SCHEMA_NAME, "en"),
+]
+
+
+def field_mapping_graph(spark: SparkSession, data_dir: str, mapping=None) -> DataFrame:
     """Latest delivery mapped by field-mapping rows: identifier and four-language names."""
-    mapping = [
-        ("ID", V.SCHEMA_IDENTIFIER, None),
-        ("NAME", V.SCHEMA_NAME, "de"),
-        ("NAME", V.SCHEMA_NAME, "fr"),
-        ("NAME", V.SCHEMA_NAME, "it"),
-        ("NAME", V.SCHEMA_NAME, "en"),
-    ]
     p = _products(spark, data_dir, latest=True).where(F.col("NK_PRODUCT").isNotNull())
-    subject = mint_iri(V.PRODUCT, "NK_PRODUCT")
-    structs = [triple(subject, V.RDF_TYPE, F.lit(V.PPP + V.DEFAULT_PRODUCT_CLASS))]
-    for field, prop, lang in mapping:
-        value = F.when(F.col(field).isNotNull(), strip_text(field))
-        structs.append(lang_triple(subject, prop, value, lang) if lang else typed_triple(subject, prop, value, V.XSD_STRING))
-    return emit(p, structs).distinct()
+    return mapped_graph(p, mint_iri(V.PRODUCT, "NK_PRODUCT"), V.PPP + V.DEFAULT_PRODUCT_CLASS, mapping or FIELD_MAPPING)
 
 
 CODE_LINK_PREDICATES = {

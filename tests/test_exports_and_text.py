@@ -229,3 +229,31 @@ def test_register_xml_records_and_child_tables(spark, tmp_out):
     ing = RX.child_table(recs, ["_id"], "Ingredient", "ingredient_pos")
     got = rows(ing.select("_id", "ingredient_pos", F.col("substance").cast("string"), F.col("inPercent").cast("string")))
     assert got == [("P1", 0, "5001", "1,5"), ("P1", 1, "5002", "0")]
+
+
+def test_field_mapping_graph_matches_a_python_reading(spark):
+    d = data_dir("odd")
+    con = duckdb.connect()
+    lines = con.execute(f"SELECT file_name, line_no, line, delivery_id FROM '{d}/export_lines.parquet'").fetchall()
+    is_product = [x for x in lines if x[0].startswith("products_") and x[0].endswith(".csv")]
+    latest = max(x[3] for x in is_product)
+    nulls = set(V.NULL_TOKENS)
+    ws = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+    expected = set()
+    for f, n, line, dlv in is_product:
+        if n <= 1 or dlv != latest:
+            continue
+        flds = _python_fields(line)
+        if len(flds) != 16:
+            continue
+        pid, rid, name = (None if flds[i] in nulls else flds[i] for i in (0, 5, 8))
+        if pid is None:
+            continue
+        s = V.PRODUCT + pid.strip(ws)
+        expected.add((s, V.RDF_TYPE, V.PPP + "PlantProtectionProduct", "iri", "", ""))
+        if rid is not None:
+            expected.add((s, V.SCHEMA_IDENTIFIER, rid.strip(ws), "literal", V.XSD_STRING, ""))
+        if name is not None:
+            for lang in ("de", "fr", "it", "en"):
+                expected.add((s, V.SCHEMA_NAME, name.strip(ws), "literal", V.RDF_LANGSTRING, lang))
+    assert set(rows(export_jobs.field_mapping_graph(spark, d))) == expected

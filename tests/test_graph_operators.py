@@ -186,3 +186,26 @@ def test_blank_node_groups_match_union_find(spark):
         members.setdefault(find(x), []).append(x)
     expected = sorted((x, min(group)) for group in members.values() for x in group)
     assert rows(io_jobs.blank_node_groups(spark, data_dir("sf0.01"))) == expected
+
+
+def test_term_functions(spark):
+    from pyspark.sql import functions as F
+
+    from ontoloom.functions import terms as T
+    df = triples_df(spark, [
+        ("s", P, "H301", "literal", V.RDF_LANGSTRING, "mul"),
+        ("s", P, "_:b", "bnode", "", ""),
+        ("s", P, "P301 + P310", "literal", V.XSD_STRING, ""),
+    ]).select(T.term().alias("t"))
+    out = df.select(
+        T.term_str("t").alias("str"), T.term_lang("t").alias("lang"), T.term_kind("t").alias("kind"),
+        T.term_regex("t", r"^(EUH|H)\d{3}$").alias("m"),
+        T.term_iri(F.concat(F.lit(V.GHS), T.term_str("t"))).alias("iri"),
+        T.term_typed(T.term_str("t"), V.XSD_STRING).alias("typed"), T.term_bound("t").alias("bound"),
+    ).collect()
+    by_kind = {r.kind: r for r in out}
+    assert by_kind["bnode"].str is None and by_kind["bnode"].m is None and by_kind["bnode"].iri is None
+    lit = [r for r in out if r.str == "H301"][0]
+    assert lit.lang == "mul" and lit.m is True and lit.iri.value == V.GHS + "H301" and lit.typed.dt == V.XSD_STRING
+    bad = [r for r in out if r.str == "P301 + P310"][0]
+    assert bad.iri is None and bad.lang == "" and all(r.bound for r in out)
