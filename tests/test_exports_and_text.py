@@ -257,3 +257,85 @@ def test_field_mapping_graph_matches_a_python_reading(spark):
             for lang in ("de", "fr", "it", "en"):
                 expected.add((s, V.SCHEMA_NAME, name.strip(ws), "literal", V.RDF_LANGSTRING, lang))
     assert set(rows(export_jobs.field_mapping_graph(spark, d))) == expected
+
+
+WS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+
+
+def _product_lines(folder):
+    con = duckdb.connect()
+    out = []
+    for f, n, line, dlv in con.execute(
+            f"SELECT file_name, line_no, line, delivery_id FROM '{folder}/export_lines.parquet'").fetchall():
+        if f.startswith("products_") and f.endswith(".csv") and n > 1:
+            out.append((f, n, line, dlv, _python_fields(line)))
+    return out
+
+
+def test_export_jobs_match_a_python_reading(spark):
+    d = data_dir("odd")
+    lines = _product_lines(d)
+    nulls = set(V.NULL_TOKENS)
+    recode_type = {"A": "audio", "V": "video"}
+
+    def tok(x):
+        return None if x in nulls else x
+
+    good = [(f, n, dlv, fl) for f, n, _, dlv, fl in lines if len(fl) == 16]
+    kept = [(f, n, dlv, fl) for f, n, dlv, fl in good if tok(fl[0]) is not None and tok(fl[8]) is not None]
+
+    exp_types, exp_names, exp_default = set(), set(), set()
+    for f, n, dlv, fl in kept:
+        s = V.PRODUCT + fl[0].strip(WS)
+        t = tok(fl[7])
+        cls = recode_type.get(t, t) if t is not None else "PlantProtectionProduct"
+        exp_types.add((s, V.RDF_TYPE, V.PPP + cls, "iri", "", ""))
+        exp_names.add((s, V.SCHEMA_NAME, fl[8].strip(WS), "literal", V.RDF_LANGSTRING, "de"))
+        exp_default.add((f, n, cls, V.PPP + cls))
+    assert set(rows(export_jobs.product_type_triples(spark, d))) == exp_types
+    assert set(rows(export_jobs.product_name_triples(spark, d))) == exp_names
+    assert set(rows(export_jobs.default_product_type(spark, d))) == exp_default
+    assert set(rows(export_jobs.required_fields_filter(spark, d))) == {(f, n, fl[0], fl[8]) for f, n, _, fl in kept}
+
+    latest = max(dlv for _, _, _, dlv, _ in lines)
+    graph = set()
+    for f, n, dlv, fl in kept:
+        if dlv == latest:
+            s = V.PRODUCT + fl[0].strip(WS)
+            t = tok(fl[7])
+            cls = recode_type.get(t, t) if t is not None else "PlantProtectionProduct"
+            graph |= {(s, V.RDF_TYPE, V.PPP + cls, "iri", "", ""),
+                      (s, V.SCHEMA_NAME, fl[8].strip(WS), "literal", V.RDF_LANGSTRING, "de")}
+    assert set(rows(export_jobs.export_to_product_graph(spark, d))) == graph
+    top = sorted(graph)[:3]
+    assert rows(export_jobs.preview_rows(spark, d)) == [t + (i,) for i, t in enumerate(top)]
+
+    reasons = {}
+    for f, n, _, _, fl in lines:
+        reasons[(f, n)] = ("field_count" if len(fl) != 16 else "missing_id" if tok(fl[0]) is None
+                           else "missing_name" if tok(fl[8]) is None else None)
+    assert dict(((r[0], r[1]), r[2]) for r in rows(export_jobs.export_row_quarantine(spark, d))) == reasons
+
+    recode_sale = {"Y": "true", "N": "false"}
+    exp_recode = set()
+    for f, n, dlv, fl in good:
+        t, sp = tok(fl[7]), tok(fl[13])
+        exp_recode.add((f, n, recode_type.get(t, t) if t else t, recode_sale.get(sp, sp) if sp else sp))
+    assert set(rows(export_jobs.value_recode(spark, d))) == exp_recode
+
+    ids = {}
+    for f, n, dlv, fl in good:
+        if tok(fl[0]) is not None:
+            ids.setdefault(dlv, set()).add(fl[0].strip(WS))
+    ds = sorted(ids)
+    exp_diff = {(b, len(ids[b]), len(ids[b] - ids[a]), len(ids[a] - ids[b])) for a, b in zip(ds, ds[1:])}
+    assert set(rows(export_jobs.delivery_snapshot_diff(spark, d))) == exp_diff
+
+    exact = {}
+    for f, n, line, dlv, _ in lines:
+        t = line[:-1] if line.endswith("\r") else line
+        pid = t.split(";", 1)[0].strip(WS)
+        if pid not in ("", "NULL"):
+            exact.setdefault(dlv, set()).add(pid)
+    for dlv, approx in rows(export_jobs.distinct_products_approx(spark, d)):
+        assert abs(approx - len(exact[dlv])) <= 0.05 * len(exact[dlv])
