@@ -190,3 +190,34 @@ def test_graph_publish_replace_matches_the_frame_replacement(spark):
     store = quads(spark, d, "ontology_triples").unionByName(quads(spark, d, "release_triples"))
     expected = rows(release_jobs.replace_named_graph(store, export_jobs.export_to_product_graph(spark, d), V.GRAPH_PRODUCTS))
     assert rows(release_jobs.graph_publish_replace(spark, d)) == expected
+
+
+def test_stream_upsert_restarts_without_losing_or_doubling(spark, tmp_out):
+    from ontoloom.streaming.upsert import stream_upsert
+    records = read_table(spark, data_dir("odd"), "register_records")
+    expected = rows(current_state(records))
+    import os
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+    src = tmp_out + "/src"
+    os.makedirs(src)
+    table = pq.read_table(os.path.join(data_dir("odd"), "register_records.parquet"))
+    stamps = sorted(set(table.column("export_ts").to_pylist()))
+
+    def deliver(ts, name):
+        pq.write_table(table.filter(pc.equal(table.column("export_ts"), ts)), f"{src}/{name}.parquet")
+
+    # Deliver the exports as separate files, later ones first, the last one after a restart.
+    for i, ts in enumerate(reversed(stamps[:-1])):
+        deliver(ts, f"part{i:02d}")
+    state, ckpt = tmp_out + "/state", tmp_out + "/ckpt"
+
+    def run():
+        return stream_upsert(spark, src, "*.parquet", records.schema, state, ckpt)
+
+    partial = rows(run())
+    assert partial != expected
+    assert rows(run()) == partial
+    deliver(stamps[-1], "part99")
+    assert rows(run()) == expected
