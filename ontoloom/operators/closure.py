@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import vocab as V
 from ..functions.terms import term_text
 from ..session import cut_lineage
-from .sizing import broadcast_if_small
+from .sizing import BROADCAST_MAX_ROWS, broadcast_if_small
 
 MAX_ROUNDS = 10_000
 
@@ -54,16 +54,22 @@ def transitive_closure(edges: DataFrame, src: str = "start", dst: str = "end",
 
 def _closure_by_doubling(e: DataFrame, max_rounds: int) -> DataFrame:
     found = [e]
+    n_known = e.count()
     frontier = e
     for _ in range(max_rounds):
         known = _union_all(found)
-        right = known.select(F.col("start").alias("mid"), F.col("end").alias("far"))
-        left = known.select(F.col("start").alias("near"), F.col("end").alias("mid"))
+        # The known pairs are counted as they are found, so they are broadcast
+        # only while their size is proven small.
+        side = F.broadcast(known) if n_known <= BROADCAST_MAX_ROWS else known
+        right = side.select(F.col("start").alias("mid"), F.col("end").alias("far"))
+        left = side.select(F.col("start").alias("near"), F.col("end").alias("mid"))
         fwd = frontier.join(right, frontier["end"] == right["mid"]).select("start", F.col("far").alias("end"))
         back = left.join(frontier, left["mid"] == frontier["start"]).select(F.col("near").alias("start"), "end")
-        new = cut_lineage(fwd.unionByName(back).distinct().join(known, ["start", "end"], "left_anti"))
-        if new.isEmpty():
+        new = cut_lineage(fwd.unionByName(back).distinct().join(side, ["start", "end"], "left_anti"))
+        n_new = new.count()
+        if n_new == 0:
             return known
+        n_known += n_new
         found.append(new)
         frontier = new
         if len(found) % 16 == 0:
@@ -75,16 +81,20 @@ def _closure_by_steps(e: DataFrame, max_rounds: int) -> DataFrame:
     step_edges = broadcast_if_small(e.select(F.col("start").alias("via"), F.col("end").alias("next")))
     frontier = e.withColumn("depth", F.lit(1))
     found = [frontier]
+    n_known = e.count()
     for rnd in range(2, max_rounds + 2):
         known = _union_all(found).select("start", "end")
+        side = F.broadcast(known) if n_known <= BROADCAST_MAX_ROWS else known
         cand = (
             frontier.join(step_edges, frontier["end"] == step_edges["via"])
             .select("start", F.col("next").alias("end"))
             .distinct()
         )
-        new = cut_lineage(cand.join(known, ["start", "end"], "left_anti").withColumn("depth", F.lit(rnd)))
-        if new.isEmpty():
+        new = cut_lineage(cand.join(side, ["start", "end"], "left_anti").withColumn("depth", F.lit(rnd)))
+        n_new = new.count()
+        if n_new == 0:
             return _union_all(found)
+        n_known += n_new
         found.append(new)
         frontier = new
         if len(found) % 16 == 0:
