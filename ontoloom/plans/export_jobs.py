@@ -17,7 +17,7 @@ from ..functions.terms import TRIPLE_COLUMNS, iri_safe, mint_iri, null_tokens, s
 from ..operators.mapping import emit, lang_triple, mapped_graph, product_graph, triple
 from ..session import scratch_path
 from ..sources import export as X
-from ..sources.tables import read_table
+from ..sources.tables import read_table, write_triples
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def export_to_product_graph(spark: SparkSession, data_dir: str, output_path: str
     products = _typed_products(X.product_columns(lines.where(F.col("n_fields") == 16)))
     g = product_graph(products)
     if output_path:
-        g.write.mode("errorifexists").parquet(output_path)
+        write_triples(g, output_path)
     return g
 
 

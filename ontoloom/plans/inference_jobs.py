@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions import vocab as V
 from ..functions.terms import TRIPLE_COLUMNS, kind_of
 from ..operators import graphs, inference
-from ..sources.tables import merged_graph, triples
+from ..sources.tables import merged_graph, triples, write_triples
 
 
 def class_instance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def insert_new_triples(spark: SparkSession, data_dir: str, output_path: str | No
     )
     new_g, added = graphs.insert_triples(g, candidates)
     if output_path:
-        new_g.write.mode("errorifexists").parquet(output_path)
+        write_triples(new_g, output_path)
     # One aggregate over tagged rows gives all three counts.
     tagged = (
         g.select(F.lit(1).alias("k"))
@@ -222,7 +222,7 @@ def rule_sequence(spark: SparkSession, data_dir: str, output_path: str | None =
     rules = [(name, inference.RULES.get(name)) for name in ("inverse", "schema_to_rdfs", "subclass")]
     final, stats = graphs.apply_rules(g, rules)
     if output_path:
-        final.write.mode("errorifexists").parquet(output_path)
+        write_triples(final, output_path)
     return graphs.rule_stats_frame(spark, stats)
 
 

@@ -50,3 +50,19 @@ def merged_graph(spark: SparkSession, base_dir: str, names=("ontology_triples",
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
+
+
+def write_triples(g: DataFrame, path: str, partition_by_graph: bool = False) -> None:
+    """Write a triples (or quads) table laid out for predicate and subject lookups.
+
+    Rows are range-partitioned and sorted by (p, s), so Parquet row-group
+    statistics let later scans skip everything but the predicates they filter
+    on; the composite range key splits a hot predicate such as rdf:type over
+    many files. Quads can also be partitioned into one folder per graph.
+    Refuses to write over existing data.
+    """
+    out = g.repartitionByRange("p", "s").sortWithinPartitions("p", "s")
+    w = out.write.mode("errorifexists")
+    if partition_by_graph:
+        w = w.partitionBy("graph")
+    w.parquet(path)
