@@ -276,3 +276,60 @@ walk(head, pos, cell) AS (
 )
 SELECT w.head, CAST(w.pos AS INTEGER) AS pos, c.item FROM walk w JOIN cells c ON c.cell = w.cell
 """
+
+
+STATEMENT_LINKS = [V.PPP + "hasHazardStatement", V.PPP + "hasPrecautionaryStatement"]
+
+
+def hazard_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per published product: hazard and precautionary statement links, and how many
+    point to statements that the hazard vocabulary does not define."""
+    links = triples(spark, data_dir, "release_triples").where(
+        F.col("p").isin(STATEMENT_LINKS) & (F.col("o_kind") == "iri")
+    ).select(F.col("s").alias("product"), "p", F.col("o").alias("statement")).distinct()
+    defined = _onto(spark, data_dir, [V.GRAPH_GHS]).select(F.col("s").alias("statement")).distinct() \
+        .withColumn("defined", F.lit(True))
+    j = links.join(defined, "statement", "left")
+    return j.groupBy("product").agg(
+        F.count(F.when(F.col("p") == STATEMENT_LINKS[0], 1)).alias("n_hazard_links"),
+        F.count(F.when(F.col("p") == STATEMENT_LINKS[1], 1)).alias("n_precaution_links"),
+        F.count(F.when(F.col("defined").isNull(), 1)).alias("n_undefined"),
+    )
+
+
+HAZARD_LINK_COVERAGE_SQL = """
+WITH links AS (
+  SELECT DISTINCT s AS product, p, o AS statement FROM release_triples
+  WHERE p IN ('https://ppp.example.org/hasHazardStatement', 'https://ppp.example.org/hasPrecautionaryStatement')
+    AND o_kind = 'iri'
+), defined AS (
+  SELECT DISTINCT s FROM ontology_triples WHERE graph = 'https://ppp.example.org/graph/ghs'
+)
+SELECT product,
+       count(*) FILTER (WHERE p = 'https://ppp.example.org/hasHazardStatement') AS n_hazard_links,
+       count(*) FILTER (WHERE p = 'https://ppp.example.org/hasPrecautionaryStatement') AS n_precaution_links,
+       count(*) FILTER (WHERE statement NOT IN (SELECT s FROM defined)) AS n_undefined
+FROM links GROUP BY product
+"""
+
+
+def graph_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per named graph of the curated and published tables: distinct triples, subjects and predicates."""
+    from ..sources.tables import quads
+    q = quads(spark, data_dir, "ontology_triples").unionByName(quads(spark, data_dir, "release_triples")).distinct()
+    return q.groupBy("graph").agg(
+        F.count(F.lit(1)).alias("n_triples"),
+        F.count_distinct("s").alias("n_subjects"),
+        F.count_distinct("p").alias("n_predicates"),
+    )
+
+
+GRAPH_STATISTICS_SQL = """
+WITH q AS (
+  SELECT DISTINCT graph, s, p, o, o_kind, o_dt, o_lang FROM (
+    SELECT graph, s, p, o, o_kind, o_dt, o_lang FROM ontology_triples
+    UNION ALL SELECT graph, s, p, o, o_kind, o_dt, o_lang FROM release_triples)
+)
+SELECT graph, count(*) AS n_triples, count(DISTINCT s) AS n_subjects, count(DISTINCT p) AS n_predicates
+FROM q GROUP BY graph
+"""

@@ -129,6 +129,8 @@ LAST_CASES = [
     (register_jobs.code_hierarchy_closure, register_jobs.CODE_HIERARCHY_CLOSURE_SQL),
     (register_jobs.register_xml_flatten, register_jobs.REGISTER_INGREDIENT_TABLE_SQL),
     (catalogue_jobs.list_items, catalogue_jobs.LIST_ITEMS_SQL),
+    (catalogue_jobs.hazard_link_coverage, catalogue_jobs.HAZARD_LINK_COVERAGE_SQL),
+    (catalogue_jobs.graph_statistics, catalogue_jobs.GRAPH_STATISTICS_SQL),
 ]
 
 
