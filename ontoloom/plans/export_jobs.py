@@ -180,6 +180,22 @@ def export_row_quarantine(spark: SparkSession, data_dir: str, good_path: str | N
     return q.select("file_name", "line_no", "reason")
 
 
+def code_export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reject reason per code data line (null when good), all code files.
+
+    First match wins: a quote-aware split that does not give 9 fields, a
+    missing product id, a missing code (null tokens on the raw fields).
+    """
+    lines = X.data_lines(_lines(spark, data_dir), X.CODE_FILE)
+    n = len(V.CODE_EXPORT_COLUMNS)
+    reason = (
+        F.when(F.col("n_fields") != n, F.lit("field_count"))
+        .when(null_tokens(F.get(F.col("fields"), 0)).isNull(), F.lit("missing_id"))
+        .when(null_tokens(F.get(F.col("fields"), 4)).isNull(), F.lit("missing_code"))
+    )
+    return lines.select("file_name", "line_no", reason.alias("reason"))
+
+
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed or delivered file: present, non-empty, and whether its delivery passes."""
     manifest = read_table(spark, data_dir, "delivery_manifest").select(

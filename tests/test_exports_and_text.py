@@ -339,3 +339,18 @@ def test_export_jobs_match_a_python_reading(spark):
             exact.setdefault(dlv, set()).add(pid)
     for dlv, approx in rows(export_jobs.distinct_products_approx(spark, d)):
         assert abs(approx - len(exact[dlv])) <= 0.05 * len(exact[dlv])
+
+
+def test_code_export_quarantine_matches_a_python_reading(spark):
+    d = data_dir("odd")
+    con = duckdb.connect()
+    nulls = set(V.NULL_TOKENS)
+    expected = {}
+    for f, n, line in con.execute(f"SELECT file_name, line_no, line FROM '{d}/export_lines.parquet'").fetchall():
+        if not (f.startswith("codes_") and f.endswith(".csv")) or n <= 1:
+            continue
+        fl = _python_fields(line)
+        expected[(f, n)] = ("field_count" if len(fl) != 9 else "missing_id" if fl[0] in nulls
+                            else "missing_code" if fl[4] in nulls else None)
+    got = {(r[0], r[1]): r[2] for r in rows(export_jobs.code_export_quarantine(spark, d))}
+    assert got == expected
