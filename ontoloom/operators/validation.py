@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import vocab as V
-from ..functions.terms import anchored, lang_matches
+from ..functions.terms import anchored
 from .closure import list_items, transitive_closure
 from .inference import instance_types
 from ..session import cut_lineage
@@ -330,5 +330,5 @@ def quality_summary(constraints: DataFrame, focus: DataFrame, violations: DataFr
 
 __all__ = [
     "COMPONENTS", "constraint_rows", "validate", "focus_nodes", "quality_summary", "instances_of",
-    "property_values", "numeric_above", "well_formed", "lang_matches",
+    "property_values", "numeric_above", "well_formed",
 ]

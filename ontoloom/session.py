@@ -32,6 +32,26 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return spark
 
 
+def cluster_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings for a cluster run over `input_bytes` of input on `total_cores` cores.
+
+    Scan splits and post-shuffle partitions aim at `target_partition_bytes`
+    so each task's share fits in executor memory; the initial shuffle width
+    is at least two waves of the cores, and adaptive execution coalesces
+    small partitions and splits skewed ones (hot classes, hot product ids).
+    """
+    partitions = max(2 * total_cores, input_bytes // target_partition_bytes + 1)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by `spark.checkpoint.dir`.
 
