@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that a join may broadcast after counting it.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest side, in rows, that a join may broadcast after counting it: about
+# 100-200 MB for rows of two or three IRIs, well inside executor memory.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
