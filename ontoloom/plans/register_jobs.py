@@ -486,3 +486,28 @@ SELECT id, export_ts, changed_at, ingredient_pos, substance_type,
        CAST(unnest(ps) AS INTEGER) AS substance_pos, unnest(ks) AS substance_key, in_percent, in_gramm_per_litre
 FROM keyed
 """
+
+INDICATION_CATALOGUE_SQL = f"""
+WITH {_CURRENT_SQL}, {_LATEST_CODES_SQL},
+ind AS (
+  SELECT id, CAST(generate_subscripts(indications, 1) - 1 AS INTEGER) AS indication_pos, unnest(indications) AS ind
+  FROM cur
+), cul AS (
+  SELECT id, indication_pos, ind, unnest(ind.culture).primary_key AS culture_key FROM ind
+), pairs AS (
+  SELECT id, indication_pos, culture_key, ind.dosage_from AS dosage_from, ind.dosage_to AS dosage_to,
+         ind.waiting_period AS waiting_period,
+         unnest(CASE WHEN len(ind.pest) = 0 THEN [NULL] ELSE list_transform(ind.pest, lambda x: x.primary_key) END) AS pest_key
+  FROM cul
+), names AS (
+  SELECT meta_name, primary_key, min(v) AS name_de FROM (
+    SELECT meta_name, primary_key, lower(x.language) AS lg, regexp_replace(x.value, {_STRIP}, '', 'g') AS v
+    FROM (SELECT meta_name, primary_key, unnest(descriptions) AS x FROM codes WHERE meta_name IN ('Culture', 'Pest')))
+  WHERE lg = 'de' AND v <> '' GROUP BY meta_name, primary_key
+)
+SELECT DISTINCT p.id, p.indication_pos, p.culture_key, p.pest_key, c.name_de AS culture_de, q.name_de AS pest_de,
+       p.dosage_from, p.dosage_to, p.waiting_period
+FROM pairs p
+LEFT JOIN names c ON c.meta_name = 'Culture' AND c.primary_key = p.culture_key
+LEFT JOIN names q ON q.meta_name = 'Pest' AND q.primary_key = p.pest_key
+"""

@@ -131,6 +131,7 @@ LAST_CASES = [
     (catalogue_jobs.list_items, catalogue_jobs.LIST_ITEMS_SQL),
     (catalogue_jobs.hazard_link_coverage, catalogue_jobs.HAZARD_LINK_COVERAGE_SQL),
     (catalogue_jobs.graph_statistics, catalogue_jobs.GRAPH_STATISTICS_SQL),
+    (register_jobs.indication_catalogue, register_jobs.INDICATION_CATALOGUE_SQL),
 ]
 
 
