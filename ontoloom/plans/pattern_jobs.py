@@ -283,3 +283,29 @@ UNION SELECT S, 'http://schema.org/identifier', code, 'literal', 'http://www.w3.
 UNION SELECT subj.S, 'http://schema.org/name', n.o, n.o_kind, n.o_dt, n.o_lang FROM subj JOIN names n ON n.item = subj.item
 UNION SELECT subj.S, 'http://schema.org/image', i.o, i.o_kind, i.o_dt, i.o_lang FROM subj JOIN images i ON i.item = subj.item
 """
+
+COMBINED_CODES_SPLIT_SQL = f"""
+WITH st AS (
+  ({HAZARD_STATEMENTS_SQL}) UNION ({PRECAUTIONS_SQL})
+), moved AS (
+  SELECT DISTINCT s AS old, o AS code,
+         'https://ppp.example.org/ghs/' || regexp_replace(o, '[+\\[\\]]', '', 'g')
+           || CASE WHEN regexp_matches(o, '\\[.*\\]') THEN 'opt' ELSE '' END AS new
+  FROM st WHERE p = 'http://schema.org/identifier' AND contains(o, '+')
+)
+SELECT DISTINCT coalesce(m.new, st.s) AS s, st.p,
+  CASE WHEN m.new IS NOT NULL AND st.p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type'
+            AND st.o = 'https://ppp.example.org/ghs/HazardStatement' THEN 'https://ppp.example.org/ghs/HazardStatementCombination'
+       WHEN m.new IS NOT NULL AND st.p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type'
+            AND st.o = 'https://ppp.example.org/ghs/PrecautionaryStatement' THEN 'https://ppp.example.org/ghs/PrecautionaryStatementCombination'
+       ELSE st.o END AS o,
+  st.o_kind, st.o_dt, st.o_lang
+FROM st LEFT JOIN (SELECT DISTINCT old, new FROM moved) m ON m.old = st.s
+UNION
+SELECT DISTINCT new, 'https://ppp.example.org/ghs/hasPart', 'https://ppp.example.org/ghs/' || part, 'iri', '', ''
+FROM (SELECT new, unnest(regexp_extract_all(code, '(EUH|H|P)\\d{{3}}[A-Za-z]{{0,3}}', 0)) AS part FROM moved)
+"""
+
+HAZARD_VOCABULARY_SQL = f"""
+({HAZARD_PICTOGRAMS_SQL}) UNION ({COMBINED_CODES_SPLIT_SQL})
+"""

@@ -132,6 +132,8 @@ LAST_CASES = [
     (catalogue_jobs.hazard_link_coverage, catalogue_jobs.HAZARD_LINK_COVERAGE_SQL),
     (catalogue_jobs.graph_statistics, catalogue_jobs.GRAPH_STATISTICS_SQL),
     (register_jobs.indication_catalogue, register_jobs.INDICATION_CATALOGUE_SQL),
+    (pattern_jobs.combined_codes_split, pattern_jobs.COMBINED_CODES_SPLIT_SQL),
+    (pattern_jobs.hazard_vocabulary, pattern_jobs.HAZARD_VOCABULARY_SQL),
 ]
 
 
