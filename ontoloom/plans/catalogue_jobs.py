@@ -333,3 +333,36 @@ WITH q AS (
 SELECT graph, count(*) AS n_triples, count(DISTINCT s) AS n_subjects, count(DISTINCT p) AS n_predicates
 FROM q GROUP BY graph
 """
+
+_BY_LENGTH = sorted(V.PREFIXES.items(), key=lambda kv: -len(kv[1]))
+_COMPACT_CASES = "\n".join(
+    f"    WHEN starts_with(iri, '{ns}') THEN CASE WHEN regexp_matches(substr(iri, {len(ns) + 1}), '^[A-Za-z0-9_-]*$')"
+    f" THEN '{pfx}:' || substr(iri, {len(ns) + 1}) END"
+    for pfx, ns in _BY_LENGTH
+)
+
+PREFIX_COMPACT_SQL = f"""
+WITH g AS (
+  SELECT DISTINCT s, p, o, o_kind FROM (
+    SELECT s, p, o, o_kind FROM ontology_triples UNION ALL SELECT s, p, o, o_kind FROM release_triples)
+), iris AS (
+  SELECT s AS iri FROM g WHERE NOT starts_with(s, '_:')
+  UNION SELECT p FROM g
+  UNION SELECT o FROM g WHERE o_kind = 'iri'
+)
+SELECT iri, CASE
+{_COMPACT_CASES}
+  END AS compact
+FROM iris
+"""
+
+_EXPAND_CASES = "\n".join(f"    WHEN '{pfx}' THEN '{ns}'" for pfx, ns in V.PREFIXES.items())
+
+PREFIX_EXPAND_SQL = f"""
+WITH c AS ({PREFIX_COMPACT_SQL}),
+n AS (SELECT DISTINCT compact AS name FROM c WHERE compact IS NOT NULL)
+SELECT name, CASE split_part(name, ':', 1)
+{_EXPAND_CASES}
+  END || substr(name, strpos(name, ':') + 1) AS iri
+FROM n
+"""

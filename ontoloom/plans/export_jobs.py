@@ -329,3 +329,20 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     top = g.orderBy(*TRIPLE_COLUMNS).limit(n)
     w = Window.orderBy(*TRIPLE_COLUMNS)
     return top.withColumn("pos", (F.row_number().over(w) - 1).cast("int"))
+
+_RENAME_CASES = "\n".join(f"    WHEN '{raw}' THEN '{name}'" for raw, name in V.COLUMN_RENAMES.items())
+
+COLUMN_RENAME_SQL = f"""
+WITH h AS (
+  SELECT DISTINCT CASE WHEN right(line, 1) = chr(13) THEN left(line, length(line) - 1) ELSE line END AS header
+  FROM export_lines WHERE line_no = 1
+), p AS (
+  SELECT header, unnest(string_split(header, ';')) AS raw_name,
+         unnest(range(0, len(string_split(header, ';')))) AS position FROM h
+)
+SELECT header, CAST(position AS INTEGER) AS position, raw_name,
+  CASE raw_name
+{_RENAME_CASES}
+    ELSE raw_name END AS name
+FROM p
+"""

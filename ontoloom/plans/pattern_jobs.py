@@ -309,3 +309,18 @@ FROM (SELECT new, unnest(regexp_extract_all(code, '(EUH|H|P)\\d{{3}}[A-Za-z]{{0,
 HAZARD_VOCABULARY_SQL = f"""
 ({HAZARD_PICTOGRAMS_SQL}) UNION ({COMBINED_CODES_SPLIT_SQL})
 """
+
+CONSTRUCT_TRIPLES_SQL = r"""
+WITH k AS (SELECT DISTINCT s, p, o, o_kind, o_dt, o_lang FROM kb_statements),
+sol AS (
+  SELECT c.o AS code FROM k i JOIN k c ON c.s = i.s
+  WHERE i.p = 'http://kb.example.org/prop/direct/P31' AND i.o = 'http://kb.example.org/entity/Q2467204'
+    AND i.o_kind <> 'literal' AND c.p = 'http://kb.example.org/prop/direct/P1813'
+    AND NOT regexp_matches(c.o, '[\s<>"{}|^`\\]')
+)
+SELECT DISTINCT 'https://ppp.example.org/ghs/' || code AS s, 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' AS p,
+       'https://ppp.example.org/ghs/PrecautionaryStatement' AS o, 'iri' AS o_kind, '' AS o_dt, '' AS o_lang FROM sol
+UNION
+SELECT DISTINCT 'https://ppp.example.org/ghs/' || code, 'http://schema.org/identifier', code, 'literal',
+       'http://www.w3.org/2001/XMLSchema#string', '' FROM sol
+"""

@@ -322,3 +322,38 @@ SELECT DISTINCT f.focus, g.o AS value, g.o_kind AS value_kind
 FROM focus f JOIN g ON g.s = f.focus AND g.p = 'https://ppp.example.org/substance'
 WHERE NOT (g.o_kind <> 'literal' AND g.o IN (SELECT x FROM subs))
 """
+
+_NUMERIC_DTS = ", ".join(f"'{d}'" for d in V.NUMERIC_DATATYPES)
+_INTEGER_DTS = ", ".join(f"'{d}'" for d in V.INTEGER_DATATYPES)
+
+QUANTITY_VALUE_FAILURES_SQL = MERGED_TYPES_SQL + f"""
+, focus AS (SELECT DISTINCT x AS focus FROM types WHERE c = 'http://schema.org/QuantitativeValue')
+, v AS (
+  SELECT f.focus, g.o, g.o_kind, g.o_dt FROM focus f
+  JOIN g ON g.s = f.focus AND g.p = 'http://schema.org/value'
+)
+SELECT DISTINCT focus, o AS value, o_dt AS value_dt FROM v
+WHERE NOT coalesce(
+  o_kind = 'literal' AND o_dt IN ({_NUMERIC_DTS}) AND CASE
+    WHEN o_dt IN ({_INTEGER_DTS}) THEN regexp_matches(o, '^[+-]?[0-9]+$')
+    WHEN o_dt = 'http://www.w3.org/2001/XMLSchema#decimal' THEN regexp_matches(o, '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$')
+    ELSE regexp_matches(o, '^([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|[+-]?INF|NaN)$') END
+  AND TRY_CAST(o AS DOUBLE) > 0, false)
+"""
+
+INGREDIENT_NODE_FAILURES_SQL = MERGED_TYPES_SQL + """
+, focus AS (SELECT DISTINCT x AS focus FROM types WHERE c = 'https://ppp.example.org/Product')
+, v AS (
+  SELECT DISTINCT f.focus, g.o AS value, g.o_kind FROM focus f JOIN g ON g.s = f.focus AND g.p = 'https://ppp.example.org/ingredient'
+)
+, subs AS (SELECT DISTINCT x FROM types WHERE c = 'https://ppp.example.org/Substance')
+, good AS (
+  SELECT n.value FROM (SELECT DISTINCT value FROM v WHERE o_kind <> 'literal') n
+  JOIN g s ON s.s = n.value AND s.p = 'https://ppp.example.org/substance'
+  WHERE EXISTS (SELECT 1 FROM g sh WHERE sh.s = n.value AND sh.p = 'https://ppp.example.org/share')
+  GROUP BY n.value
+  HAVING count(DISTINCT (s.o, s.o_kind, s.o_dt, s.o_lang)) = 1
+     AND bool_and(s.o_kind <> 'literal' AND s.o IN (SELECT x FROM subs))
+)
+SELECT DISTINCT focus, value FROM v WHERE value NOT IN (SELECT value FROM good)
+"""

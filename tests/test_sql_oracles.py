@@ -134,6 +134,12 @@ LAST_CASES = [
     (register_jobs.indication_catalogue, register_jobs.INDICATION_CATALOGUE_SQL),
     (pattern_jobs.combined_codes_split, pattern_jobs.COMBINED_CODES_SPLIT_SQL),
     (pattern_jobs.hazard_vocabulary, pattern_jobs.HAZARD_VOCABULARY_SQL),
+    (validation_jobs.min_exclusive_check, validation_jobs.QUANTITY_VALUE_FAILURES_SQL),
+    (validation_jobs.node_shape_check, validation_jobs.INGREDIENT_NODE_FAILURES_SQL),
+    (pattern_jobs.construct_triples, pattern_jobs.CONSTRUCT_TRIPLES_SQL),
+    (export_jobs.column_rename, export_jobs.COLUMN_RENAME_SQL),
+    (catalogue_jobs.prefix_compact, catalogue_jobs.PREFIX_COMPACT_SQL),
+    (catalogue_jobs.prefix_expand, catalogue_jobs.PREFIX_EXPAND_SQL),
 ]
 
 
