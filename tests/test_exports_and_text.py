@@ -354,3 +354,32 @@ def test_code_export_quarantine_matches_a_python_reading(spark):
                             else "missing_code" if fl[4] in nulls else None)
     got = {(r[0], r[1]): r[2] for r in rows(export_jobs.code_export_quarantine(spark, d))}
     assert got == expected
+
+
+def test_normalize_process_and_diff_match_a_python_reading(spark):
+    from ontoloom.plans import release_jobs
+    d = data_dir("odd")
+    lines = _product_lines(d)
+    nulls = set(V.NULL_TOKENS)
+    good = [(f, n, dlv, fl) for f, n, _, dlv, fl in lines if len(fl) == 16]
+
+    exp_norm = {(f, n, col, raw, None if raw in nulls else raw)
+                for f, n, _, fl in good for col, raw in zip(V.PRODUCT_EXPORT_COLUMNS, fl)}
+    assert set(rows(export_jobs.null_token_normalize(spark, d))) == exp_norm
+
+    recode = {"product_type": {"A": "audio", "V": "video"}, "sale_permission": {"Y": "true", "N": "false"}}
+    exp_proc = set()
+    for f, n, _, fl in good:
+        vals = []
+        for raw_name, raw in zip(V.PRODUCT_EXPORT_COLUMNS, fl):
+            v = None if raw in nulls else raw
+            name = V.COLUMN_RENAMES[raw_name]
+            vals.append(recode.get(name, {}).get(v, v) if v is not None else None)
+        exp_proc.add((f, n, *vals))
+    assert set(rows(export_jobs.processed_export(spark, d).drop("delivery_id"))) == exp_proc
+
+    con = duckdb.connect()
+    before = set(con.execute(f"SELECT DISTINCT s, p, o, o_kind, o_dt, o_lang FROM '{d}/release_triples.parquet'").fetchall())
+    after = set(rows(export_jobs.export_to_product_graph(spark, d)))
+    expected = {t + ("added",) for t in after - before} | {t + ("removed",) for t in before - after}
+    assert set(rows(release_jobs.release_diff(spark, d))) == expected
