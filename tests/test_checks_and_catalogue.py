@@ -221,3 +221,55 @@ def test_stream_upsert_restarts_without_losing_or_doubling(spark, tmp_out):
     assert rows(run()) == partial
     deliver(stamps[-1], "part99")
     assert rows(run()) == expected
+
+
+def test_ingredient_trees_match_a_python_reading_up_to_blank_labels(spark):
+    import re as _re
+
+    import pyarrow.parquet as pq
+
+    from ontoloom.plans import register_jobs
+    d = data_dir("odd")
+    table = pq.read_table(f"{d}/register_records.parquet").to_pylist()
+    best = {}
+    for r in table:
+        k = (r["changed_at"], r["export_ts"])
+        if r["id"] not in best or k > best[r["id"]]:
+            best[r["id"]] = k
+    ws = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+    expected = set()
+    for r in table:
+        if (r["changed_at"], r["export_ts"]) != best[r["id"]]:
+            continue
+        product = V.PRODUCT + r["id"].strip(ws)
+        for pos, ing in enumerate(r["ingredients"]):
+            subs = tuple(sorted({V.SUBSTANCE + k for k in (ing["substance_keys"] or []) if k is not None}))
+            qty = []
+            for field, unit in (("in_percent", V.UNIT + "PERCENT"), ("in_gramm_per_litre", V.UNIT + "GM-PER-L")):
+                t = (ing[field] or "").strip(ws) if ing[field] is not None else None
+                if t is not None and _re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", t):
+                    qty.append((t, V.XSD_DECIMAL if "." in t else V.XSD_INTEGER, unit))
+            expected.add((product, pos, subs, tuple(sorted(qty))))
+    g = register_jobs.ingredient_tree_triples(spark, d).collect()
+    by_s = {}
+    for t in g:
+        by_s.setdefault(t.s, []).append(t)
+    got = set()
+    for t in g:
+        if t.p != V.PPP + "ingredient":
+            continue
+        node = by_s.get(t.o, [])
+        subs = tuple(sorted(x.o for x in node if x.p == V.PPP + "substance"))
+        qty = []
+        for x in node:
+            if x.p == V.PPP + "share":
+                q = {y.p: y for y in by_s[x.o]}
+                qty.append((q[V.SCHEMA_VALUE].o, q[V.SCHEMA_VALUE].o_dt, q[V.SCHEMA_UNITCODE].o))
+        got.add((t.s, t.o, subs, tuple(sorted(qty))))
+    # Blank labels are open: compare each product's ingredient contents as a multiset.
+    def contents(rows_):
+        out = {}
+        for prod, _, subs, qty in rows_:
+            out.setdefault(prod, []).append((subs, qty))
+        return {k: sorted(v) for k, v in out.items()}
+    assert contents(got) == contents(expected)
