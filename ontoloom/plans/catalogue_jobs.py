@@ -366,3 +366,43 @@ SELECT name, CASE split_part(name, ':', 1)
   END || substr(name, strpos(name, ':') + 1) AS iri
 FROM n
 """
+
+_OWL = "http://www.w3.org/2002/07/owl#"
+_PART_SQL = ",\n    ".join(
+    f"(SELECT '{part} ' || v FROM fv WHERE fv.s = n.node AND fv.p = '{_OWL}{part}')"
+    for part in ("onProperty", "cardinality", "minCardinality", "maxCardinality", "allValuesFrom", "someValuesFrom")
+)
+
+ANONYMOUS_CLASS_TEXT_SQL = f"""
+WITH li AS ({LIST_ITEMS_SQL}),
+lt AS (SELECT head, string_agg(item, ', ' ORDER BY pos) AS ltext FROM li GROUP BY head),
+g AS (SELECT DISTINCT s, p, o, o_kind, o_dt, o_lang FROM ontology_triples),
+nodes AS (
+  SELECT DISTINCT o AS node FROM g WHERE o_kind = 'bnode' AND p IN (
+    'http://www.w3.org/2000/01/rdf-schema#subClassOf', '{_OWL}equivalentClass', '{_OWL}disjointWith')
+),
+fv AS (SELECT s, p, min({_SQL_TEXT}) AS v FROM g WHERE starts_with(p, '{_OWL}') GROUP BY s, p),
+heads AS (
+  SELECT s AS node,
+    min(o) FILTER (WHERE p = '{_OWL}unionOf') AS hu,
+    min(o) FILTER (WHERE p = '{_OWL}oneOf') AS ho,
+    min(o) FILTER (WHERE p = '{_OWL}intersectionOf') AS hi
+  FROM g GROUP BY s
+),
+d AS (
+  SELECT n.node,
+    n.node IN (SELECT s FROM g WHERE p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type'
+               AND o = '{_OWL}Restriction') AS is_restr,
+    concat_ws('; ',
+    {_PART_SQL}) AS parts,
+    h.hu, h.ho, h.hi
+  FROM nodes n LEFT JOIN heads h ON h.node = n.node
+)
+SELECT d.node, CASE
+    WHEN is_restr THEN CASE WHEN parts <> '' THEN 'Restriction(' || parts || ')' ELSE 'Restriction' END
+    WHEN hu IS NOT NULL THEN 'unionOf(' || coalesce((SELECT ltext FROM lt WHERE lt.head = hu), '') || ')'
+    WHEN ho IS NOT NULL THEN 'oneOf(' || coalesce((SELECT ltext FROM lt WHERE lt.head = ho), '') || ')'
+    WHEN hi IS NOT NULL THEN 'intersectionOf(' || coalesce((SELECT ltext FROM lt WHERE lt.head = hi), '') || ')'
+    ELSE 'AnonymousClassExpression' END AS text
+FROM d
+"""

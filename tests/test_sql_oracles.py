@@ -140,6 +140,7 @@ LAST_CASES = [
     (export_jobs.column_rename, export_jobs.COLUMN_RENAME_SQL),
     (catalogue_jobs.prefix_compact, catalogue_jobs.PREFIX_COMPACT_SQL),
     (catalogue_jobs.prefix_expand, catalogue_jobs.PREFIX_EXPAND_SQL),
+    (catalogue_jobs.anonymous_class_text, catalogue_jobs.ANONYMOUS_CLASS_TEXT_SQL),
 ]
 
 
