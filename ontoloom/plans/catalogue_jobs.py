@@ -406,3 +406,76 @@ SELECT d.node, CASE
     ELSE 'AnonymousClassExpression' END AS text
 FROM d
 """
+
+_EXPR_PREDS = ["http://www.w3.org/2000/01/rdf-schema#subClassOf", _OWL + "disjointWith", _OWL + "equivalentClass"]
+
+NAMED_ANONYMOUS_SPLIT_SQL = f"""
+WITH a AS ({ANONYMOUS_CLASS_TEXT_SQL}),
+c AS ({SELECT_CLASSES_SQL}),
+preds(predicate) AS (VALUES {", ".join(f"('{p}')" for p in _EXPR_PREDS)}),
+g AS (SELECT DISTINCT s, p, o, o_kind, o_dt, o_lang FROM ontology_triples),
+f AS (
+  SELECT g.s, g.p, CASE WHEN g.o_kind <> 'bnode' THEN {_SQL_TEXT} END AS named,
+         CASE WHEN g.o_kind = 'bnode' THEN a.text END AS anon
+  FROM g LEFT JOIN a ON a.node = g.o WHERE g.p IN (SELECT predicate FROM preds)
+),
+agg AS (
+  SELECT s, p, string_agg(DISTINCT named, {_SEP} ORDER BY named) AS named,
+         string_agg(DISTINCT anon, {_SEP} ORDER BY anon) AS anonymous
+  FROM f GROUP BY s, p
+)
+SELECT c.class_iri, preds.predicate, coalesce(agg.named, '') AS named, coalesce(agg.anonymous, '') AS anonymous
+FROM c CROSS JOIN preds LEFT JOIN agg ON agg.s = c.class_iri AND agg.p = preds.predicate
+"""
+
+
+def _pivot_sql(prefix: str, predicate: str) -> str:
+    cols = []
+    for lang in ["de", "en", "fr", "it", None]:
+        cond = "o_kind = 'literal' AND " + (f"lower(o_lang) = '{lang}'" if lang else "o_lang = ''")
+        cols.append(f"coalesce(string_agg(DISTINCT t, {_SEP} ORDER BY t) FILTER "
+                    f"(WHERE p = '{predicate}' AND {cond} AND t <> ''), '') AS {prefix}_{lang or 'nolang'}")
+    return ",\n  ".join(cols)
+
+
+_RDFS = "http://www.w3.org/2000/01/rdf-schema#"
+_SKOS = "http://www.w3.org/2004/02/skos/core#"
+
+
+def _joined_sql(name: str, predicate: str, column: str) -> str:
+    return f"coalesce(string_agg(DISTINCT {column}, {_SEP} ORDER BY {column}) FILTER (WHERE p = '{predicate}'), '') AS {name}"
+
+
+CLASS_CATALOGUE_SQL = f"""
+WITH a AS ({ANONYMOUS_CLASS_TEXT_SQL}),
+w AS (SELECT DISTINCT s, p, o, o_kind, o_dt, o_lang FROM ontology_triples WHERE graph = 'https://ppp.example.org/graph/workshop'),
+c AS (
+  SELECT DISTINCT s AS class_iri FROM w
+  WHERE p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' AND o = '{_OWL}Class'
+    AND NOT starts_with(s, '_:') AND starts_with(s, 'https://ws-model.example.org/def/')
+),
+f AS (
+  SELECT w.s, w.p, w.o_kind, w.o_lang, {_SQL_TEXT} AS t,
+         CASE WHEN w.o_kind <> 'bnode' THEN {_SQL_TEXT} END AS named,
+         CASE WHEN w.o_kind = 'bnode' THEN a.text END AS anon
+  FROM w LEFT JOIN a ON a.node = w.o WHERE w.s IN (SELECT class_iri FROM c)
+),
+agg AS (
+  SELECT s,
+  {_pivot_sql("label", _RDFS + "label")},
+  {_pivot_sql("comment", _RDFS + "comment")},
+  {_pivot_sql("scopeNote", _SKOS + "scopeNote")},
+  {_joined_sql("seeAlso", _RDFS + "seeAlso", "t")},
+  {_joined_sql("isDefinedBy", _RDFS + "isDefinedBy", "t")},
+  {_joined_sql("subClassOf_named", _RDFS + "subClassOf", "named")},
+  {_joined_sql("subClassOf_anonymous", _RDFS + "subClassOf", "anon")},
+  {_joined_sql("disjointWith_named", _OWL + "disjointWith", "named")},
+  {_joined_sql("disjointWith_anonymous", _OWL + "disjointWith", "anon")},
+  {_joined_sql("equivalentClass_named", _OWL + "equivalentClass", "named")},
+  {_joined_sql("equivalentClass_anonymous", _OWL + "equivalentClass", "anon")},
+  {_pivot_sql("altLabel", _SKOS + "altLabel")},
+  {_pivot_sql("definition", _SKOS + "definition")}
+  FROM f GROUP BY s
+)
+SELECT c.class_iri, agg.* EXCLUDE (s) FROM c LEFT JOIN agg ON agg.s = c.class_iri
+"""

@@ -141,6 +141,7 @@ LAST_CASES = [
     (catalogue_jobs.prefix_compact, catalogue_jobs.PREFIX_COMPACT_SQL),
     (catalogue_jobs.prefix_expand, catalogue_jobs.PREFIX_EXPAND_SQL),
     (catalogue_jobs.anonymous_class_text, catalogue_jobs.ANONYMOUS_CLASS_TEXT_SQL),
+    (catalogue_jobs.named_anonymous_split, catalogue_jobs.NAMED_ANONYMOUS_SPLIT_SQL),
 ]
 
 
@@ -152,3 +153,11 @@ def test_extraction_and_register_tables_match_sql(spark, query, sql):
                  key=lambda t: tuple((x is None, x) for x in t))
     got = sorted(got, key=lambda t: tuple((x is None, x) for x in t))
     assert got == exp
+
+
+def test_class_catalogue_matches_sql_cell_by_cell(spark):
+    folder = data_dir("odd")
+    got = [tuple(r) for r in catalogue_jobs.class_catalogue(spark, folder).collect()]
+    exp = sorted(tuple("" if v is None else v for v in r)
+                 for r in _duck(folder).execute(catalogue_jobs.CLASS_CATALOGUE_SQL).fetchall())
+    assert got == exp
