@@ -283,3 +283,41 @@ WITH g AS ({_GRAPH_SQL}
 SELECT (SELECT count(*) FROM g) AS n_before, (SELECT count(*) FROM cand) AS n_candidates,
        (SELECT count(*) FROM added) AS n_added, (SELECT count(*) FROM g) + (SELECT count(*) FROM added) AS n_after
 """
+
+RULE_SEQUENCE_SQL = f"""
+WITH RECURSIVE b AS ({_GRAPH_SQL}
+), ax AS (
+  SELECT DISTINCT s AS prop, o AS inv FROM b WHERE p = 'http://www.w3.org/2002/07/owl#inverseOf' AND o_kind <> 'literal'
+), inv AS (
+  SELECT DISTINCT b.o AS s, ax.inv AS p, b.s AS o,
+         CASE WHEN starts_with(b.s, '_:') THEN 'bnode' ELSE 'iri' END AS o_kind, '' AS o_dt, '' AS o_lang
+  FROM b JOIN ax ON b.p = ax.prop WHERE b.o_kind <> 'literal'
+), added1 AS (SELECT * FROM inv EXCEPT SELECT * FROM b
+), g1 AS (SELECT * FROM b UNION SELECT * FROM inv
+), names AS (SELECT * FROM g1 WHERE p = 'http://schema.org/name'
+), moved AS (
+  SELECT * FROM g1 WHERE p = 'http://schema.org/description'
+    AND (s IN (SELECT s FROM names) OR NOT EXISTS (SELECT 1 FROM names))
+), del AS (SELECT * FROM names UNION SELECT * FROM moved
+), ins AS (
+  SELECT s, CASE WHEN p = 'http://schema.org/name' THEN 'http://www.w3.org/2000/01/rdf-schema#label'
+                 ELSE 'http://www.w3.org/2000/01/rdf-schema#comment' END AS p, o, o_kind, o_dt, o_lang FROM del
+), removed2 AS (SELECT * FROM del EXCEPT SELECT * FROM ins
+), added2 AS (SELECT * FROM ins EXCEPT SELECT * FROM g1
+), g2 AS ((SELECT * FROM g1 EXCEPT SELECT * FROM removed2) UNION SELECT * FROM ins
+), edges AS (
+  SELECT DISTINCT s AS a, o AS c FROM g2
+  WHERE p = 'http://www.w3.org/2000/01/rdf-schema#subClassOf' AND o_kind <> 'literal'
+), clo(a, c) AS (
+  SELECT a, c FROM edges UNION SELECT clo.a, edges.c FROM clo JOIN edges ON clo.c = edges.a
+), inferred AS (
+  SELECT DISTINCT g2.s, g2.p, clo.c AS o, CASE WHEN starts_with(clo.c, '_:') THEN 'bnode' ELSE 'iri' END AS o_kind,
+         '' AS o_dt, '' AS o_lang
+  FROM g2 JOIN clo ON g2.o = clo.a
+  WHERE g2.p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' AND g2.o_kind <> 'literal'
+), added3 AS (SELECT * FROM inferred EXCEPT SELECT * FROM g2
+)
+SELECT 1 AS position, 'inverse' AS rule, (SELECT count(*) FROM added1) AS added, 0 AS removed
+UNION ALL SELECT 2, 'schema_to_rdfs', (SELECT count(*) FROM added2), (SELECT count(*) FROM removed2)
+UNION ALL SELECT 3, 'subclass', (SELECT count(*) FROM added3), 0
+"""

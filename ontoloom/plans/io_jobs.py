@@ -70,3 +70,20 @@ SELECT s, p, o, o_kind, o_dt, o_lang, row_number() OVER (ORDER BY s, p, o, o_kin
 def blank_node_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each blank node with the smallest label of its linked group."""
     return rdf_text.blank_node_groups(merged_graph(spark, data_dir))
+
+
+BLANK_NODE_GROUPS_SQL = """
+WITH RECURSIVE g AS (
+  SELECT DISTINCT s, p, o, o_kind FROM (
+    SELECT s, p, o, o_kind FROM ontology_triples UNION ALL SELECT s, p, o, o_kind FROM release_triples)
+), nodes AS (
+  SELECT s AS n FROM g WHERE starts_with(s, '_:') UNION SELECT o FROM g WHERE o_kind = 'bnode'
+), links AS (
+  SELECT s AS a, o AS b FROM g WHERE starts_with(s, '_:') AND o_kind = 'bnode' AND s <> o
+  UNION SELECT o, s FROM g WHERE starts_with(s, '_:') AND o_kind = 'bnode' AND s <> o
+), reach(a, b) AS (
+  SELECT a, b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b
+), low AS (SELECT a, min(b) AS m FROM reach GROUP BY a)
+SELECT n AS node, CASE WHEN low.m IS NOT NULL AND low.m < n THEN low.m ELSE n END AS grp
+FROM nodes LEFT JOIN low ON low.a = nodes.n
+"""

@@ -142,6 +142,9 @@ LAST_CASES = [
     (catalogue_jobs.prefix_expand, catalogue_jobs.PREFIX_EXPAND_SQL),
     (catalogue_jobs.anonymous_class_text, catalogue_jobs.ANONYMOUS_CLASS_TEXT_SQL),
     (catalogue_jobs.named_anonymous_split, catalogue_jobs.NAMED_ANONYMOUS_SPLIT_SQL),
+    (release_jobs.ontology_view_build, release_jobs.ONTOLOGY_VIEW_SQL),
+    (inference_jobs.rule_sequence, inference_jobs.RULE_SEQUENCE_SQL),
+    (io_jobs.blank_node_groups, io_jobs.BLANK_NODE_GROUPS_SQL),
 ]
 
 
