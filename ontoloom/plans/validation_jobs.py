@@ -357,3 +357,48 @@ INGREDIENT_NODE_FAILURES_SQL = MERGED_TYPES_SQL + """
 )
 SELECT DISTINCT focus, value FROM v WHERE value NOT IN (SELECT value FROM good)
 """
+
+_SH = "http://www.w3.org/ns/shacl#"
+# White space that literal texts are stripped of (the str.isspace() set).
+_SQL_WS = r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+CONSTRAINT_TABLE_SQL = f"""
+WITH RECURSIVE sh AS (
+  SELECT DISTINCT s, p, o, o_kind, o_dt, o_lang FROM ontology_triples WHERE graph = 'https://ppp.example.org/graph/shapes'
+), heads AS (
+  SELECT DISTINCT o AS head FROM sh WHERE p IN ('{_SH}in', '{_SH}languageIn') AND o_kind <> 'literal'
+), cells AS (
+  SELECT s AS cell,
+         min(CASE WHEN o_kind = 'literal' THEN regexp_replace(o, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g') ELSE o END)
+           FILTER (WHERE p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#first') AS item,
+         min(o) FILTER (WHERE p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#rest' AND o_kind <> 'literal') AS nxt
+  FROM sh WHERE p IN ('http://www.w3.org/1999/02/22-rdf-syntax-ns#first', 'http://www.w3.org/1999/02/22-rdf-syntax-ns#rest')
+  GROUP BY s HAVING count(*) FILTER (WHERE p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#first') > 0
+), walk(head, pos, cell) AS (
+  SELECT head, 0, head FROM heads
+  UNION ALL
+  SELECT w.head, w.pos + 1, c.nxt FROM walk w JOIN cells c ON c.cell = w.cell
+  WHERE c.nxt IS NOT NULL AND c.nxt <> 'http://www.w3.org/1999/02/22-rdf-syntax-ns#nil'
+    AND w.pos < (SELECT count(*) FROM cells)
+), lt AS (
+  SELECT w.head, string_agg(c.item, ', ' ORDER BY w.pos) AS ltext FROM walk w JOIN cells c ON c.cell = w.cell GROUP BY w.head
+), props AS (SELECT s AS shape, o AS ps FROM sh WHERE p = '{_SH}property'
+), targets AS (SELECT s AS shape, string_agg(o, ', ' ORDER BY o) AS targets FROM sh WHERE p = '{_SH}targetClass' GROUP BY s
+), paths AS (SELECT s AS ps, o AS path FROM sh WHERE p = '{_SH}path'
+), msgs AS (SELECT s AS ps, min(o) AS message FROM sh WHERE p = '{_SH}message' GROUP BY s
+), params AS (
+  SELECT s AS ps, substr(p, {len(_SH) + 1}) AS component, o AS param FROM sh
+  WHERE starts_with(p, '{_SH}') AND p NOT IN ('{_SH}path', '{_SH}message', '{_SH}name')
+), sub AS (
+  SELECT sh.s AS sub, string_agg(substr(sh.p, {len(_SH) + 1}) || '=' || coalesce(lt.ltext, sh.o), '; '
+                                 ORDER BY substr(sh.p, {len(_SH) + 1}) || '=' || coalesce(lt.ltext, sh.o)) AS subtext
+  FROM sh LEFT JOIN lt ON lt.head = sh.o WHERE starts_with(sh.p, '{_SH}') GROUP BY sh.s
+)
+SELECT pr.shape, coalesce(t.targets, '') AS targets, pa.path, prm.component,
+  CASE WHEN lt.ltext IS NOT NULL THEN lt.ltext WHEN prm.component = 'qualifiedValueShape' THEN sub.subtext
+       ELSE prm.param END AS parameter,
+  coalesce(m.message, '') AS message
+FROM params prm JOIN props pr ON pr.ps = prm.ps
+LEFT JOIN paths pa ON pa.ps = prm.ps LEFT JOIN msgs m ON m.ps = prm.ps LEFT JOIN targets t ON t.shape = pr.shape
+LEFT JOIN lt ON lt.head = prm.param LEFT JOIN sub ON sub.sub = prm.param
+"""

@@ -145,6 +145,7 @@ LAST_CASES = [
     (release_jobs.ontology_view_build, release_jobs.ONTOLOGY_VIEW_SQL),
     (inference_jobs.rule_sequence, inference_jobs.RULE_SEQUENCE_SQL),
     (io_jobs.blank_node_groups, io_jobs.BLANK_NODE_GROUPS_SQL),
+    (validation_jobs.constraint_table, validation_jobs.CONSTRAINT_TABLE_SQL),
 ]
 
 
