@@ -19,6 +19,9 @@ WS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
+# The same white-space set for DuckDB's regular expressions in reference SQL.
+WS_SQL = r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import vocab as V
-from ..functions.terms import compact_iri, expand_name, join_distinct, strip_text, term_text
+from ..functions.terms import WS_SQL, compact_iri, expand_name, join_distinct, strip_text, term_text
 from ..operators import catalogue as C
 from ..operators.closure import list_items as unroll_lists
 from ..operators.ordering import global_rank
@@ -158,7 +158,7 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the catalogue and report jobs.
-_SQL_WS = r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_SQL_WS = WS_SQL
 _SQL_TEXT = f"CASE WHEN o_kind = 'literal' THEN regexp_replace(o, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g') ELSE o END"
 
 SELECT_CLASSES_SQL = """

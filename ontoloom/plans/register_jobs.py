@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import vocab as V
-from ..functions.terms import TRIPLE_COLUMNS, join_distinct, mint_iri, strip_text
+from ..functions.terms import TRIPLE_COLUMNS, WS_SQL, join_distinct, mint_iri, strip_text
 from ..operators import register as R
 from ..operators.closure import transitive_closure
 from ..operators.mapping import blank_node, decimal_literal, emit, iso_date, lang_triple, link_triple, triple, typed_triple
@@ -30,8 +30,7 @@ def iri_mint(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.select("id", mint_iri(V.PRODUCT, "id").alias("iri"))
 
 
-# White space that the product key is stripped of (the str.isspace() set).
-_SQL_WS = r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_SQL_WS = WS_SQL
 
 IRI_MINT_SQL = f"""
 SELECT DISTINCT id,

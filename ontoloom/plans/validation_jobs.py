@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import vocab as V
-from ..functions.terms import anchored, lang_matches
+from ..functions.terms import WS_SQL, anchored, lang_matches
 from ..operators import inference, validation as VAL
 from ..sources.tables import merged_graph, triples
 
@@ -359,8 +359,7 @@ SELECT DISTINCT focus, value FROM v WHERE value NOT IN (SELECT value FROM good)
 """
 
 _SH = "http://www.w3.org/ns/shacl#"
-# White space that literal texts are stripped of (the str.isspace() set).
-_SQL_WS = r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_SQL_WS = WS_SQL
 
 CONSTRAINT_TABLE_SQL = f"""
 WITH RECURSIVE sh AS (
