@@ -187,8 +187,16 @@ def node_references(shapes: DataFrame) -> DataFrame:
 
 
 def check_acyclic(shapes: DataFrame) -> None:
-    """Raise when a shape reaches itself through sh:node references."""
-    clo = transitive_closure(node_references(shapes).select(F.col("shape").alias("start"), F.col("ref").alias("end")))
+    """Raise when a shape reaches itself through sh:node references.
+
+    References to shapes that are not defined end every path, so only
+    references between defined shapes are followed.
+    """
+    defined = shapes.select(F.col("s").alias("ref")).distinct()
+    refs = node_references(shapes).join(defined, "ref", "left_semi")
+    if refs.isEmpty():
+        return
+    clo = transitive_closure(refs.select(F.col("shape").alias("start"), F.col("ref").alias("end")))
     if not clo.where(F.col("start") == F.col("end")).isEmpty():
         raise ValueError("shapes reference each other in a cycle through sh:node")
 
