@@ -383,3 +383,15 @@ def test_normalize_process_and_diff_match_a_python_reading(spark):
     after = set(rows(export_jobs.export_to_product_graph(spark, d)))
     expected = {t + ("added",) for t in after - before} | {t + ("removed",) for t in before - after}
     assert set(rows(release_jobs.release_diff(spark, d))) == expected
+
+
+def test_turtle_export_is_repeatable(spark, tmp_out):
+    g = merged_graph(spark, data_dir("sf0.001"))
+    contents = []
+    for run in ("a", "b"):
+        rdf_text.write_turtle(g, f"{tmp_out}/{run}", rows_per_file=1500)
+        files = rdf_text.turtle_part_files(f"{tmp_out}/{run}")
+        contents.append({f.split("/")[-2]: open(f, encoding="utf-8").read() for f in files})
+    assert contents[0] == contents[1] and len(contents[0]) >= 2
+    first = next(iter(contents[0].values())).splitlines()
+    assert first[0].startswith("@prefix") and any(" ;" in ln for ln in first) and any(" a " in ln for ln in first)
