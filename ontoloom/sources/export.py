@@ -85,12 +85,13 @@ def product_record_schema() -> T.StructType:
 
 
 def product_columns(lines: DataFrame, tokens: bool = True) -> DataFrame:
-    """Named string columns of 16-field product lines, null tokens applied."""
+    """Columns of 16-field product lines by the explicit all-string schema, null tokens applied."""
+    schema = product_record_schema()
     cols = []
-    for i, name in enumerate(V.PRODUCT_EXPORT_COLUMNS):
+    for i, field in enumerate(schema.fields):
         v = F.get(F.col("fields"), i)
-        cols.append((null_tokens(v) if tokens else v).cast("string").alias(name))
-    return lines.where(F.col("n_fields") == len(V.PRODUCT_EXPORT_COLUMNS)).select("*", *cols)
+        cols.append((null_tokens(v) if tokens else v).cast(field.dataType).alias(field.name))
+    return lines.where(F.col("n_fields") == len(schema.fields)).select("*", *cols)
 
 
 def quarantine_rows(lines: DataFrame) -> DataFrame:
