@@ -78,8 +78,10 @@ def infer_types(g: DataFrame, closure: DataFrame | None = None) -> DataFrame:
         F.lit("").alias("o_dt"),
         F.lit("").alias("o_lang"),
     )
-    existing = g.where(F.col("p") == V.RDF_TYPE)
-    return _new_only(existing, inferred)
+    # Inferred and stated non-literal types share p, o_dt and o_lang, so the
+    # anti-join needs only (s, o, o_kind) as its key.
+    existing = g.where((F.col("p") == V.RDF_TYPE) & (F.col("o_kind") != "literal")).select("s", "o", "o_kind")
+    return inferred.distinct().join(existing, ["s", "o", "o_kind"], "left_anti").select(*TRIPLE_COLUMNS)
 
 
 def type_rule(g: DataFrame):
