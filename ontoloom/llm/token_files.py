@@ -17,6 +17,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,26 +57,35 @@ class TextEncoder:
             split.get("add_prefix_space") or parts.get("normalizer") or parts["model"].get("dropout"))
         self.whole = re.compile("|".join([r"\s\s", *(re.escape(t["content"]) for t in parts.get("added_tokens", []))]))
         self.known: dict[str, bytes] = {}
+        self.known_first: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        new = [w for w in words if w not in known]
+        known.update(zip(new, self._ids([before + w for w in new])))
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; none for a null."""
-        words: list[list[str] | None] = []
-        for text in texts:
-            first, *rest = (text or "").split(" ")
-            words.append([first, *[" " + w for w in rest]] if self.by_word and not self.whole.search(text or "") else None)
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list(dict.fromkeys(w for ws in words if ws for w in ws if w not in self.known))
-        self.known.update(zip(new, self._ids(new)))
+        texts = [t or "" for t in texts]
+        words = [t.split(" ") if self.by_word and not self.whole.search(t) else None for t in texts]
+        self._learn(self.known_first, {w[0] for w in words if w}, "")
+        self._learn(self.known, set().union(*(w[1:] for w in words if w)), " ")
         return [
-            np.frombuffer(b"".join(map(self.known.__getitem__, ws)) if ws else self._ids([text or ""])[0], "<u4")
-            for text, ws in zip(texts, words)
+            np.frombuffer(self.known_first[w[0]] + b"".join(map(self.known.__getitem__, w[1:])) if w else self._ids([t])[0], "<u4")
+            for t, w in zip(texts, words)
         ]
 
 
+@cache
+def shared_encoder(definition: str) -> TextEncoder:
+    """One encoder per Python process, so that later tasks know the words of earlier ones."""
+    return TextEncoder(definition)
+
+
 def write_file(folder: str, name: str, ids: list[int | None], documents: list[np.ndarray], block_tokens: int) -> int:
     """Write one file of whole documents and return its number of tokens."""
     tokens = np.concatenate([*documents, np.zeros(0, np.uint32)])
@@ -140,7 +150,7 @@ def write_tokens(documents: DataFrame, tokenizer: str, folder: str, file_tokens:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, size = TaskContext.get().partitionId(), 0, 0
-        encoder, end = TextEncoder(shared.value), np.array([END_ID], np.uint32)
+        encoder, end = shared_encoder(shared.value), np.array([END_ID], np.uint32)
         ids, tokens = [], []
 
         def flush() -> pa.RecordBatch:
@@ -194,4 +204,4 @@ def read_tokens(manifest: DataFrame, folder: str, with_ids: bool = True) -> Data
                     yield as_batch(rows)
 
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint" + ", ids array<bigint>" * with_ids
-    return files.repartition("name").mapInArrow(read, schema)
+    return files.repartition(max(1, manifest.count())).mapInArrow(read, schema)  # a task for each file
