@@ -23,8 +23,8 @@ from .shared_files import new_file, read_file, write_with_manifest
 from .sharding import balanced_shards
 
 LEAST_SHARED_BYTES = 100
-SHARD_BYTES = 4 << 30
-FILE_BYTES = 1 << 30
+SHARD_BYTES = 128 << 20
+FILE_BYTES = 64 << 20
 MANIFEST = "shard int, number int, name string, records bigint, bytes bigint, sha256 string"
 RECORD = {"page_id": pa.int64(), "url": pa.string(), "payload_bytes": pa.int64(), "payload_digest": pa.string(),
           "record_type": pa.string(), "refers_to": pa.int64()}
@@ -123,7 +123,7 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
                 pa.schema([("shard", pa.int32()), ("number", pa.int32()), ("name", pa.string()), ("records", pa.int64()),
                            ("bytes", pa.int64()), ("sha256", pa.string())]))
 
-    records = records.withColumn("shard", shard_of("key")).repartition("shard").sortWithinPartitions("shard", "key", "url")
+    records = records.withColumn("shard", shard_of("key")).repartition(shards, "shard").sortWithinPartitions("shard", "key", "url")
     return write_with_manifest(records, folder, write, MANIFEST)
 
 
@@ -172,4 +172,4 @@ def read_archives(manifest: DataFrame, folder: str, with_payload: bool = True) -
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     columns = "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
-    return manifest.select("name").repartition("name").mapInArrow(read, columns + ", payload binary" * with_payload)
+    return manifest.select("name").repartition(max(1, manifest.count())).mapInArrow(read, columns + ", payload binary" * with_payload)
