@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .running import running_totals
+from .running import running_totals, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 UNIT = ["source", "doc_id", "text_hash"]
@@ -101,7 +101,7 @@ def mixed_words(documents: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), max_
     Sources are weighted by `cycle` in turn. The budget is the number of words
     that there are, and no document is taken more than `max_passes` times.
     """
-    rows = sized(documents)
+    rows = stored(sized(documents), "sizes")
     sizes = source_sizes(rows)
     weights, budget = cycled_weights(list(sizes), cycle), sum(sizes.values())
     targets = mix_targets(sizes, weights, budget, max_passes)
@@ -117,7 +117,7 @@ def mixed_documents(documents: DataFrame, cycle: tuple[float, ...] = (5, 2, 1),
 
     The budget is the number of words that there are. Columns stay as they are.
     """
-    rows = sized(documents)
+    rows = stored(sized(documents), "sizes")
     sizes = source_sizes(rows)
     copies = mix_copies(rows, sizes, cycled_weights(list(sizes), cycle), sum(sizes.values()), max_passes)
     found = _with_copies(documents, F.xxhash64(documents["text"]), copies, "inner")

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.sizing import broadcast_if_small
-from ..session import scratch_path
-from .textarrays import NON_SPACE, Texts, find_words, mix, pack, per_group, slices
+from .running import stored
+from .textarrays import NON_SPACE, Texts, find_words, mix, pack, per_group, repeated, slices
 
 GRAM_BYTES = 4
 BUCKET_BITS = 20
@@ -43,15 +43,6 @@ def gram_buckets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return buckets[inside], before[np.minimum(np.append(texts.start - 1, len(buckets)), len(buckets))]
 
 
-def repeated(keys: np.ndarray) -> np.ndarray:
-    """Mask of the keys that occur more than once."""
-    ordered = np.sort(keys)
-    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    if not len(twice):
-        return np.zeros(len(keys), bool)
-    return twice[np.minimum(np.searchsorted(twice, keys), len(twice) - 1)] == keys
-
-
 def base_counts(texts: Texts) -> dict[str, np.ndarray]:
     """Words, characters, symbols and repetitions of each text; see `quality_scores`."""
     words = find_words(texts, NON_SPACE)
@@ -159,9 +150,8 @@ def quality_scores(documents: DataFrame, trusted_ids: DataFrame, tolerance: floa
     def measures(texts: pa.Array) -> pa.Array:
         return measure(texts, ratio.value)
 
-    path = scratch_path(spark, "quality")
-    marked.select("doc_id", "trusted", measures("text").alias("m")).select("doc_id", "trusted", "m.*").write.parquet(path)
-    scored = spark.read.parquet(path).withColumn(
+    measured = marked.select("doc_id", "trusted", measures("text").alias("m")).select("doc_id", "trusted", "m.*")
+    scored = stored(measured, "quality").withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     )
     typical = scored.where("trusted and not base_failed").agg(F.mean("llr").alias("mean"), F.stddev_pop("llr").alias("sd")).first()

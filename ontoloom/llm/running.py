@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from ..session import scratch_path
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared scratch folder and read it back, so that later steps don't compute it again."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def running_totals(rows: DataFrame, order_by: list[str], totals: dict[str, str]) -> DataFrame:
     """Add to each row the sums over all rows before it.
 
@@ -18,15 +25,8 @@ def running_totals(rows: DataFrame, order_by: list[str], totals: dict[str, str])
     partition then adds up its own rows, and the partitions' totals (one row
     per partition) give where each begins. An empty table gives no rows.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "ordered")
-    (
-        rows.withColumn("_read", F.monotonically_increasing_id())
-        .repartitionByRange(*order_by, "_read")
-        .withColumn("_part", F.spark_partition_id())
-        .write.parquet(path)
-    )
-    ordered = spark.read.parquet(path)
+    dealt = rows.withColumn("_read", F.monotonically_increasing_id()).repartitionByRange(*order_by, "_read")
+    ordered = stored(dealt.withColumn("_part", F.spark_partition_id()), "ordered")
     earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy("_part").orderBy(*order_by, "_read").rowsBetween(Window.unboundedPreceding, -1)
     parts = ordered.groupBy("_part").agg(*[F.sum(c).alias(f"_{n}") for n, c in totals.items()])

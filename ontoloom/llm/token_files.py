@@ -100,7 +100,7 @@ def write_file(folder: str, name: str, ids: list[int | None], documents: list[np
         for begin in range(0, len(tokens), block_tokens):
             block = tokens[begin : begin + block_tokens]
             data = encode(block, table)
-            blocks.append({"at": at, "bytes": len(data), "first_token": begin, "tokens": len(block), "crc32": zlib.crc32(block)})
+            blocks.append({"at": at, "bytes": len(data), "first_token": begin, "tokens": len(block), "crc32": zlib.crc32(data)})
             at += len(data)
             out.write(data)
         index = json.dumps({"bits": table.bits, "blocks": blocks, "sizes": {n: len(a) for n, a in arrays.items()}}).encode()
@@ -130,9 +130,10 @@ def read_documents(folder: str, name: str) -> Iterator[tuple[int | None, np.ndar
             ready = ready[length:]
             while missing > 0:
                 b = next(blocks)
-                block = decode(file.read_at(b["bytes"], b["at"]), b["tokens"], table, slots)
-                if zlib.crc32(block) != b["crc32"]:
+                data = file.read_at(b["bytes"], b["at"])
+                if zlib.crc32(data) != b["crc32"]:
                     raise ValueError(f"block at byte {b['at']} of {name} is damaged")
+                block = decode(data, b["tokens"], table, slots)
                 parts.append(block[:missing])
                 ready, missing = block[missing:], missing - len(block)
             yield None if null else doc_id, np.concatenate(parts)
