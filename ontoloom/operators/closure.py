@@ -4,12 +4,12 @@ RDF list unrolling.
 Each is a driver-side loop of DataFrame joins over a frontier. Every round is
 written to the shared checkpoint folder, so lineage stays short and a lost
 executor recomputes one round, not the whole history. Loops stop when the
-frontier is empty and raise at an iteration cap instead of returning a
-partial result.
+frontier is empty.
 """
 
 from __future__ import annotations
 
+import sys
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,8 @@ from ..functions.terms import term_text
 from ..session import cut_lineage
 from .sizing import BROADCAST_MAX_ROWS, broadcast_if_small
 
-MAX_ROUNDS = 10_000
+#: Every loop ends by itself on finite data; callers may set a lower limit.
+MAX_ROUNDS = sys.maxsize
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -131,7 +132,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = M
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
-def list_items(g: DataFrame, heads: DataFrame, max_rounds: int = MAX_ROUNDS, terms: bool = False) -> DataFrame:
+def list_items(g: DataFrame, heads: DataFrame, terms: bool = False) -> DataFrame:
     """Unroll RDF lists into (head, pos, item) rows, all lists at once.
 
     Cell k gives the text of its smallest rdf:first object; the next cell is
@@ -154,24 +155,28 @@ def list_items(g: DataFrame, heads: DataFrame, max_rounds: int = MAX_ROUNDS, ter
         )
         .where(F.col("it").isNotNull())
     )
-    frontier = cut_lineage(heads.select(F.col("head"), F.col("head").alias("cell"), F.lit(0).alias("pos")).distinct())
-    visited = [frontier.select("head", "cell")]
-    out = []
-    for _ in range(max_rounds):
-        step = cut_lineage(frontier.where(F.col("cell") != V.RDF_NIL).join(cells, "cell"))
-        out.append(step.select("head", "pos", "it"))
-        frontier = cut_lineage(
-            step.where(F.col("nxt").isNotNull() & (F.col("nxt") != V.RDF_NIL))
-            .select("head", F.col("nxt").alias("cell"), (F.col("pos") + 1).alias("pos"))
-        )
-        if frontier.isEmpty():
-            res = _union_all(out)
-            cols = [F.col("head"), F.col("pos").cast("int").alias("pos"), F.col("it.text").alias("item")]
-            if terms:
-                cols += [F.col("it.o").alias("item_o"), F.col("it.kind").alias("item_kind"),
-                         F.col("it.dt").alias("item_dt"), F.col("it.lang").alias("item_lang")]
-            return res.select(*cols)
-        if not frontier.join(_union_all(visited), ["head", "cell"], "left_semi").isEmpty():
+    n_cells = cells.count()
+    ids = cells.select("cell")
+    found = cut_lineage(
+        heads.select("head", F.col("head").alias("cell"), F.lit(0).cast("long").alias("pos")).distinct().join(ids, "cell", "left_semi")
+    )
+    jump = cut_lineage(
+        cells.where(F.col("nxt").isNotNull() & (F.col("nxt") != V.RDF_NIL)).select("cell", "nxt")
+        .join(ids.select(F.col("cell").alias("nxt")), "nxt", "left_semi").select("cell", "nxt")
+    )
+    length = 1
+    while True:
+        ahead = cut_lineage(found.join(jump, "cell").select("head", F.col("nxt").alias("cell"), (F.col("pos") + length).alias("pos")))
+        if ahead.isEmpty():
+            break
+        if length > n_cells:  # more places than cells: some cell came twice
             raise ValueError("an RDF list returns to an earlier cell")
-        visited.append(frontier.select("head", "cell"))
-    raise RuntimeError(f"list unrolling did not end in {max_rounds} rounds")
+        found = found.unionByName(ahead)
+        length *= 2
+        jump = cut_lineage(jump.join(jump.select(F.col("cell").alias("nxt"), F.col("nxt").alias("far")), "nxt").select("cell", F.col("far").alias("nxt")))
+    res = found.join(cells.select("cell", "it"), "cell")
+    cols = [F.col("head"), F.col("pos").cast("int").alias("pos"), F.col("it.text").alias("item")]
+    if terms:
+        cols += [F.col("it.o").alias("item_o"), F.col("it.kind").alias("item_kind"),
+                 F.col("it.dt").alias("item_dt"), F.col("it.lang").alias("item_lang")]
+    return res.select(*cols)

@@ -85,8 +85,9 @@ def numeric_value(o: Column, kind: Column, dt: Column) -> Column:
 
 
 def numeric_above(o: Column, kind: Column, dt: Column, bound: Column) -> Column:
-    """True only for numeric literals strictly greater than the bound; null counts as false."""
-    return F.coalesce(numeric_value(o, kind, dt) > bound.try_cast("double"), F.lit(False))
+    """True only for numeric literals strictly greater than the bound; null and NaN count as false."""
+    number = numeric_value(o, kind, dt)
+    return F.coalesce((number > bound.try_cast("double")) & ~F.isnan(number), F.lit(False))
 
 
 # ---------------------------------------------------------------------------

@@ -98,7 +98,7 @@ def product_hazard_labels(spark: SparkSession, data_dir: str) -> DataFrame:
                       *[F.coalesce(F.col(f"name_{lg}"), F.lit("")).alias(f"name_{lg}") for lg in V.CATALOGUE_LANGUAGES])
 
 
-def predicate_statistics_approx(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+def predicate_statistics_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per predicate: exact triple count and HyperLogLog estimates of distinct subjects and objects."""
     g = merged_graph(spark, data_dir)
     obj = F.concat_ws("\u0001", "o", "o_kind", "o_dt", "o_lang")

@@ -248,7 +248,7 @@ def require_deliveries_ok(audit: DataFrame) -> None:
         raise RuntimeError("delivery check failed for " + ", ".join(sample))
 
 
-def distinct_products_approx(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+def distinct_products_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct product ids per delivery (HyperLogLog++, partial aggregation)."""
     lines = _lines(spark, data_dir).where(F.col("file_name").rlike(X.PRODUCT_FILE) & (F.col("line_no") > 1))
     pid = strip_text(F.substring_index(X.without_final_cr("line"), ";", 1))

@@ -97,9 +97,13 @@ def delivery_stream_upsert(spark: SparkSession, data_dir: str, state_path: str |
     from ..session import scratch_path
     from ..sources.tables import table_path
     from ..streaming.upsert import stream_upsert
-    schema = spark.read.parquet(table_path(data_dir, "register_records")).schema
+    table = table_path(data_dir, "register_records")
+    files = spark.read.parquet(table)
+    # A table is a single file or, as Spark writes it, a folder of part files.
+    single = all(f.rstrip("/").endswith("register_records.parquet") for f in files.inputFiles())
+    source, names = (data_dir, "register_records.parquet") if single else (table, "*.parquet")
     return stream_upsert(
-        spark, data_dir, "register_records.parquet", schema,
+        spark, source, names, files.schema,
         state_path or scratch_path(spark, "register-state"),
         checkpoint_path or scratch_path(spark, "register-stream"),
     )

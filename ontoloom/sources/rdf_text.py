@@ -29,16 +29,25 @@ def escape_string(c) -> Column:
 
 
 def unescape_string(c) -> Column:
-    """Inverse of `escape_string`, also for `\\t`.
+    """The text that a string with the standard escapes stands for.
 
-    Every backslash in the escaped text starts a two-character escape, so
-    splitting on escaped backslashes first leaves pieces whose remaining
-    escapes cannot overlap.
+    Every backslash in the escaped text starts an escape, so splitting on
+    escaped backslashes first leaves pieces whose remaining escapes cannot
+    overlap. Numeric escapes are split off next, since what they stand for
+    must not be read as the beginning of another escape.
     """
-    def piece(x: Column) -> Column:
-        for a, b in (("\\n", "\n"), ("\\r", "\r"), ("\\t", "\t"), ('\\"', '"')):
+    def plain(x: Column) -> Column:
+        for a, b in (("\\n", "\n"), ("\\r", "\r"), ("\\t", "\t"), ("\\b", "\b"), ("\\f", "\f"), ('\\"', '"'), ("\\'", "'")):
             x = F.replace(x, F.lit(a), F.lit(b))
         return x
+
+    def numeric(x: Column, i: Column) -> Column:
+        short = F.concat(F.decode(F.unhex(F.substring(x, 2, 4)), "UTF-16BE"), plain(F.substring(x, 6, 1 << 30)))
+        long = F.concat(F.decode(F.unhex(F.substring(x, 2, 8)), "UTF-32"), plain(F.substring(x, 10, 1 << 30)))
+        return F.when(i == 0, plain(x)).when(x.startswith("u"), short).otherwise(long)
+
+    def piece(x: Column) -> Column:
+        return F.array_join(F.transform(F.split(x, r"\\(?=[uU])", -1), numeric), "")
     return F.array_join(F.transform(F.split(col_(c), r"\\\\", -1), piece), "\\")
 
 
@@ -75,17 +84,19 @@ def write_ntriples(g: DataFrame, path: str, mode: str = "errorifexists") -> None
     ntriples_lines(g).write.mode(mode).text(path)
 
 
-_NT_LINE = r"^(<[^>]*>|_:\S+)\s+<([^>]*)>\s+(.*?)\s*\.\s*\z"
-_NT_LIT = r'(?s)^"((?:[^"\\]++|\\.)*+)"(?:@([A-Za-z0-9-]+)|\^\^<([^>]*)>)?\z'
+_NT_LINE = r"(?s)^\s*(<[^>]*>|_:\S+)\s+<([^>]*)>\s+(.*?)\s*\.\s*\z"
+_NT_LIT = r'(?s)^"((?:[^"\\]++|\\[tbnrf"\'\\]|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*+)"(?:@([A-Za-z0-9-]+)|\^\^<([^>]*)>)?\z'
 
 
 def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
-    """Parse N-Triples text files back into the triples table."""
-    t = spark.read.text(path).where(~F.col("value").rlike(r"^\s*(#.*)?\z"))
+    """Parse N-Triples text files back into the triples table; a line that is no triple raises an error."""
+    t = spark.read.text(path).where(~F.col("value").rlike(r"(?s)^\s*(#.*)?\z"))
     s = F.regexp_extract("value", _NT_LINE, 1)
     p = F.regexp_extract("value", _NT_LINE, 2)
     o = F.regexp_extract("value", _NT_LINE, 3)
-    parts = t.select(s.alias("s_raw"), p.alias("p"), o.alias("o_raw"))
+    valid = (p != "") & (o.rlike(r"^(<[^>]*>|_:\S+)\z") | o.rlike(_NT_LIT))
+    checked = F.when(valid, p).otherwise(F.raise_error(F.concat(F.lit("not an N-Triples line: "), "value")))
+    parts = t.select(s.alias("s_raw"), checked.alias("p"), o.alias("o_raw"))
     kind = F.when(F.col("o_raw").startswith("<"), "iri").when(F.col("o_raw").startswith("_:"), "bnode").otherwise("literal")
     body = F.regexp_extract("o_raw", _NT_LIT, 1)
     lang = F.regexp_extract("o_raw", _NT_LIT, 2)

@@ -3,7 +3,7 @@
 Turtle cannot be split inside a document, so the work scales across
 documents: `mapInPandas` decodes each row's text on an executor and emits
 triples plus one status row per document. The decoder covers the Turtle 1.1
-syntax used by the register's files: prefixes (also repeated or empty),
+syntax used by the register's files: bases and prefixes (also repeated or empty),
 comments, full and prefixed IRIs, `a`, `;` and `,`, nested and labelled
 blank nodes, collections, short and long strings with escapes, language tags,
 datatypes, and bare numbers and booleans. Anything else is reported as an
@@ -20,6 +20,7 @@ import re
 import sys
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import urljoin
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -46,14 +47,18 @@ PARSE_SCHEMA = T.StructType([
 ])
 
 _PN_PREFIX = r"(?:[A-Za-z\u00C0-\uFFFF][\w.\-\u00B7\u00C0-\uFFFF]*)?"
-_PN_LOCAL = r"(?:[\w:%\-\u00B7\u00C0-\uFFFF](?:[\w.:%\-\u00B7\u00C0-\uFFFF]*[\w:%\-\u00B7\u00C0-\uFFFF])?)?"
+_PN_ESCAPE = r"%[0-9A-Fa-f]{2}|\\[_~.\-!$&'()*+,;=/?\#@%]"
+_PN_LOCAL = (
+    r"(?:(?:[\w:\u00B7\u00C0-\uFFFF]|" + _PN_ESCAPE + r")"
+    r"(?:\.*(?:[\w:\-\u00B7\u00C0-\uFFFF]|" + _PN_ESCAPE + r"))*)?"
+)
 
 _TOKEN = re.compile(
     r"""
     (?P<ws>\s+|\#[^\n]*)
   | (?P<long>\"\"\"(?:[^"\\]|\\.|"(?!""))*\"\"\"|'''(?:[^'\\]|\\.|'(?!''))*''')
   | (?P<str>"(?:[^"\\\n\r]|\\.)*"|'(?:[^'\\\n\r]|\\.)*')
-  | (?P<iri><[^<>"{}|^`\\\x00-\x20]*>)
+  | (?P<iri><(?:[^<>"{}|^`\\\x00-\x20]|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*>)
   | (?P<bnode>_:[\w\-.\u00B7\u00C0-\uFFFF]*[\w\-\u00B7\u00C0-\uFFFF])
   | (?P<lang>@[A-Za-z]+(?:-[A-Za-z0-9]+)*)
   | (?P<dtmark>\^\^)
@@ -121,6 +126,7 @@ class _Parser:
         self.toks = list(_tokens(text))
         self.i = 0
         self.prefixes: dict[str, str] = {}
+        self.base = ""
         self.scope = scope
         self.anon = 0
         self.out: list[tuple] = []
@@ -150,7 +156,7 @@ class _Parser:
 
     def iri_of(self, kind: str, val: str, line: int) -> str:
         if kind == "iri":
-            return _unescape(val[1:-1])
+            return urljoin(self.base, _unescape(val[1:-1])) if self.base else _unescape(val[1:-1])
         pfx, _, local = val.partition(":")
         if pfx not in self.prefixes:
             raise TurtleError(f"line {line}: undefined prefix '{pfx}:'")
@@ -163,8 +169,14 @@ class _Parser:
             if k == "word" and v.upper() == "PREFIX" or (k == "lang" and v == "@prefix"):
                 self.take()
                 self.directive(sparql=(k == "word"))
-            elif k == "lang" and v == "@base":
-                raise TurtleError(f"line {line}: @base is not supported")
+            elif k == "word" and v.upper() == "BASE" or (k == "lang" and v == "@base"):
+                self.take()
+                k2, v2, line2 = self.take()
+                if k2 != "iri":
+                    raise TurtleError(f"line {line2}: base needs an IRI")
+                self.base = self.iri_of(k2, v2, line2)
+                if k == "lang":
+                    self.expect_punct(".")
             else:
                 self.statement()
         return self.out
@@ -176,7 +188,7 @@ class _Parser:
         k2, v2, line2 = self.take()
         if k2 != "iri":
             raise TurtleError(f"line {line2}: prefix needs an IRI")
-        self.prefixes[v[:-1]] = _unescape(v2[1:-1])
+        self.prefixes[v[:-1]] = self.iri_of(k2, v2, line2)
         if not sparql:
             self.expect_punct(".")
 
@@ -184,8 +196,9 @@ class _Parser:
         k, v, line = self.peek()
         if k == "punct" and v == "[":
             self.take()
+            empty = self.peek()[1] == "]"
             subj = self.bnode_props()
-            if not (self.peek()[0] == "punct" and self.peek()[1] == "."):
+            if empty or not (self.peek()[0] == "punct" and self.peek()[1] == "."):
                 self.pred_obj_list(subj)
         else:
             subj = self.subject()
@@ -297,8 +310,14 @@ def parse_document(text: str, path: str, lower_tags: bool = True) -> list[tuple]
 
     Language tags are lower-cased unless `lower_tags` is false.
     """
-    scope = "d" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:12]
-    return _Parser(text, scope, lower_tags).parse()
+    scope = "d" + hashlib.sha1(path.encode("utf-8")).hexdigest()
+    parser = _Parser(text, scope, lower_tags)
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(limit + 4 * len(parser.toks))  # nesting may be as deep as the document is long
+    try:
+        return parser.parse()
+    finally:
+        sys.setrecursionlimit(limit)
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame], lower_tags: bool = True) -> Iterator[pd.DataFrame]:
@@ -312,6 +331,9 @@ def _parse_batches(batches: Iterator[pd.DataFrame], lower_tags: bool = True) ->
                 continue
             rows.append((path, True, None, None, None, None, None, None, None))
             rows.extend((path, None, None) + t for t in triples)
+            if len(rows) > 50_000:
+                yield pd.DataFrame(rows, columns=[f.name for f in PARSE_SCHEMA.fields])
+                rows = []
         yield pd.DataFrame(rows, columns=[f.name for f in PARSE_SCHEMA.fields])
 
 

@@ -48,10 +48,6 @@ def _commits(spark: SparkSession, state_path: str) -> list[tuple[int, str]]:
     return sorted(out)
 
 
-def _committed_versions(spark: SparkSession, state_path: str) -> list[int]:
-    return sorted({v for v, _ in _commits(spark, state_path)})
-
-
 def _commit(spark: SparkSession, state_path: str, version: int, attempt: str) -> None:
     fs, _ = _fs(spark, state_path)
     jvm = spark.sparkContext._jvm
@@ -59,13 +55,9 @@ def _commit(spark: SparkSession, state_path: str, version: int, attempt: str) ->
     fs.create(marker, True).close()
 
 
-def read_state(spark: SparkSession, state_path: str, below: int | None = None) -> tuple[DataFrame | None, DataFrame | None, int]:
-    """(winners, versions, version number) of the latest committed state, or Nones.
-
-    With `below`, the latest committed version smaller than it. Replays of a
-    version commit equal states, so any of its attempts may be read.
-    """
-    commits = [(v, a) for v, a in _commits(spark, state_path) if below is None or v < below]
+def read_state(spark: SparkSession, state_path: str) -> tuple[DataFrame | None, DataFrame | None, int]:
+    """(winners, versions, version number) of the latest committed state, or Nones."""
+    commits = _commits(spark, state_path)
     if not commits:
         return None, None, -1
     v, attempt = commits[-1]
@@ -77,13 +69,12 @@ def _as_candidates(rows: DataFrame) -> DataFrame:
     return rows.select("id", F.struct(*WINNER_KEYS, "record_kind").alias("w"))
 
 
-def merge_rows(spark: SparkSession, state_path: str, rows: DataFrame, version: int | None = None) -> int:
-    """Merge new register rows into the stored state and commit a new version.
+def merge_rows(spark: SparkSession, state_path: str, rows: DataFrame) -> int:
+    """Merge register rows onto the latest state, commit the result and return its version number.
 
-    Returns the committed version number. Passing the version of a batch
-    that is replayed rewrites that same version.
+    Rows that were merged before change nothing, so a batch may be merged again.
     """
-    winners, versions, last = read_state(spark, state_path, below=version)
+    winners, versions, last = read_state(spark, state_path)
     cand = _as_candidates(rows)
     pairs = rows.select("id", *CHANGE_KEYS).distinct()
     if winners is not None:
@@ -91,7 +82,7 @@ def merge_rows(spark: SparkSession, state_path: str, rows: DataFrame, version: i
         pairs = pairs.unionByName(versions)
     new_w = cand.groupBy("id").agg(F.max("w").alias("w"))
     new_v = pairs.distinct()
-    target = (last + 1) if version is None else version
+    target = last + 1
     attempt = f"v{target:09d}-{uuid.uuid4().hex}"
     d = os.path.join(state_path, attempt)
     new_w.write.parquet(os.path.join(d, "winners"))
@@ -111,46 +102,21 @@ def state_table(spark: SparkSession, state_path: str) -> DataFrame:
     )
 
 
-def _marker_names(spark: SparkSession, state_path: str, prefix: str) -> list[str]:
-    fs, root = _fs(spark, state_path)
-    if not fs.exists(root):
-        return []
-    return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(root) if st.getPath().getName().startswith(prefix)]
-
-
-def _touch(spark: SparkSession, state_path: str, name: str) -> None:
-    fs, _ = _fs(spark, state_path)
-    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(state_path, name)), True).close()
-
-
 def upsert_exports(records: DataFrame, state_path: str, one_by_one: bool = False) -> DataFrame:
-    """Merge the exports (one export_ts each) not yet merged into the stored state.
-
-    After a version is committed, a marker named after each merged export's
-    timestamp is written; exports with a marker are skipped, so a rerun after
-    a stop resumes with the exports still missing and rerunning a merged
-    export changes nothing. Because the merge is a max and a set union, the
-    pending exports can be merged in one step (the default) or one at a time
-    in export order (`one_by_one`) with the same result.
+    """Merge all given rows into the stored state and return the state table.
+
+    Rows of an export may arrive late or more than once: the merge is a maximum
+    and a set union, so the order does not matter and nothing counts twice. A
+    run that was stopped is simply repeated. `one_by_one` commits a version per
+    export instead of one for all.
     """
     spark = records.sparkSession
-    done = set(_marker_names(spark, state_path, "_export_"))
-    # One timestamp per export: a short, bounded list.
-    exports = [r[0] for r in records.select("export_ts").distinct().orderBy("export_ts").collect()]
-
-    def key(ts):
-        return ts.strftime("%Y%m%dT%H%M%S%f") if ts is not None else "null"
-
-    pending = [ts for ts in exports if key(ts) not in done]
-    steps = [[ts] for ts in pending] if one_by_one else ([pending] if pending else [])
-    for group in steps:
-        stamps = [ts for ts in group if ts is not None]
-        cond = F.col("export_ts").isin(stamps) if stamps else F.lit(False)
-        if any(ts is None for ts in group):
-            cond = cond | F.col("export_ts").isNull()
-        merge_rows(spark, state_path, records.where(cond))
-        for ts in group:
-            _touch(spark, state_path, f"_export_{key(ts)}")
+    if one_by_one:
+        # One timestamp per export: a short, bounded list.
+        for (stamp,) in records.select("export_ts").distinct().orderBy("export_ts").collect():
+            merge_rows(spark, state_path, records.where(F.col("export_ts").eqNullSafe(F.lit(stamp))))
+    else:
+        merge_rows(spark, state_path, records)
     return state_table(spark, state_path)
 
 
@@ -158,10 +124,10 @@ def stream_upsert(spark: SparkSession, source_dir: str, file_glob: str, schema,
                   checkpoint_path: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Keep the state table current while register files arrive as a stream.
 
-    Each micro-batch is merged into the stored state by `foreachBatch`, under
-    the batch id as the version, so a batch replayed after a restart from the
-    checkpoint rewrites the same version instead of adding one. Runs until
-    the available files are consumed and returns the state table.
+    Each micro-batch is merged onto the latest state by `foreachBatch`, whoever
+    wrote that; a batch replayed after a restart from the checkpoint changes
+    nothing. Runs until the available files are consumed and returns the state
+    table.
     """
     stream = (
         spark.readStream.format("parquet").schema(schema)
@@ -171,7 +137,7 @@ def stream_upsert(spark: SparkSession, source_dir: str, file_glob: str, schema,
     )
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_rows(batch.sparkSession, state_path, batch, version=batch_id)
+        merge_rows(batch.sparkSession, state_path, batch)
 
     q = (
         stream.writeStream.foreachBatch(merge_batch)
