@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import vocab as V
@@ -294,13 +294,53 @@ def substance_product_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: Lists of code keys of a record: field, code list and property.
+PRODUCT_CODES = [
+    ("product_categories", "ProductCategory", "productCategory"),
+    ("formulation_codes", "FormulationCode", "formulationCode"),
+    ("danger_symbols", "DangerSymbol", "dangerSymbol"),
+    ("signal_words", "SignalWords", "signalWord"),
+    ("code_r", "CodeR", "codeR"),
+    ("code_s", "CodeS", "codeS"),
+]
+#: The same for indications.
+INDICATION_CODES = [
+    ("application_area_keys", "ApplicationArea", "applicationArea"),
+    ("obligation_keys", "Obligation", "obligation"),
+    ("culture.primary_key", "Culture", "cultivation"),
+    ("pest.primary_key", "Pest", "pest"),
+    ("culture.additional_text_key", "AdditionalText", "cultivationComment"),
+    ("pest.additional_text_key", "AdditionalText", "pestComment"),
+]
+INDICATION_NUMBERS = {
+    "dosage_from": "dosageFrom", "dosage_to": "dosageTo", "waiting_period": "waitingPeriod",
+    "expenditure_form": "expenditureFrom", "expenditure_to": "expenditureTo",
+}
+
+
+def code_iri(meta_name: Column, key: Column) -> Column:
+    """The IRI of a code-list entry; substances have a namespace of their own."""
+    return F.when(meta_name == "Substance", F.concat(F.lit(V.SUBSTANCE), key)).otherwise(
+        F.concat(F.lit(V.PPP + "code/"), meta_name, F.lit("/"), key))
+
+
+def _code_links(rows: DataFrame, subject: str, prefix: str, fields: list[tuple[str, str, str]]) -> DataFrame:
+    """Links from a subject to every code key in its lists, all lists in one pass."""
+    keys = F.array(*[
+        F.struct(F.lit(V.PPP + p).alias("property"), F.lit(meta).alias("meta"), F.col(prefix + field).alias("keys"))
+        for field, meta, p in fields
+    ])
+    links = rows.select(subject, F.explode(keys).alias("f")).select(subject, "f.property", "f.meta", F.explode("f.keys").alias("k"))
+    return emit(links, [F.when(F.col("k").isNotNull(), triple(F.col(subject), F.col("property"), code_iri(F.col("meta"), F.col("k"))))])
+
+
 def register_graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole register as one product graph.
 
     Current versions give product types (by record kind), names, typed
-    literals, holder links, ingredient trees and indication nodes linked to
-    their culture and pest codes; holders and code lists give named
-    companies and multilingual code labels.
+    literals, links to holders and codes, ingredient trees and indication
+    nodes with their amounts, units and codes. Holders and code lists give
+    companies, substances and codes with their types and multilingual names.
     """
     records = _records(spark, data_dir)
     # Current versions feed five mappings: select them once.
@@ -315,37 +355,45 @@ def register_graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
         typed_triple(s, V.PPP + "exhaustionDeadline", iso_date("exhaustion_deadline"), V.XSD_DATE),
         typed_triple(s, V.PPP + "soldOutDeadline", iso_date("soldout_deadline"), V.XSD_DATE),
         typed_triple(s, V.PPP + "isSalePermission", F.col("is_sale_permission").cast("string"), V.XSD_BOOLEAN),
+        *[typed_triple(s, V.PPP + p, F.when(strip_text(c) != "", strip_text(c)), V.XSD_STRING)
+          for c, p in (("admission_number", "foreignAdmissionNumber"), ("package_insert", "packageInsert"),
+                       ("termination_reason", "terminationReason"))],
+        link_triple(s, V.PPP + "producingCountry", code_iri(F.lit("Country"), F.col("producing_country_key"))),
     ])
+    product_codes = _code_links(cur.withColumn("P", s), "P", "", PRODUCT_CODES)
     holders = cur.select(s.alias("s"), F.explode("permission_holder_keys").alias("k")).where(F.col("k").isNotNull())
     holder_links = emit(holders, [link_triple(F.col("s"), V.PPP + "permissionHolder", F.concat(F.lit(V.COMPANY), F.col("k")))])
     tree = _ingredient_tree(cur)
+    ing = R.ingredients(cur).select(
+        "ing", blank_node(mint_iri(V.PRODUCT, "id"), F.lit("ingredient"), F.col("ingredient_pos").cast("string")).alias("I"))
+    ing_t = emit(ing, [
+        typed_triple(F.col("I"), V.PPP + "substanceType", F.col("ing.substance_type"), V.XSD_STRING),
+        link_triple(F.col("I"), V.PPP + "ingredientComment", code_iri(F.lit("AdditionalText"), F.col("ing.additional_text_key"))),
+    ])
     ind = R.indications(cur).select(
         "id", "indication_pos", "ind", mint_iri(V.PRODUCT, "id").alias("P")
     ).withColumn("N", blank_node(F.col("P"), F.lit("indication"), F.col("indication_pos").cast("string")))
     ind_t = emit(ind, [
         triple(F.col("P"), V.PPP + "indication", F.col("N"), "bnode"),
-        typed_triple(F.col("N"), V.PPP + "dosageFrom", decimal_literal(F.col("ind.dosage_from"))[0], V.XSD_DECIMAL),
-        typed_triple(F.col("N"), V.PPP + "dosageTo", decimal_literal(F.col("ind.dosage_to"))[0], V.XSD_DECIMAL),
-        typed_triple(F.col("N"), V.PPP + "waitingPeriod", decimal_literal(F.col("ind.waiting_period"))[0], V.XSD_DECIMAL),
+        *[typed_triple(F.col("N"), V.PPP + p, decimal_literal(F.col(f"ind.{c}"))[0], V.XSD_DECIMAL)
+          for c, p in INDICATION_NUMBERS.items()],
+        link_triple(F.col("N"), V.PPP + "measure", code_iri(F.lit("Measure"), F.col("ind.measure_key"))),
+        link_triple(F.col("N"), V.PPP + "timeMeasure", code_iri(F.lit("TimeMeasure"), F.col("ind.time_measure_key"))),
     ])
-    code_ns = V.PPP + "code/"
-    cults = ind.select("N", F.explode("ind.culture.primary_key").alias("k")).where(F.col("k").isNotNull())
-    pests = ind.select("N", F.explode("ind.pest.primary_key").alias("k")).where(F.col("k").isNotNull())
-    ind_links = emit(cults, [link_triple(F.col("N"), V.PPP + "cultivation", F.concat(F.lit(code_ns + "Culture/"), F.col("k")))]) \
-        .unionByName(emit(pests, [link_triple(F.col("N"), V.PPP + "pest", F.concat(F.lit(code_ns + "Pest/"), F.col("k")))]))
+    ind_links = _code_links(ind, "N", "ind.", INDICATION_CODES)
     companies = read_table(spark, data_dir, "permission_holders")
     cs = F.concat(F.lit(V.COMPANY), F.col("primary_key"))
     comp_t = emit(companies, [
         triple(cs, V.RDF_TYPE, F.lit(V.PPP + "Company")),
         lang_triple(cs, V.SCHEMA_NAME, strip_text("name"), ""),
     ]).withColumn("o_dt", F.when(F.col("p") == V.SCHEMA_NAME, F.lit(V.XSD_STRING)).otherwise(F.col("o_dt")))
-    d = R.code_descriptions(_codes(spark, data_dir)).where((F.col("value") != "") & F.col("lang").isNotNull())
-    code_t = emit(d, [
-        lang_triple(F.concat(F.lit(code_ns), F.col("meta_name"), F.lit("/"), F.col("primary_key")), V.SCHEMA_NAME,
-                    F.col("value"), "x").withField("o_lang", F.col("lang")),
-    ])
+    codes = _codes(spark, data_dir)
+    code = code_iri(F.col("meta_name"), F.col("primary_key"))
+    code_types = emit(codes, [triple(code, V.RDF_TYPE, F.concat(F.lit(V.PPP), F.col("meta_name")))])
+    d = R.code_descriptions(codes).where((F.col("value") != "") & F.col("lang").isNotNull())
+    code_t = emit(d, [lang_triple(code, V.SCHEMA_NAME, F.col("value"), "x").withField("o_lang", F.col("lang"))])
     out = core
-    for part in (holder_links, tree, ind_t, ind_links, comp_t, code_t):
+    for part in (product_codes, holder_links, tree, ing_t, ind_t, ind_links, comp_t, code_types, code_t):
         out = out.unionByName(part)
     return out.select(*TRIPLE_COLUMNS).distinct()
 

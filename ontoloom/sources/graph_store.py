@@ -66,6 +66,11 @@ def write_graph_version(new: DataFrame, store_path: str, graph: str) -> int:
     return version
 
 
+def record_folder(store_path: str, graph: str, version: int) -> str:
+    """Where the validation record of one version of a graph is kept."""
+    return os.path.join(store_path, "validation", os.path.basename(graph_folder(store_path, graph)), f"v{version:09d}")
+
+
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     """Quads (graph plus triple columns) of the latest committed version of every graph."""
     fs, root = _fs(spark, store_path)
