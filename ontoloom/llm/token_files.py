@@ -21,6 +21,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ END_ID = 0
 BLOCK_TOKENS = 1 << 20
 FILE_TOKENS = 1 << 24
 REMEMBERED_WORDS = 1 << 20
+SIGNS = ".,;:!?"
 MANIFEST = "part int, number int, name string, documents bigint, tokens bigint"
 ARRAYS = {"ids": "<i8", "null_ids": "u1", "lengths": "<i8", "symbols": "<u4", "frequencies": "<u4"}
 
@@ -42,10 +44,11 @@ class TextEncoder:
     """Encodes whole texts with the tokenizers library, remembering words it has seen.
 
     Byte-level tokenizers with the usual split pattern begin a new piece at
-    every space that follows a word. The ids of such a text are those of its
-    words, each with the space before it, so every word is encoded once. Texts
-    with white space in a row or with special tokens, and all texts for other
-    kinds of tokenizers, are encoded whole.
+    every space or line end that follows a word, and between a word and a sign
+    after it. The ids of such a text are those of its words, each with the
+    space or line end before it, so every word is encoded once. Texts with
+    white space in a row or with special tokens, and all texts for other kinds
+    of tokenizers, are encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -55,29 +58,52 @@ class TextEncoder:
         split = parts.get("pre_tokenizer") or {}
         self.by_word = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not (
             split.get("add_prefix_space") or parts.get("normalizer") or parts["model"].get("dropout"))
-        self.whole = re.compile("|".join([r"\s\s", *(re.escape(t["content"]) for t in parts.get("added_tokens", []))]))
+        special = [re.escape(t["content"]) for t in parts.get("added_tokens", [])]
+        self.whole = "|".join([r"[\s\v\x{85}\p{Z}]{2}", *special])
         self.known: dict[str, bytes] = {}
-        self.known_first: dict[str, bytes] = {}
+        self.signs = dict(zip(SIGNS, self._ids(list(SIGNS))))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = [w for w in words if w not in known]
-        known.update(zip(new, self._ids([before + w for w in new])))
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of new words; those of a word with a sign at its end are made of both parts."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        known = self.known
+        new = {w for w in words if w not in known}
+        signed = {w for w in new if w[-1:] in self.signs and w[:-1].isalpha()}
+        plain = list((new - signed) | {w[:-1] for w in signed if w[:-1] not in known})
+        known.update(zip(plain, self._ids([w if w.startswith("\n") else " " + w for w in plain])))
+        known.update({w: known[w[:-1]] + self.signs[w[-1]] for w in signed})
+
+    def _by_word(self, texts: pa.Array) -> list[np.ndarray]:
+        # Every text gets a line end in front, whose one token is taken off again.
+        lines = pc.replace_substring(pc.binary_join_element_wise("", texts, "\n"), "\n", " \n")
+        split = pc.split_pattern(lines, " ")
+        words = pc.dictionary_encode(split.flatten())
+        distinct = words.dictionary.to_pylist()
+        self._learn(distinct)
+        ids = [self.known[w] for w in distinct]
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        begin, flat = np.cumsum(size) - size, np.frombuffer(b"".join(ids), "<u4")
+        word = words.indices.to_numpy()
+        first = split.offsets.to_numpy() - split.offsets[0].as_py()
+        n = size[word]
+        n[first[:-1]] = 0  # nothing stands before the first line end
+        ends = np.append(0, np.cumsum(n))
+        tokens = flat[np.repeat(begin[word] - ends[:-1], n) + np.arange(ends[-1])]
+        return [tokens[a + 1 : b] for a, b in zip(ends[first[:-1]].tolist(), ends[first[1:]].tolist())]
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Token ids of each text; none for a null."""
-        texts = [t or "" for t in texts]
-        words = [t.split(" ") if self.by_word and not self.whole.search(t) else None for t in texts]
-        self._learn(self.known_first, {w[0] for w in words if w}, "")
-        self._learn(self.known, set().union(*(w[1:] for w in words if w)), " ")
-        return [
-            np.frombuffer(self.known_first[w[0]] + b"".join(map(self.known.__getitem__, w[1:])) if w else self._ids([t])[0], "<u4")
-            for t, w in zip(texts, words)
-        ]
+        texts = pc.fill_null(texts, "")
+        whole = pc.match_substring_regex(texts, self.whole).to_numpy(zero_copy_only=False) if self.by_word else np.ones(len(texts), bool)
+        out = self._by_word(texts) if not whole.all() else [None] * len(texts)
+        at = np.flatnonzero(whole)
+        for i, ids in zip(at.tolist(), self._ids(texts.take(pa.array(at)).to_pylist())):
+            out[i] = np.frombuffer(ids, "<u4")
+        return out
 
 
 @cache
@@ -162,7 +188,7 @@ def write_tokens(documents: DataFrame, tokenizer: str, folder: str, file_tokens:
                 ["part", "number", "name", "documents", "tokens"])
 
         for batch in batches:
-            for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
+            for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 ids.append(doc_id)
                 tokens.append(np.append(encoded, end))
                 size += len(tokens[-1])
