@@ -16,6 +16,7 @@ import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -64,7 +65,7 @@ class TextEncoder:
         self.signs = dict(zip(SIGNS, self._ids(list(SIGNS))))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
         """Add the ids of new words; those of a word with a sign at its end are made of both parts."""
@@ -73,7 +74,12 @@ class TextEncoder:
         known = self.known
         new = {w for w in words if w not in known}
         signed = {w for w in new if w[-1:] in self.signs and w[:-1].isalpha()}
-        plain = list((new - signed) | {w[:-1] for w in signed if w[:-1] not in known})
+        plain = (new - signed) | {w[:-1] for w in signed if w[:-1] not in known}
+        # ASCII letters are their own byte-level form, with the space before them as \u0120: the model alone can take them.
+        letters = [w for w in plain if w.isascii() and w.isalpha()]
+        merge = self.tokenizer.model.tokenize
+        known.update({w: array("I", [t.id for t in merge("\u0120" + w)]).tobytes() for w in letters})
+        plain = list(plain.difference(letters))
         known.update(zip(plain, self._ids([w if w.startswith("\n") else " " + w for w in plain])))
         known.update({w: known[w[:-1]] + self.signs[w[-1]] for w in signed})
 
