@@ -61,6 +61,40 @@ def test_near_duplicate_classes(spark):
     assert near_dedup.near_duplicate_classes(frame.limit(0)).count() == 0
 
 
+def test_large_groups_lose_no_link(spark):
+    """Edited copies of one text, most of them similar to a few others only, against all pairs."""
+    rng = random.Random(21)
+    base, rows = prose(rng, 100), []
+    for i in range(150):
+        copy = list(base)
+        for k in rng.sample(range(100), rng.randrange(1, 5)):
+            copy[k] = f"edit{rng.randrange(4)}at{k}"
+        rows.append((i, " ".join(copy), None))
+    frame = documents(spark, rows)
+    rarity, texts = near_dedup.word_rarity(frame), [r[1] for r in rows]
+    label = list(range(len(rows)))
+    pairs = [(i, j) for i in range(len(rows)) for j in range(i)]
+    similar = near_dedup.similarities(pa.array([texts[i] for i, _ in pairs]), pa.array([texts[j] for _, j in pairs]), rarity) >= 0.8
+    for (i, j), same in zip(pairs, similar):
+        if same:
+            low, high = sorted((label[i], label[j]))
+            label = [low if x == high else x for x in label]
+    assert len(set(label)) > 1
+    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(frame).collect()} == dict(enumerate(label))
+
+
+def test_similar_texts_share_a_rare_shingle():
+    rng = random.Random(22)
+    rarity = np.linspace(1, 2, 1 << near_dedup.IDF_BITS, dtype=np.float32)
+    common = np.array(rng.choices(range(50), k=1 << near_dedup.IDF_BITS))
+    left = [" ".join(rng.choices("abcdef", k=rng.randrange(1, 80))) for _ in range(600)]
+    right = [t[: rng.randrange(len(t) // 2, len(t) + 1)] + " x" * rng.randrange(3) for t in left]
+    rare = [near_dedup.rarest_shingles(pa.array(t), rarity, common, 0.8).to_pylist() for t in (left, right)]
+    similar = near_dedup.similarities(pa.array(left), pa.array(right), rarity) >= 0.8
+    assert similar.sum() > 50
+    assert all(set(a) & set(b) for a, b, same in zip(*rare, similar) if same)
+
+
 def test_similarity_is_weighted_jaccard():
     rng = random.Random(8)
     rarity = np.ones(1 << near_dedup.IDF_BITS, np.float32)
