@@ -92,7 +92,10 @@ def test_similar_texts_share_a_rare_shingle():
     rare = [near_dedup.rarest_shingles(pa.array(t), rarity, common, 0.8).to_pylist() for t in (left, right)]
     similar = near_dedup.similarities(pa.array(left), pa.array(right), rarity) >= 0.8
     assert similar.sum() > 50
-    assert all(set(a) & set(b) for a, b, same in zip(*rare, similar) if same)
+    for a, b, same in zip(*rare, similar):
+        if same:
+            a, b = ({r["shingle"]: (r["left"], r["total"]) for r in x} for x in (a, b))
+            assert any(min(a[s][0], b[s][0]) >= 0.8 / 1.8 * (a[s][1] + b[s][1]) - 1e-3 for s in a.keys() & b.keys())
 
 
 def test_similarity_is_weighted_jaccard():
