@@ -47,6 +47,9 @@ COMPONENTS = {
     "minLength": "MinLengthConstraintComponent",
 }
 
+# Shape terms that are no constraints: structure, targets and texts for readers.
+DESCRIPTIVE = ["property", "path", "targetClass", "message", "name", "description", "order", "group"]
+
 VIOLATION_COLUMNS = ["focus", "shape", "path", "component", "value", "severity", "message"]
 
 # Lexical forms of the datatypes a datatype constraint can check.
@@ -202,6 +205,21 @@ def check_acyclic(shapes: DataFrame) -> None:
         raise ValueError("shapes reference each other in a cycle through sh:node")
 
 
+def check_supported(shapes: DataFrame) -> None:
+    """Raise when the shapes hold a parameter that `validate` would leave unchecked.
+
+    A qualified value shape may only restrict languages.
+    """
+    used = shapes.where(F.col("p").startswith(V.SH))
+    known = [V.SH + c for c in (*COMPONENTS, *DESCRIPTIVE)]
+    qualified = used.where(F.col("p") == V.SH + "qualifiedValueShape").select(F.col("o").alias("s"))
+    unknown = used.where(~F.col("p").isin(known)).select("p").unionByName(
+        used.where(F.col("p") != V.SH + "languageIn").join(qualified, "s", "left_semi").select("p"))
+    names = sorted(r.p for r in unknown.distinct().collect())  # one row per kind of parameter
+    if names:
+        raise ValueError("shape parameters that cannot be checked: " + ", ".join(names))
+
+
 def validate(g: DataFrame, shapes: DataFrame, types: DataFrame | None = None,
              focus: DataFrame | None = None, depth: int = 0) -> DataFrame:
     """All violations of the data graph against the shapes graph.
@@ -211,6 +229,7 @@ def validate(g: DataFrame, shapes: DataFrame, types: DataFrame | None = None,
     level of nesting.
     """
     if depth == 0:
+        check_supported(shapes)
         check_acyclic(shapes)
     # Types and values feed several components: materialise each once.
     types = cut_lineage(instance_types(g)) if types is None else types
@@ -247,7 +266,8 @@ def validate(g: DataFrame, shapes: DataFrame, types: DataFrame | None = None,
     # Per-value components.
     bad = (
         F.when(F.col("component") == "datatype",
-               ~((F.col("kind") == "literal") & (F.col("dt") == F.col("param_o")) & (F.col("lang") == "")
+               ~((F.col("kind") == "literal") & (F.col("dt") == F.col("param_o"))
+                 & ((F.col("lang") == "") | (F.col("dt") == V.RDF_LANGSTRING))
                  & well_formed(F.col("dt"), F.col("value"))))
         .when(F.col("component") == "minExclusive", ~numeric_above(F.col("value"), F.col("kind"), F.col("dt"), F.col("param_o")))
         .when(F.col("component") == "minLength",

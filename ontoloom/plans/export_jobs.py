@@ -244,8 +244,15 @@ def require_deliveries_ok(audit: DataFrame) -> None:
     """Fail the delivery run when any delivery's batch failed, naming missing files."""
     bad = audit.where(~F.col("batch_ok")).select("delivery_id", "file_name", "delivered", "n_rows")
     if not bad.isEmpty():
-        sample = [f"{r.delivery_id}:{r.file_name}" for r in bad.orderBy("delivery_id", "file_name").limit(20).collect()]
-        raise RuntimeError("delivery check failed for " + ", ".join(sample))
+        faulty = bad.where(~F.col("delivered") | (F.col("n_rows") == 0))
+        sample = [f"{r.delivery_id}:{r.file_name}" for r in faulty.orderBy("delivery_id", "file_name").limit(20).collect()]
+        raise RuntimeError(f"delivery check failed: {faulty.count()} missing or empty files, first " + ", ".join(sample))
+
+
+def deliver_exports(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """The processed exports of a delivery run, which fails before it writes if any delivery is incomplete."""
+    require_deliveries_ok(delivery_audit(spark, data_dir))
+    return processed_export_csv(spark, data_dir, output_path)
 
 
 def distinct_products_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.terms import TRIPLE_COLUMNS
+from ..session import scratch_path
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -52,6 +53,16 @@ def merged_graph(spark: SparkSession, base_dir: str, names=("ontology_triples",
     return out.distinct()
 
 
+def stored_triples(g: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write a triples table to `path`, or to a new scratch folder, and return it as read back.
+
+    Later steps then scan only the columns and predicates that they need.
+    """
+    path = path or scratch_path(g.sparkSession, name)
+    write_triples(g.select(*TRIPLE_COLUMNS), path)
+    return g.sparkSession.read.parquet(path)
+
+
 def write_triples(g: DataFrame, path: str, partition_by_graph: bool = False) -> None:
     """Write a triples (or quads) table laid out for predicate and subject lookups.
 
