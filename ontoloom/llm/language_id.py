@@ -72,6 +72,10 @@ def _mean_evidence(texts: pa.Array, evidence: np.ndarray) -> np.ndarray:
     return out
 
 
+def _has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=-1, keepdims=True))
     return e / e.sum(axis=-1, keepdims=True)
@@ -81,6 +85,8 @@ def fit(labels: list[str], texts: list[str], epochs: int = 4, rate: float = 0.5,
         seed: int = 5) -> LanguageModel:
     """Train on labelled texts; every fifth is kept back to calibrate the scores.
 
+    Kept-back texts without a letter are left out of the calibration: they are
+    rejected anyway, and their even scores would pull the threshold down.
     The threshold would reject a share of `false_rejects` of the kept-back
     documents, and never a text whose language has most of the probability.
     Without labelled texts the model knows no language and rejects everything.
@@ -113,7 +119,7 @@ def fit(labels: list[str], texts: list[str], epochs: int = 4, rate: float = 0.5,
             softmax -= step * np.outer(mean, error)
     evidence = table @ softmax
     model = LanguageModel(languages, evidence, 1.0, 0.5)
-    kept_back = np.flatnonzero(held)
+    kept_back = np.array([i for i in np.flatnonzero(held) if _has_letter(texts[i])], int)
     if len(kept_back):
         logits, right = _mean_evidence(column.take(kept_back), evidence), truth[kept_back]
         # One label in a hundred may be wrong; without that, scores would tend to 1.
@@ -133,7 +139,7 @@ def predict(texts: pa.Array, model: LanguageModel) -> pa.Array:
         p = _softmax(_mean_evidence(texts, model.evidence) / model.temperature)
         names, score = np.array(model.languages, object)[p.argmax(axis=1)], p.max(axis=1)
         for i, text in enumerate(texts.to_pylist()):
-            if not any(map(str.isalpha, text or "")):
+            if not _has_letter(text):
                 names[i], score[i] = UNKNOWN, 0.0
     rejected = (names == UNKNOWN) | (score < model.threshold)
     return pa.StructArray.from_arrays(

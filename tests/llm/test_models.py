@@ -73,6 +73,19 @@ def test_language_model_on_held_out_text(spark):
     assert all(0 <= r.r.score <= 1 for r in out)
 
 
+def test_unknown_language_is_rejected_when_labelled_texts_lack_letters():
+    rng = random.Random(6)
+    labels = list(SYLLABLES) * 200
+    texts = [sentence(rng, lang) for lang in labels]
+    texts[4::50] = ["", "12 345", "?!"] * 4  # each of them is kept back for calibration
+    model = language_id.fit(labels, texts)
+    # Made-up words of a language that has no label.
+    unknown = [" ".join("".join(rng.choices(["zyx", "wu", "hdl"], k=3)) for _ in range(12)) for _ in range(50)]
+    known = [sentence(rng, lang) for lang in labels[:300]]
+    assert sum(r["rejected"] for r in language_id.predict(pa.array(unknown), model).to_pylist()) >= 45
+    assert sum(r["rejected"] for r in language_id.predict(pa.array(known), model).to_pylist()) <= 3
+
+
 def test_language_model_without_labels_rejects_everything():
     out = language_id.predict(pa.array(["some text", None]), language_id.fit([], [])).to_pylist()
     assert all(r["lang_pred"] == "und" and r["rejected"] for r in out)
