@@ -10,10 +10,14 @@ edit distance.
 
 Document windows begin half a window apart or closer, item windows at every
 word, so that some pair of windows is always aligned.
+
+Items too short for a window are looked up as they are, by a hash of their
+whole run of words: an edit to a few words soon makes ordinary text of them.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +27,8 @@ from pyspark.sql import functions as F
 
 from .textarrays import ALPHANUMERIC, LOWER_ASCII, Words, find_words, mix, pack, slices
 
+log = logging.getLogger(__name__)
+
 LEAST_WORDS = 8
 SAMPLES = 16
 SAMPLED_STEPS = 4
@@ -46,14 +52,24 @@ class WindowIndex:
     seen: np.ndarray
 
 
+@dataclass
+class RunIndex:
+    """Hashes of the short items of one length in words, sorted, with their items."""
+
+    width: int
+    hashes: np.ndarray
+    item: np.ndarray
+
+
 @dataclass
 class Items:
-    """Benchmark items: ids, plain texts, lengths in words, and an index for each window length."""
+    """Benchmark items: ids, plain texts, lengths in words, and indexes for each length of windows and short items."""
 
     ids: np.ndarray
     plain: list[bytes]
     n_words: np.ndarray
     indexes: list[WindowIndex]
+    short: list[RunIndex]
 
 
 def _window(n_words: int) -> tuple[int, int]:
@@ -96,8 +112,8 @@ def sampled_hashes(words: Words, width: int, stride: int) -> tuple[np.ndarray, n
     return start, mix(hashes)
 
 
-def index_items(ids: list[int], texts: list[str]) -> Items:
-    """Index the windows of all items of at least LEAST_WORDS words; shorter ones are part of ordinary text."""
+def index_items(ids: list[int], texts: list[str], shortest: int) -> Items:
+    """Index the windows of all items of at least LEAST_WORDS words, and the whole of those from `shortest` words on."""
     packed = pack(pa.array(texts, pa.string()), LOWER_ASCII)
     words = find_words(packed, ALPHANUMERIC)
     n_words = np.diff(words.first)
@@ -112,8 +128,34 @@ def index_items(ids: list[int], texts: list[str]) -> Items:
         seen = np.zeros(1 << FILTER_BITS, bool)
         seen[flat >> np.uint64(64 - FILTER_BITS)] = True
         indexes.append(WindowIndex(width, stride, flat[order], np.tile(item, SAMPLES)[order], np.tile(offset, SAMPLES)[order], seen))
+    short = []
+    for width in range(shortest, LEAST_WORDS):
+        item = np.flatnonzero(n_words == width)
+        if len(item):
+            hashes = words.grams(width)[0][words.first[item]]
+            order = np.argsort(hashes, kind="stable")
+            short.append(RunIndex(width, hashes[order], item[order]))
     plain = [_plain(packed.data[a:b]) for a, b in zip(packed.start, packed.end)]
-    return Items(np.array(ids, np.int64), plain, n_words, indexes)
+    return Items(np.array(ids, np.int64), plain, n_words, indexes, short)
+
+
+def _pairs(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions (in `wanted`, in `ordered`) of all pairs of equal hashes."""
+    low, high = np.searchsorted(ordered, wanted), np.searchsorted(ordered, wanted, "right")
+    n = high - low
+    return np.repeat(np.arange(len(wanted)), n), np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+
+
+def short_items(words: Words, items: Items) -> np.ndarray:
+    """Rows of document, short item and the word where the document first holds the item word for word."""
+    found = [np.zeros((0, 3), np.int64)]
+    for index in items.short:
+        hashes, whole = words.grams(index.width)
+        start = np.flatnonzero(whole)
+        at, entry = _pairs(index.hashes, hashes[start])
+        places = np.stack([words.doc[start[at]], index.item[entry], start[at]], 1)
+        found.append(places[np.unique(places[:, :2], axis=0, return_index=True)[1]])
+    return np.concatenate(found)
 
 
 def candidates(words: Words, items: Items) -> np.ndarray:
@@ -123,10 +165,8 @@ def candidates(words: Words, items: Items) -> np.ndarray:
         start, hashes = sampled_hashes(words, index.width, index.stride)
         sample, at = np.nonzero(index.seen[hashes >> np.uint64(64 - FILTER_BITS)])
         h = hashes[sample, at]
-        low, high = np.searchsorted(index.hashes, h), np.searchsorted(index.hashes, h, "right")
-        n = high - low
-        entry = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        begin = np.repeat(start[at], n)
+        of, entry = _pairs(index.hashes, h)
+        begin = start[at[of]]
         found.append(np.stack([np.searchsorted(words.first, begin, "right") - 1, index.item[entry], begin - index.offset[entry]], 1))
     return np.unique(np.concatenate(found), axis=0)
 
@@ -157,7 +197,7 @@ def edits_within(item: bytes, passage: bytes) -> int:
 
 
 def find_items(texts: pa.Array, items: Items, tolerance: float) -> pa.Array:
-    """The items that each text holds with at most `tolerance` edits per character."""
+    """The items that each text holds with at most `tolerance` edits per character; short ones without any."""
     out: list[list[dict]] = []
     for a, b in slices(texts):
         packed = pack(texts[a:b], LOWER_ASCII)
@@ -176,12 +216,17 @@ def find_items(texts: pa.Array, items: Items, tolerance: float) -> pa.Array:
             if edits <= tolerance * len(items.plain[item]) and (not known or edits < known["edits"]):
                 first = max(begin, low) - int(words.first[doc])
                 here[doc][item] = {"item_id": int(items.ids[item]), "edits": edits, "first_word": first, "last_word": first + size - 1}
+        for doc, item, begin in short_items(words, items).tolist():
+            first = begin - int(words.first[doc])
+            last = first + int(items.n_words[item]) - 1
+            here[doc][item] = {"item_id": int(items.ids[item]), "edits": 0, "first_word": first, "last_word": last}
         out += [list(x.values()) for x in here]
     kind = pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("first_word", pa.int64()), ("last_word", pa.int64())])
     return pa.array(out, pa.list_(kind))
 
 
-def benchmark_matches(documents: DataFrame, benchmark: DataFrame, tolerance: float = 0.2, text: str = "text") -> Column:
+def benchmark_matches(documents: DataFrame, benchmark: DataFrame, tolerance: float = 0.2, text: str = "text",
+                      shortest: int = 4) -> Column:
     """The benchmark items (item_id, text) found in each document's whole text, as an array.
 
     A match has the item's id, its edit distance to the most similar passage,
@@ -189,16 +234,24 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, tolerance: flo
     case and punctuation. `tolerance` is the number of edits allowed per
     character. Items are indexed in blocks of bounded size, each compared with
     all documents in the same pass. Null texts match nothing, and null items
-    and items of fewer than 8 words match no text.
+    match no text.
+
+    Items of fewer than 8 words match only word for word. Those of fewer than
+    `shortest` words are left out, since ordinary text holds such runs by
+    chance; their number is logged as a warning.
     """
     spark = documents.sparkSession
     items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select("item_id", "text").distinct()
     size = items.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
+    shortest, left_out = min(max(shortest, 1), LEAST_WORDS), 0
 
     def matches(block: int) -> Column:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").toArrow()
-        shared = spark.sparkContext.broadcast(index_items(rows["item_id"].to_pylist(), rows["text"].to_pylist()))
+        index = index_items(rows["item_id"].to_pylist(), rows["text"].to_pylist(), shortest)
+        nonlocal left_out
+        left_out += int((index.n_words < shortest).sum())
+        shared = spark.sparkContext.broadcast(index)
 
         @F.arrow_udf(RESULT)
         def found(texts: pa.Array) -> pa.Array:
@@ -206,4 +259,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, tolerance: flo
 
         return found(text)
 
-    return F.concat(*[matches(b) for b in range(blocks)])
+    found = F.concat(*[matches(b) for b in range(blocks)])
+    if left_out:
+        log.warning("benchmark items of fewer than %d words, not searched: %d", shortest, left_out)
+    return found

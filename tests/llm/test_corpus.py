@@ -151,6 +151,25 @@ def test_edited_benchmark_items_are_found_and_clean_text_is_not(spark):
     assert frame.where(F.size(decontamination.benchmark_matches(frame, benchmark.limit(0))) == 0).count() == frame.count()
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark, caplog):
+    # Made-up questions.
+    items = [(1, "Who wrote the green book?"), (2, "who wrote the GREEN book"), (3, "How many moons has Zorp?"),
+             (4, "Name the seven lakes of old Zorp."), (5, "Why?"), (6, "..."), (7, "What is Zorp?")]
+    texts = ["Quiz: who wrote the green book? Nobody. Who wrote the green book?", "who wrote the green books", "Who wrote the", "green book",
+             "how many moons has zorp", "name the seven lakes of old zorp", "why? what is zorp?", None]
+    frame = documents(spark, [(i, t, None) for i, t in enumerate(texts)])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+
+    def found(**options):
+        matches = decontamination.benchmark_matches(frame, benchmark, **options)
+        return {(r.doc_id, *r.m) for r in frame.select("doc_id", F.explode(matches).alias("m")).collect()}
+
+    leaks = {(0, 1, 0, 1, 5), (0, 2, 0, 1, 5), (4, 3, 0, 0, 4), (5, 4, 0, 0, 6)}
+    assert found() == leaks
+    assert caplog.messages == ["benchmark items of fewer than 4 words, not searched: 3"]
+    assert found(shortest=1) == leaks | {(6, 5, 0, 0, 0), (6, 7, 0, 1, 3)}
+
+
 def test_shards_are_contiguous_and_balanced(spark, odd_rows):
     frame = documents(spark, odd_rows)
     rows = sharding.document_shards(frame, 7).collect()
