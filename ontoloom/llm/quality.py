@@ -24,6 +24,7 @@ from .textarrays import NON_SPACE, Texts, find_words, mix, pack, per_group, repe
 GRAM_BYTES = 4
 BUCKET_BITS = 20
 WINDOW = 5
+NORMAL_5TH = 1.645  # standard deviations from a normal distribution's middle to its 5th percentile
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MEASURES = "struct<" + ", ".join(f"{c}: bigint" for c in COUNTS) + ", llr: double>"
 
@@ -135,9 +136,12 @@ def quality_scores(documents: DataFrame, trusted_ids: DataFrame, tolerance: floa
     `n_dup_lines` equal to an earlier line, and `n_repeat_words` in runs of
     five words that the text holds twice or more. The base rule fails texts of
     fewer than 10 words and those with over 20% repeated words. The others are
-    kept unless `llr` lies over `tolerance` standard deviations below the mean
-    of the trusted documents, whose ids `trusted_ids` lists. A null text has
-    no words. Without trusted documents the base rule alone decides.
+    kept unless `llr` lies over `tolerance` deviations below the median of the
+    trusted documents, whose ids `trusted_ids` lists. The deviation is taken
+    from their median and 5th percentile, so bad documents among them do not
+    widen it while they are fewer than one in twenty, and a language that
+    scores lower than most still counts. A null text has no words. Without
+    trusted documents the base rule alone decides.
     """
     spark = documents.sparkSession
     ids = broadcast_if_small(trusted_ids.select("doc_id").distinct().withColumn("_trusted", F.lit(True)))
@@ -154,6 +158,9 @@ def quality_scores(documents: DataFrame, trusted_ids: DataFrame, tolerance: floa
     scored = stored(measured, "quality").withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     )
-    typical = scored.where("trusted and not base_failed").agg(F.mean("llr").alias("mean"), F.stddev_pop("llr").alias("sd")).first()
-    lowest = float("-inf") if typical["mean"] is None else typical["mean"] - tolerance * max(typical["sd"], 1e-3)
+    typical = scored.where("trusted and not base_failed").agg(F.percentile_approx("llr", [0.05, 0.5]).alias("llr")).first()["llr"]
+    lowest = float("-inf")
+    if typical:
+        low, middle = typical
+        lowest = middle - tolerance * max((middle - low) / NORMAL_5TH, 1e-3)
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= lowest)).drop("trusted")

@@ -59,6 +59,16 @@ def test_quality_keeps_clean_text_and_rejects_debris(spark):
     assert all(r.kept for r in quality.quality_scores(rows, trusted.limit(0)).where("not base_failed").collect())
 
 
+def test_a_few_wrongly_trusted_documents_do_not_let_debris_pass(spark):
+    rng = random.Random(7)
+    clean = [(i, " ".join(sentence(rng) for _ in range(5)), None, None) for i in range(300)]
+    # Made-up debris; the first 6 documents of it are trusted by mistake.
+    debris = [(1000 + i, " ".join(w + "$$$" for w in sentence(rng, words=40).split()), None, None) for i in range(60)]
+    trusted = spark.createDataFrame([(i,) for i in [*range(200), *range(1000, 1006)]], "doc_id long")
+    out = {r.doc_id: r.kept for r in quality.quality_scores(spark.createDataFrame([*clean, *debris], DOCUMENT), trusted).collect()}
+    assert all(out[i] for i in range(300)) and not any(out[i] for i in range(1000, 1060))
+
+
 def test_language_model_on_held_out_text(spark):
     rng = random.Random(3)
     rows = [(i, sentence(rng, lang), lang, "x") for i, lang in enumerate(list(SYLLABLES) * 120)]
