@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from ..functions import vocab as V
 from ..functions.terms import TRIPLE_COLUMNS, col_
 from ..operators.closure import connected_components
+from ..operators.ordering import global_rank
 from . import turtle
 
 
@@ -157,12 +158,14 @@ def blank_node_groups(g: DataFrame) -> DataFrame:
 
 
 def write_turtle(g: DataFrame, path: str, rows_per_file: int = 500_000) -> int:
-    """Write sorted Turtle files grouped by subject; returns the number of files.
-
-    Triples are assigned to files by a key: the blank-node group of a
-    blank subject or object, else the subject, so a group of linked blank
-    nodes (whose labels are local to a file) stays in one file. Within a
-    file, triples are sorted by subject, predicate and object, and each line
+    """Write sorted Turtle files; returns the number of files.
+
+    Triples without blank nodes are ranked by subject, predicate and object
+    and cut into files of `rows_per_file`, so a subject with very many triples
+    goes on in the next file. Those with blank nodes follow in files of their
+    own, chosen by blank-node group: a group of linked blank nodes (whose
+    labels are local to a file) stays in one file. Within a file, triples are
+    sorted by subject, predicate and object, and each line
     ends with ',', ';' or '.' depending on the next line, computed with
     lead/lag over the file's sorted rows rather than by collecting a
     subject's triples into one row. Every file starts with the prefixes.
@@ -170,17 +173,21 @@ def write_turtle(g: DataFrame, path: str, rows_per_file: int = 500_000) -> int:
     """
     g = g.select(*TRIPLE_COLUMNS).distinct()
     spark = g.sparkSession
-    n_files = max(1, g.count() // rows_per_file + 1)
+    ordk = ["s", "p", "o", "o_kind", "o_dt", "o_lang"]
+    blank = F.col("s").startswith("_:") | (F.col("o_kind") == "bnode")
+    n = g.agg(F.count_if(~blank).alias("plain"), F.count_if(blank).alias("blank")).first()
+    n_plain, n_blank = (-(-x // rows_per_file) for x in n)
+    n_files = max(1, n_plain + n_blank)
+    plain = global_rank(g.where(~blank), ordk).withColumn("file", F.floor(F.col("pos") / rows_per_file).cast("int"))
     groups = blank_node_groups(g)
     sg = groups.select(F.col("node").alias("s"), F.col("grp").alias("s_grp"))
     og = groups.select(F.col("node").alias("o"), F.col("grp").alias("o_grp"))
-    keyed = (
-        g.join(sg, "s", "left")
+    grouped = (
+        g.where(blank).join(sg, "s", "left")
         .join(og.withColumn("o_kind", F.lit("bnode")), ["o", "o_kind"], "left")
-        .withColumn("fkey", F.coalesce("s_grp", "o_grp", "s"))
-        .withColumn("file", F.pmod(F.xxhash64("fkey"), F.lit(n_files)).cast("int"))
+        .withColumn("file", (n_plain + F.pmod(F.xxhash64(F.coalesce("s_grp", "o_grp")), F.lit(max(1, n_blank)))).cast("int"))
     )
-    ordk = ["s", "p", "o", "o_kind", "o_dt", "o_lang"]
+    keyed = plain.select("file", *ordk).unionByName(grouped.select("file", *ordk))
     w = Window.partitionBy("file", "section").orderBy(*ordk)
     s_txt = F.when(F.col("s").startswith("_:"), bnode_label(F.col("s"))).otherwise(_pname(F.col("s")))
     p_txt = F.when(F.col("p") == V.RDF_TYPE, F.lit("a")).otherwise(_pname(F.col("p")))

@@ -168,6 +168,21 @@ def test_turtle_export_round_trip_on_tables(spark, tmp_out):
     assert all(open(f, encoding="utf-8").read().startswith("@prefix") for f in files)
 
 
+def test_turtle_export_spreads_a_subject_with_many_triples(spark, tmp_out):
+    ex = "http://example.org/"
+    data = [(ex + "hot", f"{ex}p{i % 3}", str(i), "literal", V.XSD_STRING, "") for i in range(600)]
+    data += [(f"{ex}s{i}", ex + "p0", ex + "hot", "iri", "", "") for i in range(250)]
+    data += [(f"_:n{i}", ex + "next", f"_:n{i + 1}", "bnode", "", "") for i in range(20)]
+    g = triples_df(spark, data)
+    n_files = rdf_text.write_turtle(g, tmp_out + "/ttl", rows_per_file=100)
+    contents = [open(f, encoding="utf-8").read() for f in rdf_text.turtle_part_files(tmp_out + "/ttl")]
+    triples = [[ln for ln in c.splitlines() if not ln.startswith("@prefix")] for c in contents]
+    assert len(contents) == n_files == 10 and max(map(len, triples)) == 100
+    assert sorted(sum("_:" in ln for ln in t) for t in triples) == [0] * 9 + [20]
+    back = rdf_text.read_turtle(spark, tmp_out + "/ttl")
+    assert rows(back.where("o_kind != 'bnode'")) == sorted(data[:850])
+
+
 def test_corpus_ingest_skips_broken_documents(spark):
     d = data_dir("sf0.001")
     audit = {r.path: r.ok for r in io_jobs.turtle_syntax_audit(spark, d).collect()}
