@@ -51,7 +51,7 @@ def first_values(g: DataFrame, nodes: DataFrame) -> DataFrame:
     parts = F.array(*[F.lit(p) for p in RESTRICTION_PARTS])
     pairs = nodes.select("node", F.explode(parts).alias("part"))
     vals = g.where(F.col("p").isin([V.OWL + p for p in RESTRICTION_PARTS])).select(
-        F.col("s").alias("node"), F.substring(F.col("p"), len(V.OWL) + 1, 100).alias("part"), term_text().alias("t"))
+        F.col("s").alias("node"), F.substr("p", F.lit(len(V.OWL) + 1)).alias("part"), term_text().alias("t"))
     return pairs.join(vals, ["node", "part"], "left").groupBy("node", "part").agg(F.min("t").alias("value"))
 
 

@@ -144,12 +144,12 @@ def constraint_rows(shapes: DataFrame, lists: DataFrame | None = None) -> DataFr
         F.col("p").startswith(V.SH) & ~F.col("p").isin(SH_PATH, SH_MESSAGE, SH_NAME)
     ).select(
         F.col("s").alias("ps"),
-        F.substring(F.col("p"), len(V.SH) + 1, 200).alias("component"),
+        F.substr("p", F.lit(len(V.SH) + 1)).alias("component"),
         F.col("o").alias("param_o"), F.col("o_kind").alias("param_kind"),
     )
     # A nested shape (qualifiedValueShape) is described by its own parameters.
     sub = shapes.where(F.col("p").startswith(V.SH)).select(
-        F.col("s").alias("sub"), F.substring(F.col("p"), len(V.SH) + 1, 200).alias("sub_name"), F.col("o").alias("sub_o")
+        F.col("s").alias("sub"), F.substr("p", F.lit(len(V.SH) + 1)).alias("sub_name"), F.col("o").alias("sub_o")
     ).join(list_text.withColumnRenamed("head", "sub_o"), "sub_o", "left").groupBy("sub").agg(
         F.array_join(F.array_sort(F.collect_list(F.concat("sub_name", F.lit("="), F.coalesce("ltext", "sub_o")))), "; ").alias("subtext")
     )

@@ -273,3 +273,15 @@ def test_ingredient_trees_match_a_python_reading_up_to_blank_labels(spark):
             out.setdefault(prod, []).append((subs, qty))
         return {k: sorted(v) for k, v in out.items()}
     assert contents(got) == contents(expected)
+
+
+def test_constraint_names_are_kept_whole(spark):
+    name = "made" + "Up" * 150
+    shapes = triples_df(spark, [
+        ("ex:shape", VAL.SH_PROPERTY, "ex:ps", "iri", "", ""),
+        ("ex:ps", V.SH + name, "1", "literal", V.XSD_INTEGER, ""),
+        ("ex:ps", V.SH + "qualifiedValueShape", "ex:nested", "iri", "", ""),
+        ("ex:nested", V.SH + name, "2", "literal", V.XSD_INTEGER, ""),
+    ])
+    found = VAL.constraint_rows(shapes).select("component", "parameter")
+    assert rows(found) == [(name, "1"), ("qualifiedValueShape", name + "=2")]
