@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import decontamination, language_id, license_scan, mixing, near_dedup, quality, sharding, token_files, toxicity, warc
+from . import decontamination, language_id, lexical_search, license_scan, main_text, mixing, near_dedup, quality, sharding, token_alignment, token_files, toxicity, warc
 from .textarrays import use_small_batches
 
 SHARDS = 24
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,3 +101,24 @@ def token_index(spark: SparkSession, data_dir: str, tokenizer: str | None = None
     folder = scratch_path(spark, "tokens")
     manifest = token_files.write_tokens(table(spark, data_dir, "documents"), definition, folder)
     return token_files.read_tokens(manifest, folder, with_ids=False)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page and its length in characters."""
+    pages = table(spark, data_dir, "pages")
+    return pages.select("page_id", "url", main_text.extract_main_text("html").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level tokenizer and one of pieces cut each document, and how usual its pairs of tokens are.
+
+    `tokenizers` is the folder of both definitions, by default the one that the
+    environment variable TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return token_alignment.token_links(table(spark, data_dir, "documents"), os.path.join(folder, TOKENIZER), os.path.join(folder, PIECES))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
