@@ -40,6 +40,7 @@ RDFS_SEEALSO = RDFS + "seeAlso"
 RDFS_ISDEFINEDBY = RDFS + "isDefinedBy"
 OWL_CLASS = OWL + "Class"
 OWL_INVERSEOF = OWL + "inverseOf"
+OWL_SAMEAS = OWL + "sameAs"
 OWL_RESTRICTION = OWL + "Restriction"
 OWL_OBJECTPROPERTY = OWL + "ObjectProperty"
 OWL_DATATYPEPROPERTY = OWL + "DatatypeProperty"

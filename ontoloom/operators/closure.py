@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import vocab as V
 from ..functions.terms import term_text
 from ..session import cut_lineage
-from .sizing import BROADCAST_MAX_ROWS, broadcast_if_small
+from .sizing import BROADCAST_MAX_ROWS, broadcast_if_small, join_spread
 
 #: Every loop ends by itself on finite data; callers may set a lower limit.
 MAX_ROUNDS = sys.maxsize
@@ -106,30 +106,39 @@ def _closure_by_steps(e: DataFrame, max_rounds: int) -> DataFrame:
 def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Label each node with the smallest node of its component (direction ignored).
 
-    Each round every node takes the smallest label among itself and its
-    neighbours, then jumps to its label's label (pointer jumping), so long
-    chains converge in a number of rounds that grows with the logarithm of
-    their length rather than with it. It stops when no label changes.
+    Links are kept as (big, small) pairs and contracted in two steps that take
+    turns (alternating stars): first every `small` that has a smaller
+    neighbour itself is replaced by it, then all neighbours of a `big` are tied
+    to the smallest of them. Each step keeps components together and moves
+    links towards smaller nodes, until every component is a star around its
+    smallest node. The number of rounds grows with the logarithm of the longest
+    chain. No node, however many links it has, gathers them in one task.
     """
-    n = nodes.select(F.col("node")).distinct()
-    edges = links.select(F.col("a"), F.col("b"))
-    both = cut_lineage(
-        edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
-    labels = cut_lineage(n.withColumn("grp", F.col("node")))
+
+    def pairs(rows: DataFrame) -> tuple[DataFrame, int, tuple]:
+        found = cut_lineage(rows.where("big != small").distinct())
+        size, mark = found.agg(F.count(F.lit(1)), F.sum(F.xxhash64("big", "small").cast("decimal(38,0)"))).first()
+        return found, size, (size, mark)
+
+    def smallest(found: DataFrame, key: str) -> DataFrame:
+        return found.groupBy(F.col("big").alias(key)).agg(F.min("small").alias("least"))
+
+    stars, size, mark = pairs(links.where("a != b").select(F.greatest("a", "b").alias("big"), F.least("a", "b").alias("small")))
     for _ in range(max_rounds):
-        via = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "grp")
-        step = labels.unionByName(via).groupBy("node").agg(F.min("grp").alias("grp"))
-        hop = step.select(F.col("node").alias("grp"), F.col("grp").alias("grp2"))
-        new = cut_lineage(
-            step.join(hop, "grp", "left").select("node", F.least("grp", F.coalesce("grp2", "grp")).alias("grp"))
-        )
-        if new.join(labels, ["node", "grp"], "left_anti").isEmpty():
-            return new
-        labels = new
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        if not size:
+            break
+        lowered = join_spread(stars, smallest(stars, "small"), "small", size).select("big", F.coalesce("least", "small").alias("small"))
+        stars, size, _ = pairs(lowered)
+        tied = join_spread(stars, smallest(stars, "big"), "big", size)
+        stars, size, new_mark = pairs(tied.select(F.inline(F.array(
+            F.struct(F.col("big"), F.col("least").alias("small")), F.struct(F.col("small").alias("big"), F.col("least").alias("small"))))))
+        if new_mark == mark:
+            break
+        mark = new_mark
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    labels = stars.select(F.col("big").alias("node"), F.col("small").alias("grp"))
+    return nodes.select("node").distinct().join(labels, "node", "left").select("node", F.coalesce("grp", "node").alias("grp"))
 
 
 def list_items(g: DataFrame, heads: DataFrame, terms: bool = False) -> DataFrame:

@@ -7,6 +7,8 @@ shuffles.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,10 @@ from ..functions import vocab as V
 from ..functions.terms import TRIPLE_COLUMNS, col_, mint_iri, strip_text, triple
 
 
-def emit(df: DataFrame, structs: list[Column]) -> DataFrame:
-    """Triples from a list of triple structs per row; null or partly null structs emit nothing."""
-    out = df.select(F.inline(F.array(*structs)))
-    return out.where(F.col("s").isNotNull() & F.col("p").isNotNull() & F.col("o").isNotNull()).select(*TRIPLE_COLUMNS)
+def emit(df: DataFrame, structs: list[Column], keep: Sequence[str] = ()) -> DataFrame:
+    """Triples from a list of triple structs per row, after the columns to `keep`; null or partly null structs emit nothing."""
+    out = df.select(*keep, F.inline(F.array(*structs)))
+    return out.where(F.col("s").isNotNull() & F.col("p").isNotNull() & F.col("o").isNotNull()).select(*keep, *TRIPLE_COLUMNS)
 
 
 def type_triple(subject: Column, class_ns: str, type_col: Column) -> Column:
@@ -38,12 +40,12 @@ def link_triple(subject: Column, p: str, target: Column) -> Column:
     return F.when(target.isNotNull(), triple(subject, p, target, "iri"))
 
 
-def product_graph(products: DataFrame, id_col: str = "NK_PRODUCT", name_col: str = "NAME",
-                  type_col: str = "TYPE") -> DataFrame:
-    """Products to triples: one subject per stripped id with its types and German names.
+def product_triples(products: DataFrame, id_col: str = "NK_PRODUCT", name_col: str = "NAME",
+                    type_col: str = "TYPE", keep: Sequence[str] = ()) -> DataFrame:
+    """The type and German name of each product row, not yet distinct, after the columns to `keep`.
 
     Rows without id or name are dropped before trimming; a missing type gets
-    the default product class; rows sharing an id merge into one subject.
+    the default product class.
     """
     kept = products.dropna(subset=[id_col, name_col])
     subject = mint_iri(V.PRODUCT, id_col)
@@ -51,7 +53,13 @@ def product_graph(products: DataFrame, id_col: str = "NK_PRODUCT", name_col: str
     return emit(kept, [
         type_triple(subject, V.PPP, cls),
         lang_triple(subject, V.SCHEMA_NAME, strip_text(name_col), "de"),
-    ]).distinct()
+    ], keep)
+
+
+def product_graph(products: DataFrame, id_col: str = "NK_PRODUCT", name_col: str = "NAME",
+                  type_col: str = "TYPE") -> DataFrame:
+    """Products to triples: one subject per stripped id; rows sharing an id merge into one subject."""
+    return product_triples(products, id_col, name_col, type_col).distinct()
 
 
 def iso_date(c) -> Column:

@@ -31,7 +31,7 @@ def _products(spark: SparkSession, data_dir: str, latest: bool = False) -> DataF
     return X.product_columns(X.data_lines(lines))
 
 
-def _typed_products(products: DataFrame) -> DataFrame:
+def typed_products(products: DataFrame) -> DataFrame:
     return products.withColumn("TYPE", X.recode("TYPE", V.VALUE_RECODES["product_type"]))
 
 
@@ -46,7 +46,7 @@ def export_to_product_graph(spark: SparkSession, data_dir: str, output_path: str
     if rejected_path:
         lines.where(F.col("reason") == "field_count").select("file_name", "line_no", "line", "reason") \
             .write.mode("errorifexists").parquet(rejected_path)
-    products = _typed_products(X.product_columns(lines.where(F.col("n_fields") == 16)))
+    products = typed_products(X.product_columns(lines.where(F.col("n_fields") == 16)))
     g = product_graph(products)
     if output_path:
         write_triples(g, output_path)
@@ -55,7 +55,7 @@ def export_to_product_graph(spark: SparkSession, data_dir: str, output_path: str
 
 def product_type_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """rdf:type triples of every kept product line, all deliveries."""
-    p = _typed_products(_products(spark, data_dir)).dropna(subset=["NK_PRODUCT", "NAME"])
+    p = typed_products(_products(spark, data_dir)).dropna(subset=["NK_PRODUCT", "NAME"])
     cls = F.coalesce(F.col("TYPE"), F.lit(V.DEFAULT_PRODUCT_CLASS))
     return emit(p, [triple(mint_iri(V.PRODUCT, "NK_PRODUCT"), V.RDF_TYPE, F.concat(F.lit(V.PPP), cls))]).distinct()
 
@@ -68,7 +68,7 @@ def product_name_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_product_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product class per kept line, PlantProtectionProduct when the type is missing."""
-    p = _typed_products(_products(spark, data_dir)).dropna(subset=["NK_PRODUCT", "NAME"])
+    p = typed_products(_products(spark, data_dir)).dropna(subset=["NK_PRODUCT", "NAME"])
     cls = F.coalesce(F.col("TYPE"), F.lit(V.DEFAULT_PRODUCT_CLASS))
     return p.select("file_name", "line_no", cls.alias("product_class"), F.concat(F.lit(V.PPP), cls).alias("class_iri"))
 

@@ -6,8 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import vocab as V
 from ..functions.terms import TRIPLE_COLUMNS
+from ..operators.closure import connected_components
 from ..operators.ordering import global_rank
+from ..operators.sizing import join_spread
 from ..session import cut_lineage, scratch_path
 from ..sources import rdf_text, turtle
 from ..sources.tables import merged_graph, read_table, triples
@@ -39,6 +42,30 @@ def turtle_corpus_ingest(spark: SparkSession, data_dir: str, strict: bool = Fals
     return turtle.ingested_triples(parsed, strict=strict)
 
 
+#: Namespaces whose IRIs name register entries.
+REGISTER_ENTRIES = (V.SUBSTANCE, V.COMPANY)
+
+
+def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which IRIs name the same entity by the identity links of the published graph and of all Turtle files.
+
+    Links hold in both directions and along chains. `entity` is the smallest IRI
+    of an entity, `n_iris` its number of IRIs, and `n_register` how many of
+    those are substances or companies of the register: above 1, the links merge
+    different register entries.
+    """
+    merged = triples(spark, data_dir, "release_triples").unionByName(turtle_corpus_ingest(spark, data_dir).select(*TRIPLE_COLUMNS))
+    links = cut_lineage(
+        merged.where((F.col("p") == V.OWL_SAMEAS) & (F.col("o_kind") == "iri") & ~F.col("s").startswith("_:"))
+        .select(F.col("s").alias("a"), F.col("o").alias("b")).distinct()
+    )
+    clusters = cut_lineage(connected_components(links.select(F.explode(F.array("a", "b")).alias("node")), links))
+    in_register = F.col("node").startswith(REGISTER_ENTRIES[0]) | F.col("node").startswith(REGISTER_ENTRIES[1])
+    sizes = clusters.groupBy("grp").agg(F.count(F.lit(1)).alias("n_iris"), F.count_if(in_register).alias("n_register"))
+    found = join_spread(clusters, sizes, "grp", clusters.count())
+    return found.select(F.col("node").alias("iri"), F.col("grp").alias("entity"), "n_iris", "n_register")
+
+
 def ntriples_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the published graph as N-Triples and read it back."""
     g = triples(spark, data_dir, "release_triples").distinct()

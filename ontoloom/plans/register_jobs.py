@@ -11,6 +11,7 @@ from ..functions import vocab as V
 from ..functions.terms import TRIPLE_COLUMNS, WS_SQL, join_distinct, mint_iri, strip_text
 from ..operators import register as R
 from ..operators.closure import transitive_closure
+from ..operators.sizing import broadcast_if_small
 from ..operators.mapping import blank_node, decimal_literal, emit, iso_date, lang_triple, link_triple, triple, typed_triple
 from ..session import cut_lineage
 from ..sources.tables import read_table
@@ -212,9 +213,8 @@ def ingredient_share_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).distinct()
 
 
-def code_hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ancestor of each code through its parent keys, with the fewest edges."""
-    codes = _codes(spark, data_dir)
+def _codes_above(codes: DataFrame, with_depth: bool = False) -> DataFrame:
+    """Every ancestor of each code through its parent keys, if wanted with the fewest edges."""
     sep = "\u0001"
     edges = codes.select("meta_name", "primary_key", F.explode("parent_keys").alias("parent")).where(
         F.col("parent").isNotNull()
@@ -222,15 +222,20 @@ def code_hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat_ws(sep, "meta_name", "primary_key").alias("start"),
         F.concat_ws(sep, "meta_name", "parent").alias("end"),
     )
-    clo = transitive_closure(edges, with_depth=True)
+    clo = transitive_closure(edges, with_depth=with_depth)
     return clo.select(
         F.split_part("start", F.lit(sep), F.lit(1)).alias("meta_name"),
         F.split_part("start", F.lit(sep), F.lit(2)).alias("primary_key"),
         F.split_part("end", F.lit(sep), F.lit(2)).alias("ancestor_key"),
-        F.col("depth").cast("int"),
+        *([F.col("depth").cast("int")] if with_depth else []),
     )
 
 
+def code_hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ancestor of each code through its parent keys, with the fewest edges."""
+    return _codes_above(_codes(spark, data_dir), with_depth=True)
+
+
 def code_label_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per code with its descriptions per language, code and parent count."""
     codes = _codes(spark, data_dir)
@@ -273,6 +278,34 @@ def indication_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     ).dropDuplicates(["id", "indication_pos", "culture_key", "pest_key"])
 
 
+def crop_pest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many current products are authorised for each crop and pest, and for the groups above them.
+
+    An indication pairs its crops with its pests, and each counts for all groups
+    above it. A product counts once per pair. Rows are made distinct after each
+    hierarchy, with the product as part of the key, so neither a pair that many
+    products share nor the topmost groups gather in one task.
+    """
+    ind = R.indications(R.current_records(_records(spark, data_dir), columns=["indications"]))
+    pairs = (
+        ind.select("id", F.explode("ind.culture.primary_key").alias("culture_key"), F.col("ind.pest.primary_key").alias("pests"))
+        .select("id", "culture_key", F.explode("pests").alias("pest_key")).dropna().distinct()
+    )
+    above = cut_lineage(_codes_above(_codes(spark, data_dir).where(F.col("meta_name").isin("Culture", "Pest"))))
+    for key, meta in (("culture_key", "Culture"), ("pest_key", "Pest")):
+        groups = broadcast_if_small(above.where(F.col("meta_name") == meta).groupBy(F.col("primary_key").alias(key)).agg(F.collect_set("ancestor_key").alias("above")))
+        own = F.array(F.col(key))
+        counted = F.array_union(own, F.coalesce("above", own))
+        others = [c for c in pairs.columns if c != key]
+        pairs = pairs.join(groups, key, "left").select(*others, F.explode(counted).alias(key)).distinct()
+    counts = pairs.groupBy("culture_key", "pest_key").agg(F.count(F.lit(1)).alias("n_products"))
+    labels = cut_lineage(code_label_pivot(spark, data_dir).where(F.col("meta_name").isin("Culture", "Pest")).select("meta_name", "primary_key", "label_de"))
+    for key, meta, name in (("culture_key", "Culture", "culture_de"), ("pest_key", "Pest", "pest_de")):
+        named = labels.where(F.col("meta_name") == meta).select(F.col("primary_key").alias(key), F.col("label_de").alias(name))
+        counts = counts.join(broadcast_if_small(named), key, "left").fillna("", [name])
+    return counts.select("culture_key", "pest_key", "culture_de", "pest_de", "n_products")
+
+
 def substance_product_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current products per substance key, and how many hold it as an active ingredient."""
     cur = R.current_records(_records(spark, data_dir), columns=["ingredients"])
@@ -562,3 +595,24 @@ FROM pairs p
 LEFT JOIN names c ON c.meta_name = 'Culture' AND c.primary_key = p.culture_key
 LEFT JOIN names q ON q.meta_name = 'Pest' AND q.primary_key = p.pest_key
 """
+
+
+CROP_PEST_COVERAGE_SQL = f"""
+WITH pairs AS (
+  SELECT DISTINCT id, culture_key, pest_key FROM ({INDICATION_CATALOGUE_SQL}) WHERE culture_key IS NOT NULL AND pest_key IS NOT NULL
+), up AS (
+  SELECT meta_name, primary_key, ancestor_key FROM ({CODE_HIERARCHY_CLOSURE_SQL})
+), crops AS (
+  SELECT id, culture_key, pest_key FROM pairs
+  UNION SELECT id, ancestor_key, pest_key FROM pairs JOIN up ON meta_name = 'Culture' AND primary_key = culture_key
+), counted AS (
+  SELECT id, culture_key, pest_key FROM crops
+  UNION SELECT id, culture_key, ancestor_key FROM crops JOIN up ON meta_name = 'Pest' AND primary_key = pest_key
+), labels AS (SELECT meta_name, primary_key, label_de FROM ({CODE_LABEL_PIVOT_SQL}))
+SELECT culture_key, pest_key, coalesce(any_value(c.label_de), '') AS culture_de, coalesce(any_value(q.label_de), '') AS pest_de,
+       count(DISTINCT id) AS n_products
+FROM counted
+LEFT JOIN labels c ON c.meta_name = 'Culture' AND c.primary_key = culture_key
+LEFT JOIN labels q ON q.meta_name = 'Pest' AND q.primary_key = pest_key
+GROUP BY culture_key, pest_key
+"""

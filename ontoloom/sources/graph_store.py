@@ -66,6 +66,26 @@ def write_graph_version(new: DataFrame, store_path: str, graph: str) -> int:
     return version
 
 
+def read_graph(spark: SparkSession, store_path: str, graph: str) -> DataFrame | None:
+    """Triples of the latest version of one named graph; None if it has no version."""
+    folder = graph_folder(store_path, graph)
+    commits = _commits(spark, folder)
+    if not commits:
+        return None
+    return spark.read.schema(QUAD_SCHEMA).parquet(os.path.join(folder, commits[-1][1])).select(*TRIPLE_COLUMNS)
+
+
+def write_if_changed(new: DataFrame, store_path: str, graph: str) -> bool:
+    """Write a new version of one named graph, unless its distinct triples are those of the latest version."""
+    old = read_graph(new.sparkSession, store_path, graph)
+    if old is not None:
+        sides = new.select(*TRIPLE_COLUMNS, F.lit(1).alias("side")).unionByName(old.withColumn("side", F.lit(2)))
+        if sides.groupBy(*TRIPLE_COLUMNS).agg(F.count_distinct("side").alias("n")).where("n = 1").isEmpty():
+            return False
+    write_graph_version(new, store_path, graph)
+    return True
+
+
 def record_folder(store_path: str, graph: str, version: int) -> str:
     """Where the validation record of one version of a graph is kept."""
     return os.path.join(store_path, "validation", os.path.basename(graph_folder(store_path, graph)), f"v{version:09d}")

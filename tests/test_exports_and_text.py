@@ -52,7 +52,7 @@ def test_product_graph_reference_cases(spark):
         [("products_20260101_00000.csv", i + 1, x, 20260101) for i, x in enumerate(lines)],
         "file_name string, line_no long, line string, delivery_id long")
     from ontoloom.operators.mapping import product_graph
-    prods = export_jobs._typed_products(X.product_columns(X.data_lines(df)))
+    prods = export_jobs.typed_products(X.product_columns(X.data_lines(df)))
     got = rows(product_graph(prods))
     p1, p3 = V.PRODUCT + "P1", V.PRODUCT + "P3"
     assert got == sorted([

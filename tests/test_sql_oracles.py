@@ -6,6 +6,7 @@ from conftest import data_dir, rows
 
 from ontoloom.plans import (
     catalogue_jobs,
+    delivery_jobs,
     export_jobs,
     inference_jobs,
     io_jobs,
@@ -39,6 +40,8 @@ CASES = [
     (catalogue_jobs.dangling_references, catalogue_jobs.DANGLING_REFERENCES_SQL),
     (io_jobs.canonical_order, io_jobs.CANONICAL_ORDER_SQL),
     (release_jobs.shapes_merge, release_jobs.SHAPES_MERGE_SQL),
+    (delivery_jobs.product_change_log, delivery_jobs.PRODUCT_CHANGE_LOG_SQL),
+    (register_jobs.crop_pest_coverage, register_jobs.CROP_PEST_COVERAGE_SQL),
 ]
 
 TABLES = ["ontology_triples", "release_triples", "kb_statements", "export_lines", "delivery_manifest",
