@@ -309,14 +309,15 @@ CODE_LINK_PREDICATES = {
 
 
 def product_code_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hazard and precautionary statement links from the latest delivery's code files.
+    """Hazard and precautionary statement links from the latest delivery's code files, corrected files included.
 
     Code lines with 9 quote-aware fields, a product id and a code of type
     CodeR (hazard statement) or CodeS (precautionary statement) link the
     product to the statement `ghs:` + stripped code. Codes that cannot form
     an IRI are left out.
     """
-    lines = X.data_lines(X.latest_delivery(_lines(spark, data_dir), X.CODE_FILE), X.CODE_FILE)
+    delivered = _lines(spark, data_dir).unionByName(read_table(spark, data_dir, "code_corrections"))
+    lines = X.data_lines(X.latest_delivery(delivered, X.CODE_FILE), X.CODE_FILE)
     lines = lines.where(F.col("n_fields") == len(V.CODE_EXPORT_COLUMNS))
     cols = {name: null_tokens(F.get(F.col("fields"), i)) for i, name in enumerate(V.CODE_EXPORT_COLUMNS)}
     pred = F.create_map(*[x for kv in CODE_LINK_PREDICATES.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])

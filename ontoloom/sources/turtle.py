@@ -77,6 +77,15 @@ class TurtleError(ValueError):
     pass
 
 
+def _code_point(escape: str, length: int) -> str:
+    """The character of a numeric escape; surrogates are none."""
+    if len(escape) == length and re.fullmatch(r"\\[uU][0-9A-Fa-f]+", escape):
+        code = int(escape[2:], 16)
+        if code < 0xD800 or 0xDFFF < code <= 0x10FFFF:
+            return chr(code)
+    raise TurtleError(f"bad escape {escape}")
+
+
 def _unescape(body: str) -> str:
     out = []
     i = 0
@@ -90,12 +99,10 @@ def _unescape(body: str) -> str:
         if nxt in _ESCAPES:
             out.append(_ESCAPES[nxt])
             i += 2
-        elif nxt == "u":
-            out.append(chr(int(body[i + 2:i + 6], 16)))
-            i += 6
-        elif nxt == "U":
-            out.append(chr(int(body[i + 2:i + 10], 16)))
-            i += 10
+        elif nxt in ("u", "U"):
+            end = i + (6 if nxt == "u" else 10)
+            out.append(_code_point(body[i:end], end - i))
+            i = end
         else:
             raise TurtleError(f"bad escape \\{nxt}")
     return "".join(out)
@@ -154,9 +161,16 @@ class _Parser:
     def label(self, lab: str) -> str:
         return f"_:{self.scope}_{lab[2:]}"
 
+    def resolved(self, iri: str) -> str:
+        """An IRI as it stands if it is absolute, else joined to the base; an empty fragment keeps its `#`."""
+        if not self.base or re.match(r"[A-Za-z][A-Za-z0-9+.\-]*:", iri):
+            return iri
+        joined = urljoin(self.base, iri)
+        return joined + "#" if iri.endswith("#") and not joined.endswith("#") else joined
+
     def iri_of(self, kind: str, val: str, line: int) -> str:
         if kind == "iri":
-            return urljoin(self.base, _unescape(val[1:-1])) if self.base else _unescape(val[1:-1])
+            return self.resolved(_unescape(val[1:-1]))
         pfx, _, local = val.partition(":")
         if pfx not in self.prefixes:
             raise TurtleError(f"line {line}: undefined prefix '{pfx}:'")

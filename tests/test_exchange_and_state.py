@@ -33,6 +33,7 @@ def test_ntriples_escapes_and_bad_lines(spark, tmp_path):
 @pytest.mark.parametrize("text, subject, value", [
     ("@base <http://x/a/> . <b> <p> <../c> .", "http://x/a/b", "http://x/c"),
     ("BASE <http://x/> <b> <p> <#f> .", "http://x/b", "http://x/#f"),
+    ("@base <http://x/a> . @prefix e: <http://y/ns#> . @prefix f: <#> . e:a e:p f:b .", "http://y/ns#a", "http://x/a#b"),
     (r"<http://x/\u00e9> <http://x/p> 1 .", "http://x/é", "1"),
     (r"@prefix e: <http://x/> . e:a\,b e:p e:%C3%A9.", "http://x/a,b", "http://x/%C3%A9"),
     ("@prefix e: <http://x/> . e:a.b e:p e:c.", "http://x/a.b", "http://x/c"),
@@ -42,7 +43,8 @@ def test_valid_turtle(text, subject, value):
     assert (triple[0], triple[2]) == (subject, value)
 
 
-@pytest.mark.parametrize("text", ["[] .", "@prefix e: <http://x/> . e:a%zz e:p 1 .", "@base e:x .", "<a> <b> ."])
+@pytest.mark.parametrize("text", ["[] .", "@prefix e: <http://x/> . e:a%zz e:p 1 .", "@base e:x .", "<a> <b> .",
+                                  r'<a:s> <a:p> "\u12" .', r'<a:s> <a:p> "\uD83D" .', r'<a:s> <a:p> "\U00110000" .', r'<a:s> <a:p> "\u+123" .'])
 def test_invalid_turtle(text):
     with pytest.raises(TurtleError):
         parse_document(text, "f.ttl")

@@ -120,10 +120,11 @@ def test_turtle_decoder_reports_broken_documents(text, fragment):
 def test_same_blank_label_in_two_files_gives_two_nodes(spark):
     docs = spark.createDataFrame(
         [("a.ttl", "_:b <http://x/p> <http://x/o> ."), ("b.ttl", "_:b <http://x/p> <http://x/o> ."),
+         ("surrogate.ttl", r'<http://x/s> <http://x/p> "\uD83D" .'),
          ("empty.ttl", ""), ("bad.ttl", "<http://x/s> <http://x/p> .")], "path string, content string")
     parsed = turtle.parse_documents(docs)
     assert rows(turtle.syntax_audit(parsed).select("path", "ok")) == [
-        ("a.ttl", True), ("b.ttl", True), ("bad.ttl", False), ("empty.ttl", True)]
+        ("a.ttl", True), ("b.ttl", True), ("bad.ttl", False), ("empty.ttl", True), ("surrogate.ttl", False)]
     assert turtle.ingested_triples(parsed, strict=False).select("s").distinct().count() == 2
     with pytest.raises(turtle.TurtleError):
         turtle.ingested_triples(parsed, strict=True)
@@ -202,7 +203,8 @@ def test_release_triples_have_no_untyped_literals(spark):
 def test_product_code_links_match_a_python_reading(spark):
     d = data_dir("odd")
     con = duckdb.connect()
-    lines = con.execute(f"SELECT file_name, line_no, line, delivery_id FROM '{d}/export_lines.parquet'").fetchall()
+    lines = [x for t in ("export_lines", "code_corrections")
+             for x in con.execute(f"SELECT file_name, line_no, line, delivery_id FROM '{d}/{t}.parquet'").fetchall()]
     latest = max(x[3] for x in lines if x[0].startswith("codes_") and x[0].endswith(".csv"))
     nulls = set(V.NULL_TOKENS)
     pred = {"CodeR": V.PPP + "hasHazardStatement", "CodeS": V.PPP + "hasPrecautionaryStatement"}
