@@ -115,11 +115,13 @@ def mixed_words(documents: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), max_
 def mixed_documents(documents: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), max_passes: int = 3) -> DataFrame:
     """The mix itself: whole documents, each as often as the mix takes it.
 
-    The budget is the number of words that there are. Columns stay as they are.
+    The budget is the number of words that there are. Columns stay as they are,
+    whatever their names. Documents without words are not taken.
     """
     rows = stored(sized(documents), "sizes")
     sizes = source_sizes(rows)
     copies = mix_copies(rows, sizes, cycled_weights(list(sizes), cycle), sum(sizes.values()), max_passes)
-    found = _with_copies(documents, F.xxhash64(documents["text"]), copies, "inner")
-    repeated = found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return repeated.select(*[documents[c] for c in documents.columns])
+    # Whole documents travel in one column, so their own columns may have any names.
+    whole = documents.select(F.struct("*").alias("document"), "doc_id", "source", F.xxhash64("text").alias("text_hash"))
+    found = _with_copies(whole, whole["text_hash"], copies, "inner")
+    return found.select("document", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select("document.*")

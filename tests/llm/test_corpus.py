@@ -83,19 +83,33 @@ def test_large_groups_lose_no_link(spark):
     assert {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(frame).collect()} == dict(enumerate(label))
 
 
-def test_similar_texts_share_a_rare_shingle():
-    rng = random.Random(22)
-    rarity = np.linspace(1, 2, 1 << near_dedup.IDF_BITS, dtype=np.float32)
-    common = np.array(rng.choices(range(50), k=1 << near_dedup.IDF_BITS))
-    left = [" ".join(rng.choices("abcdef", k=rng.randrange(1, 80))) for _ in range(600)]
-    right = [t[: rng.randrange(len(t) // 2, len(t) + 1)] + " x" * rng.randrange(3) for t in left]
-    rare = [near_dedup.rarest_shingles(pa.array(t), rarity, common, 0.8).to_pylist() for t in (left, right)]
-    similar = near_dedup.similarities(pa.array(left), pa.array(right), rarity) >= 0.8
-    assert similar.sum() > 50
-    for a, b, same in zip(*rare, similar):
-        if same:
-            a, b = ({r["shingle"]: (r["left"], r["total"]) for r in x} for x in (a, b))
-            assert any(min(a[s][0], b[s][0]) >= 0.8 / 1.8 * (a[s][1] + b[s][1]) - 1e-3 for s in a.keys() & b.keys())
+def test_comparisons_grow_with_the_texts_not_their_square(spark, monkeypatch):
+    """Unlike pages that share a header and some paragraphs: twice as many give about twice as many comparisons."""
+    rng, sizes, stored = random.Random(5), [], near_dedup.stored
+
+    def count(rows, name):
+        out = stored(rows, name)
+        if name == "pairs":
+            sizes[-1] += out.count()
+        return out
+
+    monkeypatch.setattr(near_dedup, "stored", count)
+    header, shared = prose(rng, 60), [prose(rng, 40) for _ in range(12)]
+    pages = [(i, " ".join(sum([header, *rng.sample(shared, 4), prose(rng, 20)], [])), None) for i in range(600)]
+    for n in (300, 600):
+        sizes.append(0)
+        near_dedup.near_duplicate_classes(documents(spark, pages[:n])).count()
+    assert sizes[1] <= 3 * max(sizes[0], 100)
+
+
+def test_kept_documents_may_have_columns_of_any_name(spark):
+    frame = documents(spark, [(1, "a b c", None), (2, "a b c", None), (3, None, None)])
+    for name in ("_rows", "_id", "_node", "node", "grp", "rows", "id", "document", "c"):
+        frame = frame.withColumn(name, F.lit("x"))
+    kept = near_dedup.without_near_duplicates(frame)
+    assert kept.columns == frame.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    mixed = mixing.mixed_documents(frame.withColumn("_copies", F.lit(1)).withColumn("_copy", F.lit(1)))
+    assert mixed.columns == [*frame.columns, "_copies", "_copy"] and mixed.count()
 
 
 def test_similarity_is_weighted_jaccard():
