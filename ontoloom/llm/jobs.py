@@ -36,7 +36,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to WARC archives and return what the archives say about each."""
     folder = scratch_path(spark, "warc")
     manifest = warc.write_archives(table(spark, data_dir, "pages"), folder)
-    return warc.read_archives(manifest, folder, with_payload=False)
+    found = warc.read_archives(manifest, folder, with_payload=False)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,11 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.sizing import join_spread
+from .running import stored
 from .shared_files import new_file, read_file, write_with_manifest
 from .sharding import balanced_shards
 
@@ -31,25 +33,31 @@ RECORD = {"page_id": pa.int64(), "url": pa.string(), "payload_bytes": pa.int64()
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
-def page_records(pages: DataFrame) -> DataFrame:
-    """Record type of each page (page_id, url, html), its payload's size and digest, and the page a revisit refers to.
+def place_key() -> Column:
+    """A page's place in the archives: digits that sort like its id, null first and negative ones included, then its digest."""
+    ordered_id = F.lpad(F.hex(F.col("page_id").cast("long").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
+    return F.concat(F.coalesce(ordered_id, F.lit("")), F.lit("/"), F.sha2(F.coalesce("html", F.lit("")), 256))
+
+
+def page_keys(pages: DataFrame) -> DataFrame:
+    """Each page's place in the order of the archives, with its payload's digest and size but not the payload.
+
+    `key` sorts by page_id, then by digest. A null html is an empty payload.
+    """
+    size = F.coalesce(F.octet_length("html"), F.lit(0)).cast("long")
+    return pages.select(F.col("page_id").cast("long"), place_key().alias("key"), size.alias("bytes")).withColumn("digest", F.substring_index("key", "/", -1))
+
+
+def revisits(keys: DataFrame, n_pages: int) -> DataFrame:
+    """Keys of the pages that repeat another page's payload, with the page that they refer to.
 
     Of pages with the same payload of 100 bytes or more, those with the
-    smallest page_id are responses and keep it. A null html is an empty payload.
+    smallest page_id keep it, and the others refer to it.
     """
-    payload = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.coalesce("html", F.lit("")).alias("payload"))
-    payload = payload.withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)})
-    shared = (
-        payload.where(F.col("payload_bytes") >= LEAST_SHARED_BYTES)
-        .groupBy("payload_digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
-        .where("n > 1").select("payload_digest", "first_id")
-    )
-    revisit = F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
-    return payload.join(shared, "payload_digest", "left").select(
-        "page_id", "url", "payload_bytes", "payload_digest",
-        F.when(revisit, "revisit").otherwise("response").alias("record_type"),
-        F.when(revisit, F.col("first_id")).alias("refers_to"), F.when(~revisit, F.col("payload")).alias("payload"),
-    )
+    large = keys.where(F.col("bytes") >= LEAST_SHARED_BYTES).select("key", "page_id", "digest")
+    shared = large.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").select("digest", "first_id")
+    found = join_spread(large, shared, "digest", n_pages).where(F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id")))
+    return found.select("key", "first_id").distinct()
 
 
 def _record_name(page_id: int | None, digest: str) -> str:
@@ -88,14 +96,10 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     about `shard_bytes` of payload. A shard rolls to a new file once a file's
     compressed size reaches `file_bytes`. `date` is the records' capture date.
     """
-    # Digits that sort like the ids, negative ones included.
-    ordered_id = F.coalesce(F.lpad(F.hex(F.col("page_id").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0"), F.lit(""))
-    records = page_records(pages).withColumn("key", F.concat(ordered_id, F.lit("/"), "payload_digest"))
-    sizes = pages.select(
-        F.concat(ordered_id, F.lit("/"), F.sha2(F.coalesce("html", F.lit("")), 256)).alias("key"),
-        (F.coalesce(F.octet_length("html"), F.lit(0)) + 500).cast("long").alias("size"),
-    )
-    shards = (sizes.agg(F.sum("size")).first()[0] or 0) // shard_bytes + 1
+    keys = stored(page_keys(pages), "page_keys")
+    sizes = keys.select("key", (F.col("bytes") + 500).alias("size"))
+    size, n_pages = sizes.agg(F.sum("size"), F.count("*")).first()
+    shards = (size or 0) // shard_bytes + 1
     begins = []
     if shards > 1:
         first = balanced_shards(sizes, ["key"], "size", shards).groupBy("shard").agg(F.min("key").alias("key"))
@@ -105,8 +109,22 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     def shard_of(keys: pa.Array) -> pa.Array:
         return pa.array([bisect_right(begins, k) for k in keys.to_pylist()], pa.int32())
 
+    def page_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        """The rows of pages, each with what the row before it says about a revisit."""
+        revisit = {}
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if not row["is_page"]:
+                revisit = row
+                continue
+            again = revisit.get("key") == row["key"]
+            digest, payload = row["key"].partition("/")[2], row["payload"] or ""
+            yield row | {
+                "payload_digest": digest, "payload_bytes": len(payload.encode()), "payload": None if again else payload,
+                "record_type": "revisit" if again else "response", "refers_to": revisit["first_id"] if again else None,
+            }
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
+        rows = page_rows(batches)
         row, number, shard = next(rows, None), 0, None
         while row:
             number = number + 1 if row["shard"] == shard else 0
@@ -123,7 +141,11 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
                 pa.schema([("shard", pa.int32()), ("number", pa.int32()), ("name", pa.string()), ("records", pa.int64()),
                            ("bytes", pa.int64()), ("sha256", pa.string())]))
 
-    records = records.withColumn("shard", shard_of("key")).repartition(shards, "shard").sortWithinPartitions("shard", "key", "url")
+    # Payloads move once, to their shard. What is known about revisits travels next to them, in small rows of its own.
+    payloads = pages.select(place_key().alias("key"), F.lit(True).alias("is_page"),
+                            F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").alias("payload"))
+    rows = payloads.unionByName(revisits(keys, n_pages).withColumn("is_page", F.lit(False)), allowMissingColumns=True)
+    records = rows.withColumn("shard", shard_of("key")).repartitionById(shards, "shard").sortWithinPartitions("shard", "key", "is_page", "url")
     return write_with_manifest(records, folder, write, MANIFEST)
 
 
