@@ -115,26 +115,25 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = M
     chain. No node, however many links it has, gathers them in one task.
     """
 
-    def pairs(rows: DataFrame) -> tuple[DataFrame, int, tuple]:
+    def stored(rows: DataFrame) -> tuple[DataFrame, int, tuple]:
         found = cut_lineage(rows.where("big != small").distinct())
-        size, mark = found.agg(F.count(F.lit(1)), F.sum(F.xxhash64("big", "small").cast("decimal(38,0)"))).first()
-        return found, size, (size, mark)
+        state = found.agg(F.count(F.lit(1)), F.sum(F.xxhash64("big", "small").cast("decimal(38,0)"))).first()
+        return found, state[0], tuple(state)
 
     def smallest(found: DataFrame, key: str) -> DataFrame:
         return found.groupBy(F.col("big").alias(key)).agg(F.min("small").alias("least"))
 
-    stars, size, mark = pairs(links.where("a != b").select(F.greatest("a", "b").alias("big"), F.least("a", "b").alias("small")))
+    stars, size, before = stored(links.where("a != b").select(F.greatest("a", "b").alias("big"), F.least("a", "b").alias("small")))
     for _ in range(max_rounds):
         if not size:
             break
-        lowered = join_spread(stars, smallest(stars, "small"), "small", size).select("big", F.coalesce("least", "small").alias("small"))
-        stars, size, _ = pairs(lowered)
-        tied = join_spread(stars, smallest(stars, "big"), "big", size)
-        stars, size, new_mark = pairs(tied.select(F.inline(F.array(
+        lowered = join_spread(stars, smallest(stars, "small"), "small", size).select("big", F.coalesce("least", "small").alias("small")).distinct()
+        tied = join_spread(lowered, smallest(lowered, "big"), "big", size)
+        stars, size, now = stored(tied.select(F.inline(F.array(
             F.struct(F.col("big"), F.col("least").alias("small")), F.struct(F.col("small").alias("big"), F.col("least").alias("small"))))))
-        if new_mark == mark:
+        if now == before:
             break
-        mark = new_mark
+        before = now
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = stars.select(F.col("big").alias("node"), F.col("small").alias("grp"))

@@ -4,6 +4,7 @@ import csv
 import os
 from collections import defaultdict
 from datetime import datetime
+from functools import partial
 
 import pytest
 from conftest import data_dir, rows
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ontoloom.functions import vocab as V
 from ontoloom.functions.terms import TRIPLE_COLUMNS
-from ontoloom.operators import history
+from ontoloom.operators import closure, history
 from ontoloom.operators.closure import connected_components
 from ontoloom.operators.sizing import join_spread
 from ontoloom.plans import delivery_jobs, io_jobs
@@ -123,8 +124,10 @@ LINKS = {
 }
 
 
+@pytest.mark.parametrize("one_task", [0, 10**6])
 @pytest.mark.parametrize("name", LINKS)
-def test_connected_components(spark, name):
+def test_connected_components(spark, monkeypatch, name, one_task):
+    monkeypatch.setattr(closure, "join_spread", partial(join_spread, one_task=one_task))
     links = spark.createDataFrame(LINKS[name], "a long, b long")
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).unionByName(spark.createDataFrame([(-5,)], "node long"))
     assert dict(rows(connected_components(nodes, links))) == components(LINKS[name]) | {-5: -5}
@@ -133,7 +136,7 @@ def test_connected_components(spark, name):
 def test_a_hot_key_stays_spread_over_tasks(spark):
     frame = spark.range(40_000, numPartitions=4).select("id", F.when(F.col("id") % 4 < 3, 0).otherwise(F.col("id")).alias("k"))
     values = spark.range(0, 30_000, 3).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
-    joined = join_spread(frame, values, "k", 40_000)
+    joined = join_spread(frame, values, "k", 40_000, one_task=1000)
     assert rows(joined.select("id", "k", "v")) == rows(frame.join(values, "k", "left").select("id", "k", "v"))
     hot = joined.where("k = 0").groupBy(F.spark_partition_id()).count().collect()
     assert len(hot) == 4 and max(r["count"] for r in hot) == 7_500
