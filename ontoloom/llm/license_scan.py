@@ -36,9 +36,17 @@ NOTICES = {
     "the following conditions are met",
     "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
     "Public License as published by the Free Software Foundation",
+    "lgpl": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+    "Public License as published by the Free Software Foundation",
+    "agpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+    "Public License as published by the Free Software Foundation",
     "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "cc-by-nd": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "cc-by-nc-sa": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "cc-by-nc-nd": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
 }
 
 
@@ -79,7 +87,8 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, notic
     without ASCII case. `n_base` counts the exact places of `phrases`,
     `first_word` and `last_word` are the smallest and largest word where one
     starts, and `base_labels` their labels. `labels` adds the labels of
-    `notices` of which a span holds at least `coverage` of the word runs.
+    `notices` of which a span holds at least `coverage` of the word runs; of
+    overlapping spans the best one counts.
     `score` is the largest share of any template found, 0 without any match,
     and `spans` lists label, first word, last word and share of all finds.
     Null texts count as empty.
@@ -113,7 +122,14 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, notic
         .withColumn("share", F.when(F.col("size").isNotNull(), F.least(F.col("votes") / F.col("size"), F.lit(1.0))))
     )
     fits = F.col("to_word") - F.col("from_word") < 1.5 * (F.col("size") + RUN)
-    found = F.col("exact") | (F.col("share") >= coverage) & fits
+    merged = merged.withColumn("fits", ~F.col("exact") & (F.col("share") >= coverage) & fits)
+    # Related licences share most of their words. Where their notices overlap, the one with the most matching runs stands there.
+    in_text = Window.partitionBy("row", "fits").orderBy("from_word", "to_word", "template")
+    reached = F.max("to_word").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    merged = merged.withColumn("apart", (F.col("from_word") > reached).cast("int")).withColumn("place", F.sum(F.coalesce("apart", F.lit(1))).over(in_text))
+    rank = F.row_number().over(Window.partitionBy("row", "fits", "place").orderBy(F.desc("votes"), F.desc("share"), "template"))
+    merged = merged.withColumn("best", F.col("fits") & (rank == 1))
+    found = F.col("exact") | F.col("best")
     base = F.when(F.col("exact"), F.col("begin")).cast("long")
     names = lambda chosen: F.array_join(F.array_sort(F.collect_set(F.when(chosen, F.col("label")))), ",")
     return merged.groupBy("row", "doc_id", "n_words").agg(
