@@ -32,6 +32,11 @@ def held_out(parts: int, part: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("null"))) % parts == part
 
 
+def first_columns(rows: DataFrame, *names: str) -> DataFrame:
+    """The named columns first, then the others."""
+    return rows.select(*names, *[c for c in rows.columns if c not in names])
+
+
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to WARC archives and return what the archives say about each."""
     folder = scratch_path(spark, "warc")
@@ -52,10 +57,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = table(spark, data_dir, "documents").withColumn("held_out", held_out(5, 0))
     labels = table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     model = toxicity.train_toxicity_model(toxicity.labelled_documents(documents.where("not held_out"), labels))
-    return (
-        documents.select("doc_id", "held_out", toxicity.score_toxicity(documents, model).alias("r")).select("doc_id", "held_out", "r.*")
-        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
-    )
+    scored = documents.select("doc_id", "held_out", toxicity.score_toxicity(documents, model).alias("r")).select("doc_id", "held_out", "r.*")
+    return first_columns(scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int")), "doc_id", "held_out", "score", "predicted")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +69,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition counts, likelihood ratio and verdict for each document; documents labelled good are trusted."""
     trusted = table(spark, data_dir, "labels").where("quality = 1")
-    return quality.quality_scores(table(spark, data_dir, "documents"), trusted)
+    judged = quality.quality_scores(table(spark, data_dir, "documents"), trusted)
+    return first_columns(judged, "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +93,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a weighted mix of all sources takes."""
-    return mixing.mixed_words(table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    mixed = mixing.mixed_words(table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    return first_columns(mixed, "doc_id", "size", "source_size", "target", "taken")
 
 
 def token_index(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -158,7 +158,8 @@ def quality_scores(documents: DataFrame, trusted_ids: DataFrame, tolerance: floa
     scored = stored(measured, "quality").withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     )
-    typical = scored.where("trusted and not base_failed").agg(F.percentile_approx("llr", [0.05, 0.5]).alias("llr")).first()["llr"]
+    # Exact percentiles of rounded scores: few distinct values to count, and the same result however rows are spread.
+    typical = scored.where("trusted and not base_failed").agg(F.percentile(F.round("llr", 3), [0.05, 0.5]).alias("llr")).first()["llr"]
     lowest = float("-inf")
     if typical:
         low, middle = typical
