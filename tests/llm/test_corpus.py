@@ -84,22 +84,22 @@ def test_large_groups_lose_no_link(spark):
 
 
 def test_comparisons_grow_with_the_texts_not_their_square(spark, monkeypatch):
-    """Unlike pages that share a header and some paragraphs: twice as many give about twice as many comparisons."""
+    """Unlike pages that share a header and some paragraphs: each is compared with a few others in a round, however many there are."""
     rng, sizes, stored = random.Random(5), [], near_dedup.stored
 
     def count(rows, name):
         out = stored(rows, name)
         if name == "pairs":
-            sizes[-1] += out.count()
+            sizes[-1].append(out.count())
         return out
 
     monkeypatch.setattr(near_dedup, "stored", count)
     header, shared = prose(rng, 60), [prose(rng, 40) for _ in range(12)]
     pages = [(i, " ".join(sum([header, *rng.sample(shared, 4), prose(rng, 20)], [])), None) for i in range(600)]
     for n in (300, 600):
-        sizes.append(0)
+        sizes.append([])
         near_dedup.near_duplicate_classes(documents(spark, pages[:n])).count()
-    assert sizes[1] <= 3 * max(sizes[0], 100)
+        assert max(sizes[-1]) <= near_dedup.COMPARED * n, sizes
 
 
 def test_kept_documents_may_have_columns_of_any_name(spark):
