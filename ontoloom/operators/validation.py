@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from ..functions import vocab as V
 from ..functions.terms import anchored
 from .closure import list_items, transitive_closure
-from .inference import instance_types
+from .graphs import graph_diff
+from .inference import instance_types, stated_types
 from ..session import cut_lineage
 from .sizing import broadcast_if_small
 
@@ -339,6 +340,55 @@ def validate(g: DataFrame, shapes: DataFrame, types: DataFrame | None = None,
     return reduce(lambda a, b: a.unionByName(b), out).select(*VIOLATION_COLUMNS)
 
 
+def affected_nodes(before: DataFrame, after: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Distinct nodes (focus) whose checks can end differently in two graphs.
+
+    These are the subjects of changed triples and the nodes that have one of
+    them as a value on a checked path: one step for the class of a value, and
+    one more for each level of nested shapes.
+    """
+    paths = broadcast_if_small(shapes.where(F.col("p") == SH_PATH).select(F.col("o").alias("p")).distinct())
+    links = cut_lineage(
+        before.unionByName(after).where(F.col("o_kind") != "literal").join(paths, "p", "left_semi")
+        .select(F.col("s").alias("focus"), F.col("o").alias("value")).distinct()
+    )
+    reached = cut_lineage(graph_diff(before, after).select(F.col("s").alias("focus")).distinct())
+    # Shapes without cycles nest at most as deep as they have references.
+    for _ in range(node_references(shapes).count() + 1):
+        above = links.join(reached.withColumnRenamed("focus", "value"), "value", "left_semi").select("focus").distinct()
+        new = cut_lineage(above.join(reached, "focus", "left_anti"))
+        if new.isEmpty():
+            break
+        reached = cut_lineage(reached.unionByName(new))
+    return reached
+
+
+def violation_changes(violations: DataFrame, before: DataFrame, after: DataFrame, shapes: DataFrame) -> DataFrame:
+    """(focus, shape, path, component, n_before, n_after) where the numbers of violations differ.
+
+    `violations` are those of `before`. Only nodes affected by a changed triple
+    are validated in `after`; the others keep theirs. Both graphs hold all
+    inferred types. Blank nodes keep no name between graphs and count together
+    under focus ''.
+    """
+    affected = affected_nodes(before, after, shapes)
+    types = cut_lineage(stated_types(after))
+    focus = cut_lineage(focus_nodes(shapes, types).join(affected, "focus", "left_semi"))
+    fresh = validate(after, shapes, types, focus)
+
+    def numbered(found: DataFrame, n_before: int, n_after: int) -> DataFrame:
+        return found.select(
+            F.when(F.col("focus").startswith("_:"), F.lit("")).otherwise(F.col("focus")).alias("focus"),
+            "shape", "path", "component", F.lit(n_before).alias("b"), F.lit(n_after).alias("a"))
+
+    lasting = violations.join(affected, "focus", "left_anti")
+    return (
+        numbered(violations, 1, 0).unionByName(numbered(lasting, 0, 1)).unionByName(numbered(fresh, 0, 1))
+        .groupBy("focus", "shape", "path", "component")
+        .agg(F.sum("b").alias("n_before"), F.sum("a").alias("n_after")).where("n_before != n_after")
+    )
+
+
 def focus_nodes(shapes: DataFrame, types: DataFrame) -> DataFrame:
     """(shape, focus) for every targeted shape."""
     tgt = broadcast_if_small(shapes.where(F.col("p") == SH_TARGETCLASS).select(F.col("s").alias("shape"), F.col("o").alias("cls")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions import vocab as V
 from ..functions.terms import TRIPLE_COLUMNS
+from ..operators import blank_nodes
 from ..operators.closure import connected_components
 from ..operators.ordering import global_rank
 from ..operators.sizing import join_spread
@@ -82,6 +83,30 @@ def sorted_turtle_export(spark: SparkSession, data_dir: str, path: str | None =
     return rdf_text.read_turtle(spark, out)
 
 
+def turtle_with_split_groups(g: DataFrame, path: str, base: str, rows_per_file: int = 500_000) -> DataFrame:
+    """Write Turtle files and read them back. Groups of linked blank nodes that are too large for one file are split.
+
+    Their blank nodes have IRIs below `base` in the files and are blank nodes again in the result.
+    """
+    prefix = blank_nodes.unused_prefix(g, base)
+    rdf_text.write_turtle(blank_nodes.name_large_groups(g, prefix, rows_per_file), path, rows_per_file)
+    return blank_nodes.iris_as_blank_nodes(rdf_text.read_turtle(g.sparkSession, path), prefix)
+
+
+def blank_node_iris(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The merged graph with an IRI in place of each blank node, so that its parts can be loaded apart.
+
+    The graph is also written as Turtle files, in which only groups too large
+    for one file have such IRIs, and the files are read back as a check.
+    """
+    g = cut_lineage(merged_graph(spark, data_dir))
+    base = V.PPP + ".well-known/genid/"
+    restored = turtle_with_split_groups(g, path or scratch_path(spark, "turtle"), base)
+    if restored.count() != g.count():
+        raise RuntimeError("the Turtle files don't hold the same number of triples as the graph")
+    return blank_nodes.blank_nodes_as_iris(g, blank_nodes.unused_prefix(g, base))
+
+
 def canonical_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct published triple with its rank in code-point order of all columns."""
     g = triples(spark, data_dir, "release_triples").distinct()
@@ -96,7 +121,7 @@ SELECT s, p, o, o_kind, o_dt, o_lang, row_number() OVER (ORDER BY s, p, o, o_kin
 
 def blank_node_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each blank node with the smallest label of its linked group."""
-    return rdf_text.blank_node_groups(merged_graph(spark, data_dir))
+    return blank_nodes.blank_node_groups(merged_graph(spark, data_dir))
 
 
 BLANK_NODE_GROUPS_SQL = """

@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from ..functions import vocab as V
 from ..functions.terms import TRIPLE_COLUMNS, col_
-from ..operators.closure import connected_components
+from ..operators.blank_nodes import blank_node_groups
 from ..operators.ordering import global_rank
 from . import turtle
 
@@ -148,15 +148,6 @@ def prefix_header() -> list[str]:
     return [f"@prefix {k}: <{v}> ." for k, v in V.PREFIXES.items()]
 
 
-def blank_node_groups(g: DataFrame) -> DataFrame:
-    """(node, grp): connected components of blank nodes linked by one triple."""
-    nodes = g.where(F.col("s").startswith("_:")).select(F.col("s").alias("node")).unionByName(
-        g.where(F.col("o_kind") == "bnode").select(F.col("o").alias("node")))
-    links = g.where(F.col("s").startswith("_:") & (F.col("o_kind") == "bnode")).select(
-        F.col("s").alias("a"), F.col("o").alias("b"))
-    return connected_components(nodes, links)
-
-
 def write_turtle(g: DataFrame, path: str, rows_per_file: int = 500_000) -> int:
     """Write sorted Turtle files; returns the number of files.
 
