@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import vocab as V
 from ..functions.terms import TRIPLE_COLUMNS, kind_of
+from ..session import cut_lineage
 from .closure import transitive_closure
 from .sizing import broadcast_if_small
 
@@ -168,6 +169,28 @@ def annotation_rule(g: DataFrame):
     return annotation_update(g)
 
 
+def infer_all(g: DataFrame) -> DataFrame:
+    """The graph with all subclass, sub-property and inverse facts, until nothing new follows.
+
+    Inferred facts are input for every rule, also those that state new
+    subclasses or properties. Property statements about blank nodes or
+    literals infer nothing, since a predicate must be an IRI.
+    """
+    known = cut_lineage(g.select(*TRIPLE_COLUMNS).distinct())
+    while True:
+        usable = known.where(~F.col("p").isin(V.RDFS_SUBPROPERTYOF, V.OWL_INVERSEOF) | (F.col("o_kind") == "iri"))
+        sup = broadcast_if_small(cut_lineage(subproperty_closure(usable)).select(F.col("start").alias("p"), F.col("end").alias("q")))
+        inverse = broadcast_if_small(inverse_axioms(usable).withColumnRenamed("prop", "p"))
+        copied = known.join(sup, "p").select("s", F.col("q").alias("p"), "o", "o_kind", "o_dt", "o_lang")
+        turned = known.where(F.col("o_kind") != "literal").join(inverse, "p").select(
+            F.col("o").alias("s"), F.col("inv").alias("p"), F.col("s").alias("o"), kind_of("s").alias("o_kind"),
+            F.lit("").alias("o_dt"), F.lit("").alias("o_lang"))
+        new = cut_lineage(_new_only(known, copied.unionByName(turned).unionByName(infer_types(known))))
+        if new.isEmpty():
+            return known
+        known = cut_lineage(known.unionByName(new))
+
+
 RULES = {
     "inverse": inverse_rule,
     "schema_to_rdfs": annotation_rule,

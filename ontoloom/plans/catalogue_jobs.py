@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import vocab as V
-from ..functions.terms import WS_SQL, compact_iri, expand_name, join_distinct, strip_text, term_text
+from ..functions.terms import TRIPLE_COLUMNS, WS_SQL, compact_iri, expand_name, join_distinct, strip_text, term_text
 from ..operators import catalogue as C
 from ..operators.closure import list_items as unroll_lists
 from ..operators.ordering import global_rank
+from ..operators.sizing import join_spread
+from ..session import cut_lineage
 from ..sources.export import csv_sink
 from ..sources.tables import merged_graph, triples
 
@@ -23,6 +25,29 @@ def select_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.select_classes(_onto(spark, data_dir), V.WORKSHOP_DEF)
 
 
+def _german_names(g: DataFrame) -> DataFrame:
+    """(iri, text): the best name of each IRI: German label, German name, any label, any name; the smallest of several."""
+    german = F.lower("o_lang") == "de"
+    label = F.col("p") == V.RDFS_LABEL
+    rank = F.when(german & label, 0).when(german, 1).when(label, 2).otherwise(3)
+    named = g.where(F.col("p").isin(V.RDFS_LABEL, V.SCHEMA_NAME) & (F.col("o_kind") == "literal") & ~F.col("s").startswith("_:"))
+    best = named.select(F.col("s").alias("iri"), F.struct(rank.alias("rank"), strip_text("o").alias("text")).alias("name")).where("name.text != ''")
+    return best.groupBy("iri").agg(F.min("name")["text"].alias("text"))
+
+
+def readable_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each published triple with German names in place of its IRIs, or another name or the IRI itself where none exists."""
+    facts = cut_lineage(triples(spark, data_dir, "release_triples").distinct())
+    names = cut_lineage(_german_names(merged_graph(spark, data_dir)))
+    n = facts.count()
+    out = facts.withColumn("iri", F.when(F.col("o_kind") == "iri", F.col("o")))
+    for key in ("s", "p", "iri"):
+        out = join_spread(out, names.select(F.col("iri").alias(key), F.col("text").alias(f"{key}_name")), key, n)
+    return out.select(
+        *TRIPLE_COLUMNS, F.coalesce("s_name", "s").alias("s_text"), F.coalesce("p_name", "p").alias("p_text"),
+        F.when(F.col("o_kind") == "literal", strip_text("o")).otherwise(F.coalesce("iri_name", "o")).alias("o_text"))
+
+
 def distinct_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct see-also links of each class, joined into one cell."""
     g = _onto(spark, data_dir)

@@ -134,6 +134,30 @@ def processed_export_csv(spark: SparkSession, data_dir: str, output_path: str |
     return back.select("file_name", "line_no", *PROCESSED_COLUMNS)
 
 
+def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, padded, distinct and contradictory values per delivery and column of the product files.
+
+    A product id has contradictory values in a column if two of its lines in the
+    delivery differ there. Equal values are counted before they are shuffled,
+    so a large delivery or a frequent value doesn't gather in one task.
+    """
+    cells = _products(spark, data_dir).select(
+        "delivery_id", strip_text("NK_PRODUCT").alias("id"),
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in V.PRODUCT_EXPORT_COLUMNS])))
+    values = cells.groupBy("delivery_id", "column", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = values.groupBy("delivery_id", "column").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_missing"),
+        F.sum(F.when(F.col("value") != strip_text("value"), F.col("n")).otherwise(0)).alias("n_padded"),
+        F.count("value").alias("n_values"))
+    conflicts = (
+        cells.where("id != ''").groupBy("delivery_id", "column", "id").agg(F.min("value").alias("least"), F.max("value").alias("most"))
+        .groupBy("delivery_id", "column").agg(F.count_if(F.col("least") != F.col("most")).alias("n_conflicts"))
+    )
+    return counts.join(conflicts, ["delivery_id", "column"], "left").select(
+        "delivery_id", "column", "n_rows", "n_missing", "n_padded", "n_values", F.coalesce("n_conflicts", F.lit(0)).alias("n_conflicts"))
+
+
 def export_field_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, header included, whose plain `;` split gives the wrong number of fields."""
     lines = _lines(spark, data_dir)

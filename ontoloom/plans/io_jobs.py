@@ -10,6 +10,7 @@ from ..functions import vocab as V
 from ..functions.terms import TRIPLE_COLUMNS
 from ..operators import blank_nodes
 from ..operators.closure import connected_components
+from ..operators.inference import infer_all
 from ..operators.ordering import global_rank
 from ..operators.sizing import join_spread
 from ..session import cut_lineage, scratch_path
@@ -43,6 +44,18 @@ def turtle_corpus_ingest(spark: SparkSession, data_dir: str, strict: bool = Fals
     return turtle.ingested_triples(parsed, strict=strict)
 
 
+def merged_graph_reasoning(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Ontology, published products and all Turtle files as one graph with everything that follows from it.
+
+    The result is also written as sorted Turtle files, to a new scratch folder by default.
+    """
+    curated = triples(spark, data_dir, "ontology_triples", [V.GRAPH_ONTOLOGY, V.GRAPH_GHS])
+    files = turtle_corpus_ingest(spark, data_dir).select(*TRIPLE_COLUMNS)
+    g = infer_all(curated.unionByName(triples(spark, data_dir, "release_triples")).unionByName(files))
+    rdf_text.write_turtle(g, path or scratch_path(spark, "turtle"))
+    return g
+
+
 #: Namespaces whose IRIs name register entries.
 REGISTER_ENTRIES = (V.SUBSTANCE, V.COMPANY)
 

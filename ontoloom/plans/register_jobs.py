@@ -11,7 +11,7 @@ from ..functions import vocab as V
 from ..functions.terms import TRIPLE_COLUMNS, WS_SQL, join_distinct, mint_iri, strip_text
 from ..operators import register as R
 from ..operators.closure import transitive_closure
-from ..operators.sizing import broadcast_if_small
+from ..operators.sizing import broadcast_if_small, join_spread
 from ..operators.mapping import blank_node, decimal_literal, emit, iso_date, lang_triple, link_triple, triple, typed_triple
 from ..session import cut_lineage
 from ..sources.tables import read_table
@@ -306,6 +306,29 @@ def crop_pest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("culture_key", "pest_key", "culture_de", "pest_de", "n_products")
 
 
+def same_product_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many current products share each product's admission number base, its composition, or both.
+
+    Numbers such as W-6761 and W-6761-1 have the same base and should be the
+    same product, so fewer products of the same composition than of the same
+    base are a contradiction. A composition is the set of distinct substances.
+    """
+    cur = R.current_records(_records(spark, data_dir), columns=["w_nbr", "ingredients"])
+    base = F.regexp_extract(strip_text("w_nbr"), r"^([A-Z]-[0-9]+)(-[0-9]+)?\z", 1)
+    substances = F.flatten(F.transform("ingredients", lambda i: F.coalesce(i["substance_keys"], F.array().cast("array<string>"))))
+    products = cut_lineage(
+        cur.groupBy("id").agg(
+            F.max(F.when(base != "", base)).alias("base"),
+            F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.collect_set(substances))))).alias("composition"))
+        .withColumn("both", F.struct("base", "composition"))
+    )
+    n = products.count()
+    for key, name in (("base", "n_base"), ("both", "n_same"), ("composition", "n_composition")):
+        sizes = products.where("base IS NOT NULL" if key != "composition" else "true").groupBy(key).agg(F.count(F.lit(1)).alias(name))
+        products = join_spread(products, sizes, key, n)
+    return products.select("id", "base", "n_base", "n_same", "n_composition")
+
+
 def substance_product_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current products per substance key, and how many hold it as an active ingredient."""
     cur = R.current_records(_records(spark, data_dir), columns=["ingredients"])
