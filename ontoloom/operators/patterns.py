@@ -8,6 +8,10 @@ object position joins a subject position, the object must not be a literal.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +65,31 @@ def optional_match(left: DataFrame, right: DataFrame, on: list[str]) -> DataFram
     return left.join(right, on, "left")
 
 
+def optional_match_unbound(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Optional match where `left` leaves some of the shared variables `on` unbound (null) in some rows.
+
+    An unbound variable agrees with any value and takes it from the match.
+    Rows are split by which variables they bind, and each kind has an equi-join
+    on those. A row that binds none of them would match all of `right`; it
+    raises an error instead. `right` binds all variables in every row.
+    """
+    rest = [c for c in right.columns if c not in on]
+    none = reduce(and_, [F.col(c).isNull() for c in on])
+    # One expression, so that the error can't be moved away from its condition.
+    refused = F.when(none, F.raise_error("an optional match needs a bound variable in every row").cast("boolean")).otherwise(False)
+    parts = [left.where(refused).select("*", *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in rest])]
+    for n in range(1, len(on) + 1):
+        for bound in combinations(on, n):
+            free = [c for c in on if c not in bound]
+            kind = reduce(and_, [F.col(c).isNotNull() if c in bound else F.col(c).isNull() for c in on])
+            found = right.select(*bound, F.struct(F.lit(True), *free, *rest).alias("_match"))
+            joined = left.where(kind).join(found, list(bound), "left")
+            parts.append(joined.select(
+                *[F.col("_match")[c].alias(c) if c in free else F.col(c) for c in left.columns],
+                *[F.col("_match")[c].alias(c) for c in rest]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def not_exists(sol: DataFrame, pattern: DataFrame, cond: Column) -> DataFrame:
     """Keep solutions with no correlated match."""
     return sol.join(pattern, cond, "left_anti")

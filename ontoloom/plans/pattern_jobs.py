@@ -64,6 +64,27 @@ def optional_match(spark: SparkSession, data_dir: str) -> DataFrame:
         "s", "name", "name_lang", "description", "description_lang").distinct()
 
 
+def label_or_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every typed subject with its labels, or its schema.org names where it has no label, else null.
+
+    The second optional pattern binds only what the first has left open.
+    """
+    g = merged_graph(spark, data_dir)
+    subjects = patterns.match(g, p=V.RDF_TYPE, s_var="s").distinct()
+    labelled = patterns.optional_match(subjects, patterns.match(g, p=V.RDFS_LABEL, s_var="s", o_var="text").distinct(), ["s"])
+    names = patterns.match(g, p=V.SCHEMA_NAME, s_var="s", o_var="text").distinct()
+    return patterns.optional_match_unbound(labelled, names, ["s", "text"])
+
+
+LABEL_OR_NAME_SQL = """
+WITH g AS (SELECT s, p, o FROM ontology_triples UNION SELECT s, p, o FROM release_triples),
+x AS (SELECT DISTINCT s FROM g WHERE p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type'),
+l AS (SELECT s, o FROM g WHERE p = 'http://www.w3.org/2000/01/rdf-schema#label')
+SELECT x.s, coalesce(l.o, n.o) AS text FROM x LEFT JOIN l ON l.s = x.s
+LEFT JOIN g n ON n.s = x.s AND n.p = 'http://schema.org/name' AND l.o IS NULL
+"""
+
+
 def not_exists_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts with a declared inverse whose inverse fact is missing."""
     g = merged_graph(spark, data_dir)

@@ -3,10 +3,11 @@
 import re
 from collections import defaultdict
 
+import pytest
 from conftest import data_dir, rows, triples_df
 
 from ontoloom.functions import vocab as V
-from ontoloom.operators import inference
+from ontoloom.operators import inference, patterns
 from ontoloom.operators import register as R
 from ontoloom.plans import catalogue_jobs, export_jobs, register_jobs
 from ontoloom.sources.tables import merged_graph, read_table, triples
@@ -67,3 +68,17 @@ def test_rules_feed_each_other_until_nothing_new_follows(spark):
     new = [t("A", V.RDFS_SUBCLASSOF, "B"), t("x", V.RDF_TYPE, "B"), t("A", "hasMember", "x"), t("B", "hasMember", "x")]
     assert rows(found) == sorted(given + new)
     assert rows(inference.infer_all(found)) == rows(found)
+
+
+def test_optional_match_with_unbound_variables(spark):
+    left = [("a", 1, "l1"), ("a", None, "l2"), (None, 2, "l3"), ("z", None, "l4"), ("b", 9, "l5")]
+    right = [("a", 1, "r1"), ("a", 2, "r2"), ("b", 2, "r3")]
+    expected = []
+    for x, y, tag in left:
+        found = [r for r in right if x in (None, r[0]) and y in (None, r[1])]
+        expected += [(r[0], r[1], tag, r[2]) for r in found] or [(x, y, tag, None)]
+    lf = spark.createDataFrame(left, "x string, y int, tag string")
+    matched = patterns.optional_match_unbound(lf, spark.createDataFrame(right, "x string, y int, value string"), ["x", "y"])
+    assert sorted(map(tuple, matched.collect()), key=str) == sorted(expected, key=str)
+    with pytest.raises(Exception, match="needs a bound variable"):
+        patterns.optional_match_unbound(lf.selectExpr("string(null) x", "int(null) y"), matched.select("x", "y", "value"), ["x", "y"]).collect()

@@ -147,6 +147,7 @@ LAST_CASES = [
     (catalogue_jobs.named_anonymous_split, catalogue_jobs.NAMED_ANONYMOUS_SPLIT_SQL),
     (release_jobs.ontology_view_build, release_jobs.ONTOLOGY_VIEW_SQL),
     (inference_jobs.rule_sequence, inference_jobs.RULE_SEQUENCE_SQL),
+    (pattern_jobs.label_or_name, pattern_jobs.LABEL_OR_NAME_SQL),
     (io_jobs.blank_node_groups, io_jobs.BLANK_NODE_GROUPS_SQL),
     (validation_jobs.constraint_table, validation_jobs.CONSTRAINT_TABLE_SQL),
 ]
