@@ -7,12 +7,12 @@ Jaccard similarity, so documents that share a whole band of samples are
 candidates. Candidates are verified on their full texts, and verified links
 are joined to classes.
 
-Texts that share a band are not compared all with all: each is compared with
-one text of its bucket, what is similar becomes one class, and only buckets
-that hold several classes go on. Further rounds join more samples to a band, so
-that unlike texts seldom meet, and draw other texts to compare with, until
-a round finds next to nothing new. The number of comparisons grows with the number of
-texts, however many of them share a header or a passage.
+Texts that share a band are a bucket. Each is first compared with the central
+text of its buckets, and what is similar becomes one class. Buckets that then
+hold one class are done. In all others every text is compared with every text of
+another class, so no link is lost, however large the bucket. These comparisons
+are matrix products over blocks of texts, so memory is bounded and blocks are
+spread over tasks, but their number grows with the square of such a bucket.
 """
 
 from __future__ import annotations
@@ -36,16 +36,15 @@ BANDS = 14
 BAND_SAMPLES = 4
 IDF_BITS = 20
 SAMPLES = BANDS * BAND_SAMPLES
-LATER_BANDS = 24
-LATER_BAND_SAMPLES = 8
-#: Fewer equal samples than this are 4 standard deviations below what a similarity of 0.8 gives.
-LEAST_AGREEING = 33
-#: The search ends with the first round that finds less than this share of all links, or none.
-SETTLED = 0.01
 PAIRS_A_TEXT = 1000
-#: Texts drawn from each bucket in the first round and in later ones, whose buckets are smaller.
-DRAWN_TEXTS = 1, 4
+#: Central texts that each text is compared with at first.
 COMPARED = 3
+#: Larger buckets are compared in blocks of about this many texts.
+BLOCK_TEXTS = 500
+#: Texts of small buckets that are handed to Python together.
+BATCH_TEXTS = 250
+#: Cells of the matrices that hold a part of the shingles of two blocks.
+MATRIX_CELLS = 1 << 21
 
 DRAWS = 1 << 16
 
@@ -164,21 +163,13 @@ def sampled(signature: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(signature.to_pylist()), np.uint16).reshape(len(signature), SAMPLES)
 
 
-def bands_of_round(number: int) -> np.ndarray:
-    """Which samples each band of a round joins: first few in each band and every sample once, later more, drawn anew."""
-    if number == 0:
-        return np.arange(SAMPLES).reshape(BANDS, BAND_SAMPLES)
-    rng = np.random.default_rng(number)
-    return np.stack([rng.choice(SAMPLES, LATER_BAND_SAMPLES, replace=False) for _ in range(LATER_BANDS)])
-
-
-def band_hashes(signature: pa.Array, joined: np.ndarray) -> pa.Array:
+def band_hashes(signature: pa.Array) -> pa.Array:
     """A hash of each band's samples for each text."""
-    samples = sampled(signature).astype(np.uint64)
-    out = np.repeat(np.arange(len(joined), dtype=np.uint64)[None], len(samples), 0)
-    for k in range(joined.shape[1]):
-        out = mix(out * np.uint64(31) + samples[:, joined[:, k]])
-    offsets = pa.array(np.arange(len(out) + 1, dtype=np.int32) * len(joined))
+    samples = sampled(signature).astype(np.uint64).reshape(-1, BANDS, BAND_SAMPLES)
+    out = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], len(samples), 0)
+    for k in range(BAND_SAMPLES):
+        out = mix(out * np.uint64(31) + samples[:, :, k])
+    offsets = pa.array(np.arange(len(out) + 1, dtype=np.int32) * BANDS)
     return pa.ListArray.from_arrays(offsets, pa.array(out.ravel().view(np.int64)))
 
 
@@ -195,47 +186,101 @@ def similarities(left: pa.Array, right: pa.Array, rarity: np.ndarray) -> np.ndar
     return out
 
 
-def pairs_to_compare(texts: DataFrame, number: int, compared: DataFrame | None) -> DataFrame:
-    """Pairs (node, other) of different classes to verify, at most COMPARED for each text.
+def shared_weights(owner: np.ndarray, grams: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+    """The weight of the shingles that each two of n texts share, as a matrix."""
+    at = np.flatnonzero(repeated(grams))
+    column = np.unique(grams[at], return_inverse=True)[1]
+    at, column = at[np.argsort(column)], np.sort(column)
+    out, width = np.zeros((n, n)), max(1, MATRIX_CELLS // n)
+    for low in range(0, column[-1] + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [low, low + width])
+        here = np.zeros((n, min(width, column[-1] + 1 - low)))
+        weighted = np.zeros_like(here)
+        here[owner[at[a:b]], column[a:b] - low] = 1
+        weighted[owner[at[a:b]], column[a:b] - low] = weight[at[a:b]]
+        out += weighted @ here.T
+    return out
+
 
-    `texts` has `node`, `signature` and class `grp`. Texts that share a band of
-    this round are a bucket. Each meets a few texts of its buckets: in the first
-    round the one that shares most buckets with many texts, which in a group of
-    edited copies is the original, and always others drawn anew for each bucket. Of those that it
-    meets and was not `compared` with before, the ones with the most equal
-    samples are compared with it.
+def joined_classes(bucket: np.ndarray, grp: np.ndarray, texts: pa.Array, rarity: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Classes that similar texts of a bucket join, each with the smallest class that it is joined to.
+
+    All texts of a bucket are compared with all of its other classes. Rows are ordered by bucket.
+    """
+    parts = [shingles(texts[a:b], rarity) for a, b in slices(texts)]
+    grams, weight = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+    first = np.append(0, np.cumsum(np.concatenate([np.diff(p[2]) for p in parts])))
+    cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+    found = [(grp[:0], grp[:0])]
+    for a, b in zip(cuts, np.append(cuts[1:], len(bucket))):
+        classes, label = np.unique(grp[a:b], return_inverse=True)
+        if len(classes) == 1:
+            continue
+        owner, span = np.repeat(np.arange(b - a), np.diff(first[a : b + 1])), slice(first[a], first[b])
+        both, total = shared_weights(owner, grams[span], weight[span], b - a), np.bincount(owner, weight[span], b - a)
+        left, right = np.nonzero(both >= threshold * np.maximum(total[:, None] + total - both, 1e-9))
+        least, before = np.arange(len(classes)), None
+        while before is None or (least != before).any():
+            before = least.copy()
+            np.minimum.at(least, label[left], before[label[right]])
+        found.append((classes[least < np.arange(len(classes))], classes[least[least < np.arange(len(classes))]]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def mixed_buckets(texts: DataFrame) -> DataFrame:
+    """Rows (node, grp, band, n) of the buckets that hold several classes, n texts each.
+
+    `texts` has `node`, `signature` and class `grp`.
     """
 
     @F.arrow_udf("array<bigint>")
     def bands(signature: pa.Array) -> pa.Array:
-        return band_hashes(signature, bands_of_round(number))
-
-    @F.arrow_udf("int")
-    def agreeing(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array((sampled(left) == sampled(right)).sum(1), pa.int32())
+        return band_hashes(signature)
 
     member = texts.select("node", "grp", F.explode(bands("signature")).alias("band"))
     buckets = member.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("grp").alias("least"), F.max("grp").alias("most"))
-    member = stored(member.join(buckets.where("least != most").select("band", "n"), "band"), "buckets")
-    ranked, ranks = member, [F.xxhash64("band", "node", F.lit(k)) for k in range(DRAWN_TEXTS[number > 0])]
-    if number == 0:
-        ranked, ranks = member.join(member.groupBy("node").agg(F.sum("n").alias("company")), "node"), [F.col("company"), *ranks]
-    drawn = ranked.groupBy("band").agg(F.array_distinct(F.array(*[F.max_by(F.struct("node", "grp"), F.struct(r, "node")) for r in ranks])).alias("drawn"))
-    met = (
-        member.join(drawn, "band").select("node", "grp", F.inline(F.transform("drawn", lambda x: F.struct(x["node"].alias("other"), x["grp"].alias("other_grp")))))
-        .where("grp != other_grp").select("node", "other").distinct()
-    )
-    if compared is not None:
-        met = met.join(compared, ["node", "other"], "left_anti")
-    marks = texts.select("node", "signature")
-    near = (
-        met.join(marks, "node").join(marks.select(F.col("node").alias("other"), F.col("signature").alias("other_signature")), "other")
-        .select("node", "other", agreeing("signature", "other_signature").alias("equal")).where(F.col("equal") >= LEAST_AGREEING)
-    )
-    best = near.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("equal", "other")), asc=False).alias("met"))
+    return stored(member.join(buckets.where("least != most").select("band", "n"), "band"), "buckets")
+
+
+def pairs_to_compare(member: DataFrame) -> DataFrame:
+    """Pairs (node, other) that are compared first, at most COMPARED for each text of `mixed_buckets`.
+
+    `other` is the text of a bucket that shares most buckets with many texts,
+    which in a group of edited copies is the original. Of several, those come
+    first that are central in most buckets of the text. Whatever these pairs
+    leave apart is compared by `links_between_classes`.
+    """
+    ranked = member.join(member.groupBy("node").agg(F.sum("n").alias("company")), "node")
+    central = ranked.groupBy("band").agg(F.max_by("node", F.struct("company", "node")).alias("other"))
+    met = member.join(central, "band").where("node != other").groupBy("node", "other").agg(F.count(F.lit(1)).alias("times"))
+    best = met.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("times", "other")), asc=False).alias("met"))
     return best.select("node", F.explode(F.slice("met", 1, COMPARED)["other"]).alias("other"))
 
 
+def links_between_classes(member: DataFrame, content: DataFrame, joined: Callable) -> DataFrame:
+    """Pairs (a, b) of classes with similar texts in a bucket, from comparing all texts of `mixed_buckets`.
+
+    A bucket of more than BLOCK_TEXTS texts is cut into blocks, and each two
+    blocks are compared in a task of their own.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK_TEXTS)
+    dealt = member.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = stored(
+        dealt.where((blocks == 1) | (F.col("block") != F.col("other")))
+        .select("node", "grp", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("bucket")),
+        "blocks",
+    )
+    batches = dealt.count() // BATCH_TEXTS + 1
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("bucket").combine_chunks()
+        a, b = joined(rows["bucket"].to_numpy(), rows["grp"].to_numpy(), pa.concat_arrays(rows["text"].chunks))
+        return pa.table({"a": a, "b": b})
+
+    batch = F.pmod("bucket", F.lit(batches)).alias("batch")
+    return dealt.join(content, "node").select("bucket", "grp", "text", batch).groupBy("batch").applyInArrow(compare, "a bigint, b bigint").distinct()
+
+
 def similar_pairs(pairs: DataFrame, content: DataFrame, similarity: Callable, threshold: float) -> DataFrame:
     """The pairs (node, other) whose texts have at least this similarity.
 
@@ -280,30 +325,26 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
         "texts",
     )
     named = documents.select("doc_id", node.alias("node"), "text")
-    classed = texts.where(F.col("signature").isNotNull()).select("node", "signature", F.col("node").alias("grp"))
-    links, groups, compared, n_links, number = None, None, None, 0, 0
-    while True:
-        pairs = stored(pairs_to_compare(classed, number, compared), "pairs")
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        wanted = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct().join(texts.select("node", "first_id"), "node")
-        content = stored(
-            named.join(wanted, (named["node"] == wanted["node"]) & named["doc_id"].eqNullSafe(wanted["first_id"]))
-            .select(named["node"], "text").dropDuplicates(["node"]),
-            "candidates",
-        )
-        found = stored(similar_pairs(pairs, content, similarity, threshold), "links")
-        number, new = number + 1, found.count()
-        if not new:
-            break
-        n_links += new
-        links = found if links is None else links.unionByName(found)
+
+    def content(nodes: DataFrame) -> DataFrame:
+        wanted = nodes.distinct().join(texts.select("node", "first_id"), "node")
+        found = named.join(wanted, (named["node"] == wanted["node"]) & named["doc_id"].eqNullSafe(wanted["first_id"]))
+        return stored(found.select(named["node"], "text").dropDuplicates(["node"]), "candidates")
+
+    def classes_by(links: DataFrame, of: DataFrame) -> DataFrame:
         groups = connected_components(links.select(F.explode(F.array("a", "b")).alias("node")), links)
-        if new < SETTLED * n_links:
-            break
-        classed = stored(classed.drop("grp").join(groups, "node", "left").withColumn("grp", F.coalesce("grp", "node")), "classes")
-    grouped = texts.select("node", "first_id", F.col("node").alias("grp"))
-    if groups is not None:
-        grouped = stored(grouped.drop("grp").join(groups, "node", "left").withColumn("grp", F.coalesce("grp", "node")), "grouped")
+        return stored(of.join(groups, "node", "left").withColumn("grp", F.coalesce("grp", "node")), "classes")
+
+    signed = texts.where(F.col("signature").isNotNull()).select("node", "signature")
+    member = mixed_buckets(signed.withColumn("grp", F.col("node")))
+    whole = content(member.select("node"))
+    links = stored(similar_pairs(stored(pairs_to_compare(member), "pairs"), whole, similarity, threshold), "links")
+
+    def joined(bucket: np.ndarray, grp: np.ndarray, rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return joined_classes(bucket, grp, rows, rarity.value, threshold)
+
+    more = stored(links_between_classes(mixed_buckets(classes_by(links, signed)), whole, joined), "links")
+    grouped = classes_by(links.unionByName(more), texts.select("node", "first_id"))
     least = grouped.groupBy("grp").agg(F.min("first_id").alias("class_id"))
     classes = join_spread(grouped, least, "grp", texts.count()).select("node", "grp", "class_id")
     return (

@@ -83,6 +83,36 @@ def test_large_groups_lose_no_link(spark):
     assert {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(frame).collect()} == dict(enumerate(label))
 
 
+def classes_by_all_pairs(texts, rarity):
+    left, right = np.tril_indices(len(texts), -1)
+    column, label = pa.array(texts), list(range(len(texts)))
+    similar = near_dedup.similarities(column.take(pa.array(left)), column.take(pa.array(right)), rarity) >= 0.8
+    for i, j in zip(left[similar].tolist(), right[similar].tolist()):
+        low, high = sorted((label[i], label[j]))
+        label = [low if x == high else x for x in label]
+    return label
+
+
+def test_small_classes_within_one_large_group_lose_no_link(spark, monkeypatch):
+    """Many small classes of drafts of one text share buckets, which are compared in several blocks."""
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 50, raising=False)
+    rng, texts = random.Random(4), []
+    base = prose(rng, 100)
+    for i in range(200):
+        draft = list(base)
+        for k in rng.sample(range(100), 4):
+            draft[k] = f"draft{i}at{k}"
+        for j in range(3):
+            copy = list(draft)
+            copy[rng.randrange(100)] = f"copy{i}x{j}"
+            texts.append(" ".join(copy))
+    rng.shuffle(texts)
+    frame = documents(spark, [(i, t, None) for i, t in enumerate(texts)])
+    label = classes_by_all_pairs(texts, near_dedup.word_rarity(frame))
+    assert len(set(label)) > 100
+    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(frame).collect()} == dict(enumerate(label))
+
+
 def test_comparisons_grow_with_the_texts_not_their_square(spark, monkeypatch):
     """Unlike pages that share a header and some paragraphs: each is compared with a few others in a round, however many there are."""
     rng, sizes, stored = random.Random(5), [], near_dedup.stored
