@@ -1,6 +1,8 @@
 """Physical-plan properties: no Python outside the Turtle decoder, no
 cartesian products, and constant predicates pushed into the scans."""
 
+import re
+
 import pytest
 from conftest import data_dir
 
@@ -40,3 +42,10 @@ def test_predicate_filter_reaches_the_scan(spark):
 def test_projection_is_pruned_at_the_scan(spark):
     plan = _plan(register_jobs.iri_mint(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<id:string>" in plan
+
+
+def test_crop_pest_pairs_are_not_shuffled_for_each_product(spark):
+    """Products are dealt once before their pairs are formed; after that only counts of pairs move."""
+    plan = register_jobs.crop_pest_coverage(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(culture_key" in plan
+    assert not re.search(r"hashpartitioning\(id#\d+, (culture|pest)_key", plan)
