@@ -2,13 +2,19 @@
 
 The state lives in a folder as two Parquet tables per committed version:
 `winners` (one row per id: the winning version's ordered key and columns)
-and `versions` (distinct (id, changed_at, export_ts) pairs). A merge unions
-the stored state with new rows and re-aggregates; because the winner is a
-max and versions are a set, merging is idempotent and order-independent:
+and `versions` (distinct (id, changed_at, export_ts) pairs). Because the winner
+is a max and versions are a set, merging is idempotent and order-independent:
 replaying an export or a micro-batch after a stop neither loses nor
 doubles versions.
 
-A version is written to a new attempt folder and committed by a marker
+A version stores only the rows merged into it. Every MERGED_VERSIONS-th one
+also takes in those before it, every MERGED_VERSIONS squared-th one takes in
+these larger ones, and so on. A row is thus written again a number of times
+that grows with the logarithm of the number of merges, and the state is read
+from few folders.
+
+A version is written to a new attempt folder, named after the first and last
+version that it takes in, and committed by a marker
 file naming that attempt after both tables are complete, so a run that stops
 half-way leaves the previous version as the current one, and nothing is
 ever overwritten or deleted.
@@ -24,6 +30,9 @@ from pyspark.sql import functions as F
 
 from ..operators.register import CHANGE_KEYS, WINNER_KEYS
 
+#: So many versions are taken together into one.
+MERGED_VERSIONS = 8
+
 STATE_COLUMNS = ["id", "record_kind", "w_nbr", "name", "changed_at", "export_ts", "versions"]
 
 
@@ -55,49 +64,72 @@ def _commit(spark: SparkSession, state_path: str, version: int, attempt: str) ->
     fs.create(marker, True).close()
 
 
-def read_state(spark: SparkSession, state_path: str) -> tuple[DataFrame | None, DataFrame | None, int]:
-    """(winners, versions, version number) of the latest committed state, or Nones."""
-    commits = _commits(spark, state_path)
-    if not commits:
-        return None, None, -1
-    v, attempt = commits[-1]
-    d = os.path.join(state_path, attempt)
-    return spark.read.parquet(os.path.join(d, "winners")), spark.read.parquet(os.path.join(d, "versions")), v
+def _parts(commits: dict[int, str], last: int) -> list[tuple[int, str]]:
+    """(first version, attempt folder) of the stored parts that make up the state of version `last`, newest first."""
+    out = []
+    while last >= 0:
+        names = commits[last].split("-")
+        first = int(names[1]) if len(names) == 3 else 0  # a folder without a first version holds the whole state
+        out.append((first, commits[last]))
+        last = first - 1
+    return out
+
+
+def _read_parts(spark: SparkSession, state_path: str, parts: list[tuple[int, str]]) -> tuple[DataFrame, DataFrame]:
+    """Winners and versions of some parts; an id may be in several."""
+    winners, versions = (spark.read.parquet(*[os.path.join(state_path, attempt, name) for _, attempt in parts]) for name in ("winners", "versions"))
+    return winners, versions
 
 
 def _as_candidates(rows: DataFrame) -> DataFrame:
     return rows.select("id", F.struct(*WINNER_KEYS, "record_kind").alias("w"))
 
 
+def _winners(candidates: DataFrame) -> DataFrame:
+    return candidates.groupBy("id").agg(F.max("w").alias("w"))
+
+
 def merge_rows(spark: SparkSession, state_path: str, rows: DataFrame) -> int:
     """Merge register rows onto the latest state, commit the result and return its version number.
 
     Rows that were merged before change nothing, so a batch may be merged again.
     """
-    winners, versions, last = read_state(spark, state_path)
+    commits = dict(_commits(spark, state_path))
+    target = max(commits, default=-1) + 1
+    span = 1
+    while (target + 1) % (span * MERGED_VERSIONS) == 0:
+        span *= MERGED_VERSIONS
+    first = target + 1 - span
+    ends = target - 1
+    taken = []
+    for start, attempt in _parts(commits, target - 1):
+        if ends < first:
+            break
+        taken.append((start, attempt))
+        ends = start - 1
     cand = _as_candidates(rows)
-    pairs = rows.select("id", *CHANGE_KEYS).distinct()
-    if winners is not None:
+    pairs = rows.select("id", *CHANGE_KEYS)
+    if taken:
+        first = taken[-1][0]
+        winners, versions = _read_parts(spark, state_path, taken)
         cand = cand.unionByName(winners.select("id", "w"))
         pairs = pairs.unionByName(versions)
-    new_w = cand.groupBy("id").agg(F.max("w").alias("w"))
-    new_v = pairs.distinct()
-    target = last + 1
-    attempt = f"v{target:09d}-{uuid.uuid4().hex}"
+    attempt = f"v{target:09d}-{first:09d}-{uuid.uuid4().hex}"
     d = os.path.join(state_path, attempt)
-    new_w.write.parquet(os.path.join(d, "winners"))
-    new_v.write.parquet(os.path.join(d, "versions"))
+    _winners(cand).write.parquet(os.path.join(d, "winners"))
+    pairs.distinct().write.parquet(os.path.join(d, "versions"))
     _commit(spark, state_path, target, attempt)
     return target
 
 
 def state_table(spark: SparkSession, state_path: str) -> DataFrame:
     """The current-state product table of the latest committed version."""
-    winners, versions, _ = read_state(spark, state_path)
-    if winners is None:
+    commits = dict(_commits(spark, state_path))
+    if not commits:
         raise FileNotFoundError(f"no committed state in {state_path}")
-    counts = versions.groupBy("id").agg(F.count(F.lit(1)).cast("long").alias("versions"))
-    return winners.join(counts, "id").select(
+    winners, versions = _read_parts(spark, state_path, _parts(commits, max(commits)))
+    counts = versions.distinct().groupBy("id").agg(F.count(F.lit(1)).cast("long").alias("versions"))
+    return _winners(winners).join(counts, "id").select(
         "id", "w.record_kind", "w.w_nbr", "w.name", "w.changed_at", "w.export_ts", "versions"
     )
 

@@ -14,7 +14,7 @@ from ontoloom.plans import register_jobs
 from ontoloom.sources.rdf_text import read_ntriples, write_ntriples
 from ontoloom.sources import turtle
 from ontoloom.sources.turtle import TurtleError, parse_document
-from ontoloom.streaming.upsert import upsert_exports
+from ontoloom.streaming.upsert import merge_rows, state_table, upsert_exports
 from pyspark.sql import functions as F
 
 
@@ -107,3 +107,13 @@ def test_decoding_a_large_document_takes_little_memory():
         assert tracemalloc.get_traced_memory()[1] < 15 * len(text)
     finally:
         tracemalloc.stop()
+
+
+def test_merges_write_little_beyond_their_own_rows(spark, tmp_path):
+    records = spark.read.parquet(data_dir("sf0.001") + "/register_records.parquet").cache()
+    state = tmp_path / "state"
+    for i in range(18):
+        merge_rows(spark, str(state), records.where(F.pmod(F.xxhash64("id", "changed_at"), F.lit(18)) == i))
+    assert rows(state_table(spark, str(state))) == rows(current_state(records))
+    written = sum(spark.read.parquet(str(d / "versions")).count() for d in state.glob("v*"))
+    assert written <= 2 * records.select("id", "changed_at", "export_ts").distinct().count()
