@@ -153,3 +153,18 @@ def test_identity_clusters(spark, scale):
     own = (V.SUBSTANCE, V.COMPANY)
     want = sorted((i, e, len(iris), sum(x.startswith(own) for x in iris)) for e, iris in groups.items() for i in iris)
     assert want and rows(io_jobs.identity_clusters(spark, data_dir(scale))) == want
+
+
+def test_rows_without_a_key_stay_where_they_are(spark):
+    """A join must not gather them in the task of the null key."""
+    key = F.when(F.col("id") % 10 == 0, F.col("id"))
+    frame = spark.range(0, 40_000, 1, 4).select("id", key.alias("k"))
+    values = spark.range(0, 40_000, 20).select(F.col("id").alias("k"), F.lit("v").alias("v"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join_spread(frame, values, "k", 40_000, one_task=1000).withColumn("part", F.spark_partition_id())
+        assert joined.where("k IS NULL").groupBy("part").count().agg(F.max("count")).first()[0] == 9000
+        assert (joined.count(), joined.where("v IS NOT NULL").count()) == (40_000, 2000)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
