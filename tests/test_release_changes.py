@@ -65,6 +65,19 @@ def test_empty_graphs_compare(spark):
     assert blank_nodes.graph_changes(g, g.limit(0)).count() == 3
 
 
+def test_comparison_leaves_triples_where_they_are(spark, monkeypatch):
+    plans, cut = [], blank_nodes.cut_lineage
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut(df)
+
+    monkeypatch.setattr(blank_nodes, "cut_lineage", noted)
+    g = triples_df(spark, product("x", "ab", "12"))
+    assert blank_nodes.graph_changes(g, g).isEmpty()
+    assert "Exchange" not in plans[0]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_register_release_compares_with_itself(spark, scale):
     folder = data_dir(scale) if scale != "odd" else data_dir("odd")
