@@ -165,6 +165,17 @@ def test_violation_changes_equal_two_full_validations(spark):
     assert expected and rows(VAL.violation_changes(stored, before, after, shapes)) == expected
 
 
+def test_triples_that_no_check_reads_affect_no_node(spark):
+    shapes = triples_df(spark, [
+        iri("shape", VAL.SH_TARGETCLASS, "C"), iri("shape", VAL.SH_PROPERTY, "_:ps"), iri("_:ps", VAL.SH_PATH, "part"),
+        iri("_:ps", V.SH + "class", "D"),
+    ])
+    same = [iri("a", V.RDF_TYPE, "C"), iri("a", "part", "d"), iri("b", V.RDF_TYPE, "C"), iri("b", "part", "e"), iri("d", V.RDF_TYPE, "D")]
+    before = triples_df(spark, [*same, text("a", "note", "old"), iri("c", V.RDF_TYPE, "other")])
+    after = triples_df(spark, [*same, text("a", "note", "new"), iri("e", V.RDF_TYPE, "D")])
+    assert rows(VAL.affected_nodes(before, after, shapes)) == [("b",), ("e",)]
+
+
 def test_published_graph_has_no_blank_nodes(spark):
     named = io_jobs.blank_node_iris(spark, data_dir("sf0.001"))
     assert named.where(blank_nodes.has_blank_node()).isEmpty()
