@@ -18,6 +18,7 @@ from ..functions import vocab as V
 from ..functions.terms import TRIPLE_COLUMNS, col_
 from ..operators.blank_nodes import blank_node_groups
 from ..operators.ordering import global_rank
+from ..session import cut_lineage
 from . import turtle
 
 
@@ -162,7 +163,7 @@ def write_turtle(g: DataFrame, path: str, rows_per_file: int = 500_000) -> int:
     subject's triples into one row. Every file starts with the prefixes.
     The same input gives the same files.
     """
-    g = g.select(*TRIPLE_COLUMNS).distinct()
+    g = cut_lineage(g.select(*TRIPLE_COLUMNS).distinct())  # read once to count, to rank and to write
     spark = g.sparkSession
     ordk = ["s", "p", "o", "o_kind", "o_dt", "o_lang"]
     blank = F.col("s").startswith("_:") | (F.col("o_kind") == "bnode")

@@ -7,9 +7,11 @@ import pytest
 from conftest import data_dir, rows, triples_df
 
 from ontoloom.functions import vocab as V
+from ontoloom.functions.terms import TRIPLE_COLUMNS
 from ontoloom.operators import inference, patterns
 from ontoloom.operators import register as R
 from ontoloom.plans import catalogue_jobs, export_jobs, register_jobs
+from ontoloom.session import cut_lineage
 from ontoloom.sources.tables import merged_graph, read_table, triples
 
 
@@ -70,6 +72,21 @@ def test_rules_feed_each_other_until_nothing_new_follows(spark):
     assert rows(inference.infer_all(found)) == rows(found)
 
 
+def test_inference_stores_each_fact_once(spark, monkeypatch):
+    stored = []
+
+    def noted(df):
+        found = cut_lineage(df)
+        if found.columns == TRIPLE_COLUMNS:
+            stored.append(found.where("p IN ('knows', 'knownBy', 'meets')").count())
+        return found
+
+    monkeypatch.setattr(inference, "cut_lineage", noted)
+    schema = [("knows", V.OWL_INVERSEOF, "knownBy", "iri", "", ""), ("knownBy", V.RDFS_SUBPROPERTYOF, "meets", "iri", "", "")]
+    found = inference.infer_all(triples_df(spark, schema + [(f"a{i}", "knows", f"b{i}", "iri", "", "") for i in range(10)]))
+    assert found.count() == 32 and sum(stored) == 30
+
+
 def test_optional_match_with_unbound_variables(spark):
     left = [("a", 1, "l1"), ("a", None, "l2"), (None, 2, "l3"), ("z", None, "l4"), ("b", 9, "l5")]
     right = [("a", 1, "r1"), ("a", 2, "r2"), ("b", 2, "r3")]
